@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TELEGRAM_PREFIX = "https://t.me/"
 
 # A post_url of the form https://t.me/<channel>/<digits>.
-POST_URL_PATTERN = r"^https://t\.me/([^/]+)/([0-9]+)$"
+POST_URL_PATTERN = r"^https://t\.me/([^/]+)/([0-9]+)\z"
 
 
 def strip_ws(c: Column) -> Column:
@@ -29,7 +29,7 @@ def answer_int(c: Column) -> Column:
     digits within the 32-bit range.
     """
     s = strip_answer(c)
-    return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast("int"))
 
 
 def text_key(c: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsift.operators import feed
+from postsift.operators import answers, feed
 from postsift.session import fresh_dir, use_utc
 from postsift.sources.tables import read_table
 
@@ -97,3 +97,63 @@ def landing_lag_percentiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_unique_texts(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct post texts per channel and day."""
     return feed.approx_unique_texts(feed.current_messages(_t(spark, base, "messages")))
+
+
+# --------------------------------------------------------- model answers
+
+def _recorded(spark: SparkSession, base: str) -> DataFrame:
+    return answers.recorded_calls(_t(spark, base, "calls"))
+
+
+def recorded_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Latest successful answer per row key and stage, with call counts."""
+    return answers.recorded_answers(_t(spark, base, "calls"))
+
+
+def semantic_filter(spark: SparkSession, base: str, stage: str = "first_check") -> DataFrame:
+    """Integer verdicts and pass flags of one recorded filter stage."""
+    return answers.semantic_filter(_recorded(spark, base), stage)
+
+
+def cascade_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Posts passing the cheap first check and then the strong second check."""
+    rec = _recorded(spark, base)
+    return answers.cascade_filter(answers.semantic_filter(rec, "first_check"),
+                                  answers.semantic_filter(rec, "second_check"))
+
+
+def semantic_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Survivors of each recorded duplicate-removal block."""
+    return answers.dedup_survivors(_recorded(spark, base))
+
+
+def extract_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Product mentions parsed from recorded extraction answers."""
+    return answers.extract_mentions(_recorded(spark, base))
+
+
+def summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Recorded one-phrase summaries per post."""
+    return answers.summaries(_recorded(spark, base))
+
+
+def novelty_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """New, known or undecided per mention from recorded novelty answers."""
+    return answers.novelty_decisions(_recorded(spark, base))
+
+
+def brand_match_resolution(spark: SparkSession, base: str) -> DataFrame:
+    """Recorded brand answers validated against the catalog's brands."""
+    brands = _t(spark, base, "products").select("brand").distinct()
+    return answers.brand_match_resolution(_recorded(spark, base), brands)
+
+
+def answer_format_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Clean, padded and invalid answer shares of integer-answer stages."""
+    return answers.answer_format_audit(_recorded(spark, base))
+
+
+def extraction_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Extraction output per day of the recorded call."""
+    rec = _recorded(spark, base)
+    return answers.extraction_quality(rec, answers.extract_mentions(rec))

@@ -7,6 +7,7 @@ import decimal
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["messages", "channel_registry", "products", "discovered", "calls", "model_prices", "receipts"]
@@ -43,7 +44,7 @@ def _norm_value(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
