@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsift.operators import answers, feed
+from postsift.operators import answers, catalog, feed, neighbours
 from postsift.session import fresh_dir, use_utc
 from postsift.sources.tables import read_table
 
@@ -157,3 +157,81 @@ def extraction_quality(spark: SparkSession, base: str) -> DataFrame:
     """Extraction output per day of the recorded call."""
     rec = _recorded(spark, base)
     return answers.extraction_quality(rec, answers.extract_mentions(rec))
+
+
+# --------------------------------------------------------------- catalog
+
+def load_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog vectors parsed to float arrays; invalid texts set aside."""
+    return catalog.load_vectors(_t(spark, base, "products"))
+
+
+def one_per_product(spark: SparkSession, base: str) -> DataFrame:
+    """One catalog row per exact brand and flavor, lowest id."""
+    return catalog.one_per_product(_t(spark, base, "products"))
+
+
+def catalog_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Searchable text of each known catalog product."""
+    return catalog.catalog_entries(catalog.one_per_product(_t(spark, base, "products")))
+
+
+def known_products(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog and discovered products as the novelty candidate set."""
+    return catalog.known_products(catalog.one_per_product(_t(spark, base, "products")), _t(spark, base, "discovered"))
+
+
+def distinct_brands(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct catalog brand spellings."""
+    return catalog.distinct_brands(_t(spark, base, "products"))
+
+
+def brand_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Lower-cased brand to its set of product texts."""
+    return catalog.brand_profiles(_t(spark, base, "products"))
+
+
+def resolve_brands(spark: SparkSession, base: str) -> DataFrame:
+    """Discovered brand spellings mapped to canonical catalog brands."""
+    return catalog.resolve_brands(_t(spark, base, "discovered"), _t(spark, base, "products"))
+
+
+def catalog_quality_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per-product flags for vector, description and brand problems."""
+    return catalog.catalog_quality_audit(_t(spark, base, "products"))
+
+
+def discovered_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct discovered products per day and brand."""
+    return catalog.discovered_timeline(_t(spark, base, "discovered"))
+
+
+def new_brand_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Discovered spellings that match no catalog brand."""
+    disc = _t(spark, base, "discovered")
+    return catalog.new_brand_candidates(disc, catalog.resolve_brands(disc, _t(spark, base, "products")))
+
+
+def brand_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalog brand: products, flavors, discovered rows and matched mentions."""
+    products = _t(spark, base, "products")
+    matched = answers.brand_match_resolution(_recorded(spark, base), catalog.distinct_brands(products))
+    return catalog.brand_coverage(products, _t(spark, base, "discovered"), matched)
+
+
+def knn_join(spark: SparkSession, base: str) -> DataFrame:
+    """Five most similar same-brand catalog products per discovered product."""
+    unique = catalog.one_per_product(_t(spark, base, "products"))
+    return neighbours.knn_join(_t(spark, base, "discovered"), unique)
+
+
+def novelty_by_threshold(spark: SparkSession, base: str) -> DataFrame:
+    """New or known per discovered product from its best similarity."""
+    disc = _t(spark, base, "discovered")
+    return neighbours.novelty_by_threshold(disc, knn_join(spark, base))
+
+
+def pack_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """Each query's ranked neighbours folded into a numbered text block."""
+    entries = catalog.catalog_entries(catalog.one_per_product(_t(spark, base, "products")))
+    return neighbours.pack_neighbours(knn_join(spark, base), entries)
