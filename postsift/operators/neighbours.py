@@ -194,10 +194,10 @@ def _pack_sql() -> str:
     from postsift.operators.catalog import CATALOG_ENTRIES_SQL
 
     return f"""
-SELECT brand, flavor, info, added_on, query_embedding, CAST(count(*) AS INTEGER) AS n,
-       string_agg(CAST(rank AS VARCHAR) || '. ' || e.text, chr(10) ORDER BY rank) AS context
+SELECT k.brand, k.flavor, k.info, k.added_on, k.query_embedding, CAST(count(*) AS INTEGER) AS n,
+       string_agg(CAST(k.rank AS VARCHAR) || '. ' || e.text, chr(10) ORDER BY k.rank) AS context
 FROM ({KNN_JOIN_SQL}) k JOIN ({CATALOG_ENTRIES_SQL}) e ON e.id = k.candidate_id
-GROUP BY brand, flavor, info, added_on, query_embedding
+GROUP BY k.brand, k.flavor, k.info, k.added_on, k.query_embedding
 """
 
 
