@@ -56,6 +56,28 @@ def post_url(channel: Column, message_id: Column) -> Column:
     return F.concat(F.lit(TELEGRAM_PREFIX), channel, F.lit("/"), message_id.cast("string"))
 
 
+def html_escape(c: Column) -> Column:
+    """Escape the characters HTML gives a meaning: ``&``, ``<``, ``>`` and ``"``."""
+    out = F.replace(c, F.lit("&"), F.lit("&amp;"))
+    out = F.replace(out, F.lit("<"), F.lit("&lt;"))
+    out = F.replace(out, F.lit(">"), F.lit("&gt;"))
+    return F.replace(out, F.lit('"'), F.lit("&quot;"))
+
+
+def shingles(text: Column, width: int = 3) -> Column:
+    """Distinct word shingles of a text, sorted: each ``width`` consecutive tokens joined by a space.
+
+    A text with fewer than ``width`` tokens has one shingle, its whole token list.
+    """
+    toks = word_tokens(text)
+    grams = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(toks) - width, F.lit(0))),
+        lambda i: F.array_join(F.slice(toks, i + 1, width), " "),
+    )
+    return F.array_sort(F.array_distinct(
+        F.when(F.size(toks) < width, F.array(F.array_join(toks, " "))).otherwise(grams)))
+
+
 def key_post_url(row_key: Column) -> Column:
     """The post part of a call's row key: everything before the first ``#``."""
     return F.substring_index(row_key, "#", 1)

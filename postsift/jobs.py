@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsift.operators import answers, catalog, feed, neighbours
+from postsift.operators import answers, catalog, costs, dedup, delivery, feed, neighbours
+from postsift.plans import news
 from postsift.session import fresh_dir, use_utc
-from postsift.sources.tables import read_table
+from postsift.sources import sinks
+from postsift.sources.tables import SCHEMAS, read_table
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -24,11 +26,9 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def ingest_messages(spark: SparkSession, base: str) -> DataFrame:
     """Validate landed messages, quarantine bad rows and write the messages table."""
-    from postsift.sources.sinks import write_ingested
-
     valid, rejects = feed.split_landed(_t(spark, base, "messages"))
     out = fresh_dir(spark, "ingest_messages")
-    return write_ingested(spark, valid, rejects, out)
+    return sinks.write_ingested(spark, valid, rejects, out)
 
 
 def current_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -235,3 +235,131 @@ def pack_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """Each query's ranked neighbours folded into a numbered text block."""
     entries = catalog.catalog_entries(catalog.one_per_product(_t(spark, base, "products")))
     return neighbours.pack_neighbours(knn_join(spark, base), entries)
+
+
+# ------------------------------------------------------------ run posts
+
+def build_posts(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str = "manual") -> DataFrame:
+    """Write the run's posts stage table and return it as written."""
+    root = fresh_dir(spark, "build_posts")
+    posts = news.run_posts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"), as_of)
+    sinks.write_stage(posts, root, "posts", run_id)
+    return sinks.read_stage(spark, root, "posts", run_id)
+
+
+def stage_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Export the posts stage to CSV and read it back with the declared schema."""
+    posts = news.run_posts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"))
+    path = fresh_dir(spark, "stage_csv") + "/posts"
+    sinks.write_csv(posts, path)
+    return sinks.read_csv(spark, path, posts.schema)
+
+
+def keep_most_informative(spark: SparkSession, base: str) -> DataFrame:
+    """One post per normalized text among the run's posts."""
+    posts = news.run_posts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"))
+    return dedup.keep_most_informative(posts)
+
+
+def cross_channel_reposts(spark: SparkSession, base: str) -> DataFrame:
+    """Texts reposted verbatim across channels, credited to the earliest poster."""
+    return dedup.cross_channel_reposts(feed.current_messages(_t(spark, base, "messages")))
+
+
+def duplicate_components(spark: SparkSession, base: str) -> DataFrame:
+    """Exact near-duplicate components by word-shingle Jaccard."""
+    return dedup.duplicate_components(feed.current_messages(_t(spark, base, "messages")))
+
+
+def duplicate_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate near-duplicate blocks (MinHash bands, linear work)."""
+    return dedup.duplicate_blocks(feed.current_messages(_t(spark, base, "messages")))
+
+
+# -------------------------------------------------------------- news job
+
+def news_digest_run(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str | None = None,
+                    root: str | None = None) -> DataFrame:
+    """The whole news job for one ``as_of``; returns the run's stories."""
+    root = root or fresh_dir(spark, "news")
+    run_id = run_id or as_of_run_id(as_of)
+    return news.news_digest_run(_t(spark, base, "messages"), _t(spark, base, "channel_registry"),
+                                _t(spark, base, "calls"), root, run_id, as_of)
+
+
+def as_of_run_id(as_of) -> str:
+    text = as_of if isinstance(as_of, str) else as_of.strftime("%Y-%m-%dT%H%M%S")
+    return "run-" + "".join(ch for ch in text if ch.isalnum() or ch in "-T")
+
+
+def build_digest(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Run the news job and return the digest rows written to the outbox."""
+    root = fresh_dir(spark, "news")
+    run_id = run_id or as_of_run_id(as_of)
+    news_digest_run(spark, base, as_of, run_id, root)
+    return news.outbox_rows(spark, root, run_id)
+
+
+def funnel_counts(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF) -> DataFrame:
+    """Rows in and out of each stage of one run."""
+    return news.funnel_counts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"),
+                              _t(spark, base, "calls"), as_of)
+
+
+def backfill_digest_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The funnel of every daily run of the history."""
+    return news.backfill_digest_counts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"),
+                                       _t(spark, base, "calls"))
+
+
+# ----------------------------------------------------------------- costs
+
+def _priced(spark: SparkSession, base: str) -> DataFrame:
+    return costs.cost_per_call(_t(spark, base, "calls"), _t(spark, base, "model_prices"))
+
+
+def cost_per_call(spark: SparkSession, base: str) -> DataFrame:
+    """Every call priced in US dollars and local currency."""
+    return _priced(spark, base).select("call_id", "stage", "model", "usd", "local")
+
+
+def cost_report(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per stage and model."""
+    return costs.cost_report(_priced(spark, base))
+
+
+def cost_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per source channel and day."""
+    return costs.cost_by_channel(_priced(spark, base))
+
+
+def post_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per post across all stages."""
+    return costs.post_cost(_priced(spark, base))
+
+
+def daily_cost_running_total(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per day with a running total."""
+    return costs.daily_cost_running_total(_priced(spark, base))
+
+
+def call_health(spark: SparkSession, base: str) -> DataFrame:
+    """Call outcomes and retries per stage and model."""
+    return costs.call_health(_t(spark, base, "calls"))
+
+
+# -------------------------------------------------------------- delivery
+
+def plan_retries(spark: SparkSession, base: str) -> DataFrame:
+    """Digest messages that still need their plain-text retry."""
+    return delivery.plan_retries(_t(spark, base, "receipts"))
+
+
+def delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery outcomes per digest run and recipient."""
+    return delivery.delivery_report(_t(spark, base, "receipts"))
+
+
+__all__ = [name for name in dir() if not name.startswith("_") and name not in (
+    "annotations", "DataFrame", "SparkSession", "answers", "catalog", "costs", "dedup", "delivery", "feed",
+    "neighbours", "news", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]

@@ -87,8 +87,8 @@ def cascade(recorded: DataFrame, stages: list[str]) -> DataFrame:
     return out
 
 
-def dedup_survivors(recorded: DataFrame, stage: str = "dedup") -> DataFrame:
-    """Survivors of each judged duplicate block.
+def dedup_listing(recorded: DataFrame, stage: str = "dedup") -> DataFrame:
+    """Every ``(block, post)`` a duplicate-removal block lists, with whether it survives.
 
     A block lists its posts in ``input_keys``; the answer lists the indices to
     keep.  Indices outside the block are ignored and repeats count once; an
@@ -118,9 +118,23 @@ def dedup_survivors(recorded: DataFrame, stage: str = "dedup") -> DataFrame:
             F.max(kept.cast("int")).alias("kept"),
             F.max(F.col("keep").isNotNull().cast("int")).alias("answered"),
         )
-        .filter(F.col("kept") == 1)
         .select("block_key", "post_url", F.col("idx").cast("int").alias("idx"),
-                F.when(F.col("answered") == 1, "answer").otherwise("fallback").alias("kept_by"))
+                F.when(F.col("answered") == 1, "answer").otherwise("fallback").alias("kept_by"),
+                (F.col("kept") == 1).alias("kept"))
+    )
+
+
+def dedup_survivors(recorded: DataFrame, stage: str = "dedup") -> DataFrame:
+    """Survivors of each judged duplicate block."""
+    return dedup_listing(recorded, stage).filter("kept").drop("kept")
+
+
+def dedup_dropped(recorded: DataFrame, stage: str = "dedup") -> DataFrame:
+    """Posts that some block listing them does not keep: a post must survive every block."""
+    return (
+        dedup_listing(recorded, stage).groupBy("post_url")
+        .agg(F.min(F.col("kept").cast("int")).alias("k"))
+        .filter(F.col("k") == 0).select("post_url")
     )
 
 
@@ -148,6 +162,23 @@ def _field(element: Column, name: str) -> Column:
     )
 
 
+def mention_elements(answer: Column) -> Column:
+    """The JSON elements of an extraction answer: an object is a one-element array; else NULL."""
+    v = F.try_parse_json(strip_fence(answer))
+    kind = F.schema_of_variant(v)
+    return (
+        F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
+        .when(kind.startswith("OBJECT"), F.array(v))
+    )
+
+
+def mention_count(answer: Column) -> Column:
+    """How many mention rows an extraction answer yields (object elements only)."""
+    return F.coalesce(
+        F.size(F.filter(mention_elements(answer), lambda e: F.schema_of_variant(e).startswith("OBJECT"))),
+        F.lit(0))
+
+
 def extract_mentions(recorded: DataFrame, stage: str = "extract") -> DataFrame:
     """One row per product mentioned in a recorded extraction answer.
 
@@ -322,6 +353,11 @@ HAVING bool_or(keep IS NULL OR list_contains(keep, pos))
 """
 
 
+SEMANTIC_DEDUP_LISTING_SQL = SEMANTIC_DEDUP_SQL.replace(
+    "HAVING bool_or(keep IS NULL OR list_contains(keep, pos))", "").replace(
+    "END AS kept_by\n", "END AS kept_by,\n       bool_or(keep IS NULL OR list_contains(keep, pos)) AS kept\n")
+
+
 def _json_field(name: str) -> str:
     x = f"json_extract(e, '$.{name}')"
     return f"""CASE WHEN {x} IS NULL THEN NULL

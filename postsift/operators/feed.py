@@ -176,9 +176,54 @@ def recent_messages(
     )
 
 
+def recent_messages_grid(
+    subscribed: DataFrame,
+    first_as_of: dt.datetime | str,
+    last_as_of: dt.datetime | str,
+    step: dt.timedelta = dt.timedelta(days=1),
+    lookback: dt.timedelta = DEFAULT_LOOKBACK,
+    cap: int = DEFAULT_CAP,
+) -> DataFrame:
+    """:func:`recent_messages` for every ``as_of`` of a regular grid, in one plan.
+
+    Each message is assigned to the grid points whose window holds it (at
+    most ``lookback / step + 1`` of them) and the per-channel cap is taken
+    per ``(as_of, channel)``.  Replaying a whole history costs one pass over
+    the messages instead of one job per day.
+    """
+    start = ts_literal(first_as_of)
+    step_us = int(step.total_seconds() * 1_000_000)
+    back_us = int(lookback.total_seconds() * 1_000_000)
+    last_k = int((_as_utc(last_as_of) - _as_utc(first_as_of)).total_seconds() * 1_000_000) // step_us
+    off = (F.unix_micros(F.col("ts")) - F.unix_micros(start)).cast("double")
+    k_lo = F.greatest(F.ceil(off / F.lit(float(step_us))), F.lit(0)).cast("int")
+    k_hi = F.least(F.floor((off + F.lit(float(back_us))) / F.lit(float(step_us))), F.lit(last_k)).cast("int")
+    w = Window.partitionBy("as_of", "channel").orderBy(F.col("message_id").desc())
+    return (
+        subscribed.select("channel", "message_id", "ts", "text")
+        .filter(k_lo <= k_hi)
+        .withColumn("k", F.explode(F.sequence(k_lo, k_hi)))
+        .withColumn("as_of", F.timestamp_micros(F.unix_micros(start) + F.col("k").cast("long") * F.lit(step_us)))
+        .withColumn("rn", F.row_number().over(w))
+        .filter(F.col("rn") <= cap)
+        .filter(~is_textless(F.col("text")))
+        .select("as_of", "channel", "message_id", "ts", "text")
+    )
+
+
+def _as_utc(value: dt.datetime | str) -> dt.datetime:
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def build_posts(recent: DataFrame) -> DataFrame:
-    """Posts stage table: channel and permalink URLs, text and second-precision date."""
-    return recent.select(
+    """Posts stage table: channel and permalink URLs, text and second-precision date.
+
+    Extra leading columns of ``recent`` named ``as_of`` are kept (grid runs).
+    """
+    lead = ["as_of"] if "as_of" in recent.columns else []
+    return recent.select(*lead,
         "channel",
         "message_id",
         F.concat(F.lit(TELEGRAM_PREFIX), F.col("channel")).alias("channel_url"),
@@ -304,7 +349,7 @@ def approx_unique_texts(current: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 __all__ = [
     "split_landed", "current_messages", "messages_as_of_landing", "clean_registry", "registry_rejects",
-    "subscribed_messages", "recent_messages", "build_posts", "channel_activity", "stale_channels",
+    "subscribed_messages", "recent_messages", "recent_messages_grid", "build_posts", "channel_activity", "stale_channels",
     "late_arrivals", "message_edit_history", "channel_daily_volume", "landing_lag_percentiles",
     "approx_unique_texts",
 ]
