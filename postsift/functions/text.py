@@ -64,18 +64,21 @@ def html_escape(c: Column) -> Column:
     return F.replace(out, F.lit('"'), F.lit("&quot;"))
 
 
-def shingles(text: Column, width: int = 3) -> Column:
-    """Distinct word shingles of a text, sorted: each ``width`` consecutive tokens joined by a space.
+def shingles(text: Column) -> Column:
+    """Distinct word 3-shingles of a text, sorted; each is three consecutive tokens joined by a space.
 
-    A text with fewer than ``width`` tokens has one shingle, its whole token list.
+    A text with fewer than three tokens has one shingle, its whole token list.
+    Shingles are built by zipping the token array with itself shifted by one
+    and two, so no lambda re-evaluates the tokenizer per position.
     """
     toks = word_tokens(text)
-    grams = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(toks) - width, F.lit(0))),
-        lambda i: F.array_join(F.slice(toks, i + 1, width), " "),
-    )
+    n = F.size(toks)
+    pairs = F.zip_with(toks, F.slice(toks, 2, F.greatest(n - 1, F.lit(0))),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
+    triples = F.zip_with(pairs, F.slice(toks, 3, F.greatest(n - 2, F.lit(0))),
+                         lambda ab, c: F.concat(ab, F.lit(" "), c))
     return F.array_sort(F.array_distinct(
-        F.when(F.size(toks) < width, F.array(F.array_join(toks, " "))).otherwise(grams)))
+        F.when(n < 3, F.array(F.array_join(toks, " "))).otherwise(F.filter(triples, lambda x: x.isNotNull()))))
 
 
 def key_post_url(row_key: Column) -> Column:

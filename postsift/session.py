@@ -16,10 +16,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "postsift") -> SparkSession:
-    """A local session with the settings the jobs are tuned for."""
+def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "postsift",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the settings the jobs are tuned for.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``; it can only be given
+    when the session starts.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -50,7 +58,8 @@ def scratch_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name shared storage and is never replaced.
     Only in local mode, where it may be unset, a fresh folder is created and
-    recorded in the session so every later job of the session uses it.
+    made the context's checkpoint folder, so every later job of the session
+    finds and uses it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -60,7 +69,6 @@ def scratch_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="postsift-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -11,9 +11,8 @@ os.environ.setdefault("TZ", "UTC")
 def spark(tmp_path_factory):
     from postsift.session import build_session
 
-    s = build_session(master="local[4]", shuffle_partitions=4, app="postsift-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    s = build_session(master="local[4]", shuffle_partitions=4, app="postsift-tests",
+                      checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     yield s
     s.stop()
 
