@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsift.operators import answers, catalog, costs, dedup, delivery, feed, neighbours
-from postsift.plans import news
+from postsift.operators import answers, catalog, costs, dedup, delivery, feed, mentions, neighbours
+from postsift.plans import catalog_update, news
 from postsift.session import fresh_dir, use_utc
 from postsift.sources import sinks
 from postsift.sources.tables import SCHEMAS, read_table
@@ -360,6 +360,54 @@ def delivery_report(spark: SparkSession, base: str) -> DataFrame:
     return delivery.delivery_report(_t(spark, base, "receipts"))
 
 
+# ------------------------------------------------------ brand analytics
+
+def channel_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each channel's checked posts passing both relevance checks."""
+    rec = _recorded(spark, base)
+    first = answers.semantic_filter(rec, "first_check")
+    both = answers.cascade_filter(first, answers.semantic_filter(rec, "second_check"))
+    return mentions.channel_yield(first, both)
+
+
+def _matched_mentions(spark: SparkSession, base: str) -> DataFrame:
+    rec = _recorded(spark, base)
+    brands = catalog.distinct_brands(_t(spark, base, "products"))
+    return mentions.matched_mentions(answers.extract_mentions(rec), answers.brand_match_resolution(rec, brands),
+                                     _t(spark, base, "messages"))
+
+
+def brand_mentions_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Matched mentions per catalog brand and posting day."""
+    return mentions.brand_mentions_daily(_matched_mentions(spark, base))
+
+
+def top_brands_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most mentioned catalog brands of each week."""
+    return mentions.top_brands_weekly(mentions.brand_mentions_daily(_matched_mentions(spark, base)))
+
+
+# -------------------------------------------------------- catalog update
+
+def update_catalog(spark: SparkSession, base: str, as_of=catalog_update.DEFAULT_AS_OF,
+                   target: str | None = None) -> DataFrame:
+    """Decide for every extracted mention whether it is new; append new products to ``target``.
+
+    Without ``target`` the additions go to a fresh table under the shared
+    checkpoint folder.  Decisions are materialized there first, so the
+    returned rows and the appended rows come from one evaluation.
+    """
+    rec = _recorded(spark, base)
+    brands = catalog.distinct_brands(_t(spark, base, "products"))
+    root = fresh_dir(spark, "update_catalog")
+    target = target or f"{root}/discovered_additions"
+    result = catalog_update.update_catalog(
+        answers.extract_mentions(rec), answers.brand_match_resolution(rec, brands), answers.novelty_decisions(rec),
+        _t(spark, base, "discovered"), as_of, target)
+    result.write.mode("overwrite").parquet(f"{root}/decisions")
+    return spark.read.parquet(f"{root}/decisions")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "annotations", "DataFrame", "SparkSession", "answers", "catalog", "costs", "dedup", "delivery", "feed",
-    "neighbours", "news", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]
+    "annotations", "DataFrame", "SparkSession", "answers", "catalog", "costs", "dedup", "delivery", "feed", "mentions",
+    "neighbours", "news", "catalog_update", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]
