@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postsift.operators import answers, catalog, costs, dedup, delivery, feed, mentions, neighbours
-from postsift.plans import catalog_update, news
+from postsift.functions import models
+from postsift.plans import catalog_update, live, news, relevance
 from postsift.session import fresh_dir, use_utc
 from postsift.sources import sinks
 from postsift.sources.tables import SCHEMAS, read_table
@@ -408,6 +409,39 @@ def update_catalog(spark: SparkSession, base: str, as_of=catalog_update.DEFAULT_
     return spark.read.parquet(f"{root}/decisions")
 
 
+# ---------------------------------------------------- live model stages
+
+def model_map(spark: SparkSession, base: str, task: models.Task = live.FIRST_CHECK, backend=None) -> DataFrame:
+    """Apply an instruction to every current message text with a pluggable model (offline rule by default)."""
+    cur = feed.current_messages(_t(spark, base, "messages")).select("channel", "message_id", "text")
+    return models.reply_columns(models.model_map(cur, "text", task, backend or live.keyword_backend()))
+
+
+def embed(spark: SparkSession, base: str, embedder=None) -> DataFrame:
+    """Catalog entries as document vectors and discovered products as query vectors."""
+    return live.embed_products(_t(spark, base, "products"), _t(spark, base, "discovered"),
+                               embedder or models.HashingEmbedder())
+
+
+def semantic_filter_live(spark: SparkSession, base: str, first=None, second=None) -> DataFrame:
+    """The run's posts judged by a live cheap-then-strong cascade."""
+    posts = news.run_posts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"))
+    return live.cascade_live(posts, first, second)
+
+
+def novelty_check_live(spark: SparkSession, base: str, embedder=None, judge=None) -> DataFrame:
+    """Extracted mentions resolved, embedded, searched and judged live."""
+    mentions_df = answers.extract_mentions(_recorded(spark, base))
+    return live.novelty_check(mentions_df, _t(spark, base, "products"), _t(spark, base, "discovered"),
+                              embedder or models.HashingEmbedder(), judge)
+
+
+def train_relevance_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out scores of a relevance scorer trained on recorded strong-check verdicts."""
+    verdicts = answers.semantic_filter(_recorded(spark, base), "second_check")
+    return relevance.train_relevance_filter(verdicts, feed.current_messages(_t(spark, base, "messages")))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "DataFrame", "SparkSession", "answers", "catalog", "costs", "dedup", "delivery", "feed", "mentions",
-    "neighbours", "news", "catalog_update", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]
+    "neighbours", "news", "catalog_update", "models", "live", "relevance", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]
