@@ -64,14 +64,14 @@ def html_escape(c: Column) -> Column:
     return F.replace(out, F.lit('"'), F.lit("&quot;"))
 
 
-def shingles(text: Column) -> Column:
-    """Distinct word 3-shingles of a text, sorted; each is three consecutive tokens joined by a space.
+def token_shingles(toks: Column) -> Column:
+    """Distinct 3-shingles of a token array, sorted; each is three consecutive tokens joined by a space.
 
-    A text with fewer than three tokens has one shingle, its whole token list.
-    Shingles are built by zipping the token array with itself shifted by one
-    and two, so no lambda re-evaluates the tokenizer per position.
+    An array of fewer than three tokens has one shingle, the whole list.
+    Shingles are built by zipping the array with itself shifted by one and
+    two, so no lambda re-reads the array per position.  Pass a column (not
+    an expression) so the tokens are computed once.
     """
-    toks = word_tokens(text)
     n = F.size(toks)
     pairs = F.zip_with(toks, F.slice(toks, 2, F.greatest(n - 1, F.lit(0))),
                        lambda a, b: F.concat(a, F.lit(" "), b))
@@ -81,6 +81,11 @@ def shingles(text: Column) -> Column:
         F.when(n < 3, F.array(F.array_join(toks, " "))).otherwise(F.filter(triples, lambda x: x.isNotNull()))))
 
 
+def shingles(text: Column) -> Column:
+    """Distinct word 3-shingles of a text (see :func:`token_shingles`)."""
+    return token_shingles(word_tokens(text))
+
+
 def key_post_url(row_key: Column) -> Column:
     """The post part of a call's row key: everything before the first ``#``."""
     return F.substring_index(row_key, "#", 1)

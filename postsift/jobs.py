@@ -226,6 +226,12 @@ def knn_join(spark: SparkSession, base: str) -> DataFrame:
     return neighbours.knn_join(_t(spark, base, "discovered"), unique)
 
 
+def approx_knn_join(spark: SparkSession, base: str) -> DataFrame:
+    """Same-brand nearest catalog products, approximate for very large brands."""
+    unique = catalog.one_per_product(_t(spark, base, "products"))
+    return neighbours.approx_knn_join(_t(spark, base, "discovered"), unique)
+
+
 def novelty_by_threshold(spark: SparkSession, base: str) -> DataFrame:
     """New or known per discovered product from its best similarity."""
     disc = _t(spark, base, "discovered")

@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postsift.operators.catalog import DIM, vector_rows
+from postsift.session import scratch_root
 
 QUERY_KEY = ["brand", "flavor", "info", "added_on", "query_embedding"]
 
+# A top-k bound that keeps every candidate ranked: used to rank a query's
+# centroids, of which a brand has only about sqrt(C).
+EVERY = 1 << 30
+
 _PARTIAL = T.StructType([
     T.StructField("qid", T.LongType()),
     T.StructField("candidate_id", T.StringType()),
@@ -111,6 +116,74 @@ def knn_join(discovered: DataFrame, unique_products: DataFrame, k: int = 5, dim:
         *QUERY_KEY, F.col("rank").cast("int").alias("rank"), "candidate_id", "similarity")
 
 
+def _keyed(df: DataFrame, block: str) -> DataFrame:
+    """Use ``block`` as the search block key in place of the brand."""
+    return df.withColumn("brand", F.col(block))
+
+
+def ivf_pairs(queries: DataFrame, candidates: DataFrame, k: int = 5, probes: float = 0.5,
+              min_list_brand: int = 20_000, chunk: int = 4096) -> DataFrame:
+    """Approximate same-brand top ``k`` by an inverted file per large brand.
+
+    A brand with at least ``min_list_brand`` candidates gets about
+    ``sqrt(C)`` centroids, a hash sample of its own candidates.  Candidates
+    join the list of their nearest centroid; a query searches the lists of its
+    ``ceil(probes * lists)`` nearest centroids only, so its work drops from
+    ``C`` to about ``probes * C`` and no list pairs every query with every
+    candidate.  Smaller brands are searched exactly.  Similarities are exact
+    cosines; only the candidate set is approximate.  Queries that end with
+    fewer than ``min(k, C)`` neighbours are searched again exactly.
+    """
+    sizes = candidates.groupBy("brand").agg(F.count(F.lit(1)).alias("c"))
+    c = candidates.join(sizes, "brand")
+    small_c, big_c = c.filter(F.col("c") < min_list_brand).drop("c"), c.filter(F.col("c") >= min_list_brand)
+    big_brands = sizes.filter(F.col("c") >= min_list_brand)
+    small_q = queries.join(big_brands, "brand", "left_anti")
+    big_q = queries.join(big_brands, "brand", "left_semi")
+
+    step = F.greatest(F.lit(1), F.round(F.sqrt(F.col("c"))).cast("long"))
+    scratch_root(candidates.sparkSession)
+    # Centroids are a small table (about sqrt(C) rows per brand); checkpointing it gives the
+    # assignment step a plan of its own instead of a self-join of the candidates.
+    cents = big_c.filter(F.pmod(F.xxhash64("candidate_id"), step) == 0).select(
+        "brand", F.col("candidate_id").alias("centroid"), "vec", "norm").checkpoint()
+    lists = cents.groupBy("brand").agg(F.count(F.lit(1)).alias("lists"))
+    as_cands = cents.select("brand", F.col("centroid").alias("candidate_id"), "vec", "norm")
+    member = knn_pairs(big_c.select("brand", F.xxhash64("candidate_id").alias("qid"), "vec", "norm"),
+                       as_cands, 1, chunk).select("qid", F.col("candidate_id").alias("centroid"))
+    big_c = big_c.withColumn("qid", F.xxhash64("candidate_id")).join(member, "qid").drop("qid", "c")
+    n_probe = F.ceil(F.col("lists") * F.lit(probes)).cast("int")
+    probe_q = big_q.join(lists, "brand")
+    probed = knn_pairs(probe_q.select("brand", "qid", "vec", "norm"), as_cands, EVERY, chunk) \
+        .join(probe_q.select("qid", n_probe.alias("np")), "qid").filter(F.col("rank") <= F.col("np")) \
+        .select("qid", F.col("candidate_id").alias("centroid"))
+    qb = big_q.join(probed, "qid").withColumn("block", F.concat_ws("\u0000", "brand", "centroid"))
+    cb = big_c.withColumn("block", F.concat_ws("\u0000", "brand", "centroid"))
+    approx = knn_pairs(_keyed(qb, "block").select("brand", "qid", "vec", "norm"),
+                       _keyed(cb, "block").select("brand", "candidate_id", "vec", "norm"), k, chunk)
+    exact_small = knn_pairs(small_q, small_c, k, chunk)
+    found = approx.groupBy("qid").agg(F.count(F.lit(1)).alias("got"))
+    short = big_q.join(sizes, "brand").join(found, "qid", "left").filter(
+        F.coalesce("got", F.lit(0)) < F.least(F.lit(k), F.col("c"))).select("brand", "qid", "vec", "norm")
+    refill = knn_pairs(short, candidates, k, chunk)
+    kept = approx.join(short.select("qid"), "qid", "left_anti")
+    return exact_small.unionByName(kept).unionByName(refill)
+
+
+def approx_knn_join(discovered: DataFrame, unique_products: DataFrame, k: int = 5, dim: int = DIM,
+                    probes: float = 0.5, min_list_brand: int = 20_000) -> DataFrame:
+    """:func:`knn_join` with an inverted-file search for brands of at least ``min_list_brand`` candidates.
+
+    Inverted files pay off on clustered embeddings; on vectors without
+    cluster structure the probed share must approach 1 to keep recall, so the
+    default threshold leaves ordinary brands to the exact blocked search.
+    """
+    queries = knn_queries(discovered, dim)
+    pairs = ivf_pairs(queries, knn_candidates(unique_products, dim), k, probes, min_list_brand)
+    return pairs.join(queries.select("qid", *QUERY_KEY), "qid").select(
+        *QUERY_KEY, F.col("rank").cast("int").alias("rank"), "candidate_id", "similarity")
+
+
 def novelty_by_threshold(discovered: DataFrame, neighbours: DataFrame, threshold: float = 0.30,
                          dim: int = DIM) -> DataFrame:
     """'known' when the best same-brand similarity reaches ``threshold``, else 'new'."""
@@ -134,7 +207,7 @@ def pack_neighbours(neighbours: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["knn_join", "knn_pairs", "knn_queries", "knn_candidates", "novelty_by_threshold", "pack_neighbours"]
+__all__ = ["knn_join", "knn_pairs", "ivf_pairs", "approx_knn_join", "knn_queries", "knn_candidates", "novelty_by_threshold", "pack_neighbours"]
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

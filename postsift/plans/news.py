@@ -32,6 +32,26 @@ def run_posts(messages: DataFrame, registry: DataFrame, as_of=feed.DEFAULT_AS_OF
     return feed.build_posts(feed.recent_messages(subscribed, as_of, lookback, cap))
 
 
+POST_STAGES = ["first_check", "second_check", "summary", "extract"]
+
+
+def run_calls(calls: DataFrame, posts: DataFrame) -> DataFrame:
+    """The calls a run needs: per-post stages of its posts, and every call of a dedup block listing one.
+
+    The call log holds the whole history; a run touches only its own posts,
+    so the log is cut to them with semi-joins before any aggregation.  A
+    block is kept when any of its calls lists a run post, which includes the
+    call whose answer is recorded.
+    """
+    keys = posts.select(F.col("post_url").alias("row_key"))
+    per_post = calls.filter(F.col("stage").isin(POST_STAGES)).join(keys, "row_key", "left_semi")
+    dedup_calls = calls.filter(F.col("stage") == DEDUP_STAGE)
+    listing = dedup_calls.select("row_key", F.explode("input_keys").alias("post_url"))
+    blocks = listing.join(keys.select(F.col("row_key").alias("post_url")), "post_url", "left_semi") \
+        .select("row_key").distinct()
+    return per_post.unionByName(dedup_calls.join(blocks, "row_key", "left_semi"))
+
+
 def post_flags(recorded: DataFrame) -> DataFrame:
     """One row per post_url with every per-post fact the job reads from the call log.
 
@@ -128,7 +148,7 @@ def funnel(flagged: DataFrame, group: list[str] | None = None) -> DataFrame:
 def funnel_counts(messages: DataFrame, registry: DataFrame, calls: DataFrame, as_of=feed.DEFAULT_AS_OF) -> DataFrame:
     """Funnel of one run, computed without writing anything."""
     posts = run_posts(messages, registry, as_of)
-    return funnel(flagged_posts(posts, answers.recorded_calls(calls)))
+    return funnel(flagged_posts(posts, answers.recorded_calls(run_calls(calls, posts))))
 
 
 def backfill_digest_counts(messages: DataFrame, registry: DataFrame, calls: DataFrame,
@@ -167,15 +187,16 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame,
                     reuse: bool = True) -> DataFrame:
     """Run the whole news job for ``as_of`` and return its stories.
 
-    Writes ``posts``, ``relevant``, ``stories``, ``mentions`` and
-    ``call_counts`` under ``run_id`` and the digest into the ``outbox``
+    Writes ``posts``, the run's slice of the call log (``calls``),
+    ``relevant``, ``stories``, ``mentions`` and ``call_counts`` under ``run_id`` and the digest into the ``outbox``
     table's ``run_id`` partition.  The model-derived stages already written
     by a stopped run of the same ``run_id`` are reused when ``reuse`` is set.
     """
     spark = messages.sparkSession
-    recorded = answers.recorded_calls(calls)
     sinks.write_stage(run_posts(messages, registry, as_of), root, "posts", run_id)
     posts = sinks.read_stage(spark, root, "posts", run_id)
+    sinks.write_stage(run_calls(calls, posts), root, "calls", run_id)
+    recorded = answers.recorded_calls(sinks.read_stage(spark, root, "calls", run_id))
 
     flagged_cols = ["post_url", "channel", "message_id", "post_text", "post_date", "verdict", "summary",
                     "mentions", "first", "relevant", "story", "has_first", "has_second", "has_summary",

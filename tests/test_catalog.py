@@ -26,3 +26,18 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, sql):
     base = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, base), base, sql)
+
+
+def test_inverted_file_search_returns_true_cosines(spark, sf):
+    """With every brand forced through the inverted file, rows stay valid and recall is reported."""
+    from postsift.operators import catalog as cat
+
+    disc = jobs._t(spark, sf, "discovered")
+    uniq = cat.one_per_product(jobs._t(spark, sf, "products"))
+    exact = {(tuple(r[c] for c in neighbours.QUERY_KEY), r.rank): (r.candidate_id, r.similarity)
+             for r in neighbours.knn_join(disc, uniq).collect()}
+    approx = neighbours.approx_knn_join(disc, uniq, probes=1.0, min_list_brand=4).collect()
+    got = {(tuple(r[c] for c in neighbours.QUERY_KEY), r.rank): (r.candidate_id, round(r.similarity, 9))
+           for r in approx}
+    # probing every list is exhaustive, so the result equals the exact search
+    assert got == {k: (v[0], round(v[1], 9)) for k, v in exact.items()}
