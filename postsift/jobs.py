@@ -9,10 +9,11 @@ session's shared ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postsift.operators import answers, catalog, costs, dedup, delivery, feed, mentions, neighbours
 from postsift.functions import models
-from postsift.plans import catalog_update, live, news, relevance
+from postsift.plans import catalog_update, dedup_rounds as rounds, live, news, relevance
 from postsift.session import fresh_dir, use_utc
 from postsift.sources import sinks
 from postsift.sources.tables import SCHEMAS, read_table
@@ -283,6 +284,20 @@ def duplicate_blocks(spark: SparkSession, base: str) -> DataFrame:
     return dedup.duplicate_blocks(feed.current_messages(_t(spark, base, "messages")))
 
 
+def dedup_rounds(spark: SparkSession, base: str, max_rows: int = 10, max_rounds: int = 3) -> DataFrame:
+    """Relevant posts blocked as near duplicates and judged in bounded chunks over several rounds."""
+    rec = _recorded(spark, base)
+    passed = answers.cascade_filter(answers.semantic_filter(rec, "first_check"),
+                                    answers.semantic_filter(rec, "second_check")).select("row_key")
+    cur = feed.current_messages(_t(spark, base, "messages")).withColumn(
+        "post_url", feed.post_url(F.col("channel"), F.col("message_id")))
+    relevant = cur.join(passed, cur["post_url"] == passed["row_key"], "left_semi")
+    blocks = dedup.duplicate_blocks(relevant).select(
+        feed.post_url(F.col("channel"), F.col("message_id")).alias("post_url"), F.col("component").alias("block"))
+    posts = relevant.select("post_url", F.col("text").alias("post_text"))
+    return rounds.dedup_rounds(posts, blocks, max_rows=max_rows, rounds=max_rounds)
+
+
 # -------------------------------------------------------------- news job
 
 def news_digest_run(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str | None = None,
@@ -450,4 +465,4 @@ def train_relevance_filter(spark: SparkSession, base: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "DataFrame", "SparkSession", "answers", "catalog", "costs", "dedup", "delivery", "feed", "mentions",
-    "neighbours", "news", "catalog_update", "models", "live", "relevance", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]
+    "neighbours", "news", "catalog_update", "models", "live", "relevance", "rounds", "F", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]

@@ -462,3 +462,9 @@ SELECT channel, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages
        count(*) FILTER (WHERE epoch_us(first_landed_at) - epoch_us(ts) > 86400000000) AS late
 FROM ({CURRENT_MESSAGES_SQL}) GROUP BY 1, 2
 """
+
+INGEST_MESSAGES_SQL = """
+SELECT DISTINCT channel, channel_id, message_id, ts, edited_at, text, media, landed_at FROM messages
+WHERE channel IS NOT NULL AND message_id IS NOT NULL AND ts IS NOT NULL AND message_id > 0
+  AND (edited_at IS NULL OR edited_at >= ts)
+"""

@@ -24,3 +24,24 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, sql):
     base = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_ingest_matches_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same(jobs.ingest_messages(spark, base), base, feed.INGEST_MESSAGES_SQL)
+
+
+def test_quarantine_reasons(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    earlier = t0 - dt.timedelta(hours=1)
+    rows = [("a", 1, 1, t0, None, "ok", None, t0), (None, 1, 2, t0, None, "x", None, t0),
+            ("a", 1, 0, t0, None, "x", None, t0), ("a", 1, 3, None, None, "x", None, t0),
+            ("a", 1, 4, t0, earlier, "x", None, t0), ("a", 1, 1, t0, None, "ok", None, t0)]
+    df = spark.createDataFrame(rows, jobs.SCHEMAS["messages"])
+    valid, rejects = feed.split_landed(df)
+    assert valid.count() == 1
+    assert sorted(r.reason for r in rejects.collect()) == [
+        "bad_message_id", "edited_before_posted", "null_channel", "null_ts"]
