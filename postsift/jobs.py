@@ -61,7 +61,7 @@ def subscribed_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_messages(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF) -> DataFrame:
     """Each subscribed channel's newest messages of the last day, at most 100."""
-    return feed.recent_messages(subscribed_messages(spark, base), as_of)
+    return news.run_recent(_t(spark, base, "messages"), _t(spark, base, "channel_registry"), as_of)
 
 
 def channel_activity(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF) -> DataFrame:

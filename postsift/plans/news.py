@@ -25,11 +25,30 @@ STAGES = ["posts", "first_check", "second_check", "dedup", "summarized", "mentio
 DEDUP_STAGE = "dedup"
 
 
+def window_messages(messages: DataFrame, as_of=feed.DEFAULT_AS_OF,
+                    lookback: dt.timedelta = feed.DEFAULT_LOOKBACK) -> DataFrame:
+    """All landed rows of the messages that have some row posted inside the run's window.
+
+    A message whose current version lies in the window has at least that row
+    there, so folding only these keys gives the same current rows for the run
+    as folding the whole history, while the window filter reaches the scan.
+    """
+    keys = messages.filter(feed.in_lookback(F.col("ts"), as_of, lookback)).select("channel", "message_id").distinct()
+    return messages.join(keys, ["channel", "message_id"], "left_semi")
+
+
+def run_recent(messages: DataFrame, registry: DataFrame, as_of=feed.DEFAULT_AS_OF,
+               lookback: dt.timedelta = feed.DEFAULT_LOOKBACK, cap: int = feed.DEFAULT_CAP) -> DataFrame:
+    """The run's candidate messages: current, subscribed, in the window, newest ``cap`` per channel."""
+    current = feed.current_messages(window_messages(messages, as_of, lookback))
+    subscribed = feed.subscribed_messages(current, feed.clean_registry(registry))
+    return feed.recent_messages(subscribed, as_of, lookback, cap)
+
+
 def run_posts(messages: DataFrame, registry: DataFrame, as_of=feed.DEFAULT_AS_OF,
               lookback: dt.timedelta = feed.DEFAULT_LOOKBACK, cap: int = feed.DEFAULT_CAP) -> DataFrame:
-    """The run's posts: current messages of registered channels, newest ``cap`` per channel in the window."""
-    subscribed = feed.subscribed_messages(feed.current_messages(messages), feed.clean_registry(registry))
-    return feed.build_posts(feed.recent_messages(subscribed, as_of, lookback, cap))
+    """The run's posts stage table."""
+    return feed.build_posts(run_recent(messages, registry, as_of, lookback, cap))
 
 
 POST_STAGES = ["first_check", "second_check", "summary", "extract"]
