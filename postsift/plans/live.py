@@ -24,6 +24,7 @@ from postsift.functions.models import (ExpressionBackend, HashingEmbedder, Task,
                                        reply_columns)
 from postsift.functions.text import answer_int, strip_answer
 from postsift.operators import catalog, neighbours
+from postsift.session import scratch_root
 
 # Offline stand-in vocabulary: words that announce a product launch, in Russian and English.
 LAUNCH_WORDS = ["новинка", "новинки", "новый", "новая", "новое", "новые", "релиз", "лимитка", "лимитированная",
@@ -76,6 +77,10 @@ def cascade_live(posts: DataFrame, first=None, second=None, first_task: Task = F
         "prompt_tokens": "first_prompt_tokens", "completion_tokens": "first_completion_tokens"})
     v1 = answer_int(F.col("first_answer"))
     one = one.withColumn("first_passed", (F.col("first_status") == "ok") & F.coalesce(v1 != 0, F.lit(False)))
+    # The first stage's answers feed both the second stage and the result; a reliable checkpoint
+    # stores them once, so no first-stage call is made twice.
+    scratch_root(posts.sparkSession)
+    one = one.checkpoint()
     survivors = one.filter("first_passed")
     two = reply_columns(model_map(survivors.select("post_url", "post_text"), "post_text", second_task, second, "r2"),
                         "r2").select("post_url", F.col("answer").alias("second_answer"),
@@ -127,12 +132,15 @@ def novelty_check(mentions: DataFrame, products: DataFrame, discovered: DataFram
     known = catalog.known_products(catalog.one_per_product(products), discovered).withColumn(
         "candidate_id", F.coalesce(F.col("id"), F.concat(F.lit("discovered:"), F.xxhash64("brand", "text").cast(
             "string"))))
+    scratch_root(mentions.sparkSession)
+    # Embedded documents and queries are each read twice (search and context), so they are stored once.
     docs = embed(known.select("brand", "candidate_id", "text"), "text", embedder, "document", "vec")
-    docs = docs.dropDuplicates(["candidate_id"]).withColumn("norm", _norm(F.col("vec"))).filter(F.col("norm") > 0)
+    docs = docs.dropDuplicates(["candidate_id"]).withColumn("norm", _norm(F.col("vec"))).filter(F.col("norm") > 0) \
+        .checkpoint()
     qs = m.filter(F.col("resolved").isNotNull() & F.col("flavor").isNotNull()).select(
         "mention_key", F.col("resolved").alias("brand"), catalog.discovered_text().alias("qtext"), "flavor")
     qs = embed(qs, "qtext", embedder, "query", "vec").withColumn("norm", _norm(F.col("vec"))) \
-        .withColumn("qid", F.xxhash64("mention_key"))
+        .withColumn("qid", F.xxhash64("mention_key")).checkpoint()
     pairs = neighbours.knn_pairs(qs.filter(F.col("norm") > 0), docs, k)
     ctx = (
         pairs.join(docs.select("candidate_id", "text"), "candidate_id")

@@ -45,3 +45,20 @@ def test_quarantine_reasons(spark):
     assert valid.count() == 1
     assert sorted(r.reason for r in rejects.collect()) == [
         "bad_message_id", "edited_before_posted", "null_channel", "null_ts"]
+
+
+def test_current_messages_ignores_order_partitioning_and_replays(spark, odd):
+    msgs = jobs._t(spark, odd, "messages")
+    once = feed.current_messages(msgs)
+    twice = feed.current_messages(msgs.unionByName(msgs).repartition(7, "text"))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_cascade_is_the_conjunction_of_its_stages(spark, sf):
+    from postsift.operators import answers
+
+    rec = answers.recorded_calls(jobs._t(spark, sf, "calls"))
+    first = {r.row_key for r in answers.semantic_filter(rec, "first_check").filter("passed").collect()}
+    second = {r.row_key for r in answers.semantic_filter(rec, "second_check").filter("passed").collect()}
+    both = {r.row_key for r in jobs.cascade_filter(spark, sf).collect()}
+    assert both == first & second

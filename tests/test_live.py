@@ -65,3 +65,29 @@ def test_relevance_scorer_quality(spark, sf):
 
 def test_keyword_rule():
     assert "новинка" in live.LAUNCH_WORDS
+
+
+def test_each_eligible_row_is_called_once_per_stage(spark):
+    # Made-up posts; the client counts its calls in accumulators.
+    first_calls = spark.sparkContext.accumulator(0)
+    second_calls = spark.sparkContext.accumulator(0)
+
+    def counting(acc, rule):
+        def factory(task):
+            def call(texts):
+                acc.add(len(texts))
+                return [rule(t) for t in texts]
+            return call
+        return factory
+
+    posts = spark.createDataFrame(
+        [(f"https://t.me/c/{i}", "c", i, text) for i, text in enumerate(
+            ["new mango", "old stock", None, "", "new line of mint", "nothing", "new", "plain"] * 5)],
+        "post_url string, channel string, message_id bigint, post_text string").repartition(3)
+    first = models.BatchBackend(counting(first_calls, lambda t: "1" if "new" in t else "0"), batch_size=4)
+    second = models.BatchBackend(counting(second_calls, lambda t: "1" if "line" in t else "0"), batch_size=4)
+    out = live.cascade_live(posts, first, second).collect()
+    eligible = sum(1 for r in out if r.first_status == "ok")
+    assert first_calls.value == eligible == 30
+    assert second_calls.value == sum(1 for r in out if r.first_answer == "1") == 15
+    assert {r.post_url for r in out if r.passed} == {f"https://t.me/c/{i}" for i in range(40) if i % 8 == 4}
