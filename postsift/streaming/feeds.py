@@ -25,10 +25,26 @@ from postsift.session import exists
 from postsift.operators import costs, delivery
 
 BATCH = "batch_id"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, spilled and checkpointed) unless a provider is chosen.
+
+    The per-key state of these jobs grows with the number of messages, which
+    the default in-memory provider would have to hold on the JVM heap.  The
+    provider of an existing checkpoint cannot change, so set it once per
+    deployment.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 def landing_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files as they land under ``source`` (a folder or glob), oldest first."""
+    use_rocksdb_state(spark)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
