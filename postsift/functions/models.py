@@ -177,11 +177,15 @@ class HashingEmbedder:
 
     dim: int = 32
 
-    def column(self, text: Column, mode: str = "document") -> Column:
+    def hashes(self, text: Column, mode: str = "document") -> Column:
+        """64-bit hashes of the lower-cased words of ``prefix + text``."""
         prefix = QUERY_PREFIX if mode == "query" else DOCUMENT_PREFIX
         toks = F.filter(F.split(F.lower(F.concat(F.lit(prefix), F.coalesce(text, F.lit("")))), r"[^\p{L}\p{N}]+"),
                         lambda t: t != F.lit(""))
-        hashed = F.transform(toks, lambda t: F.xxhash64(t))
+        return F.transform(toks, lambda t: F.xxhash64(t))
+
+    def from_hashes(self, hashed: Column) -> Column:
+        """Signed bucket counts of the hashes, scaled to unit length, as ``array<float>``."""
         raw = F.transform(
             F.sequence(F.lit(0), F.lit(self.dim - 1)),
             lambda i: F.aggregate(
@@ -190,7 +194,18 @@ class HashingEmbedder:
                                             F.when(F.pmod(F.shiftright(h, 32), F.lit(2)) == 0, 1.0).otherwise(-1.0))
                 .otherwise(0.0)))
         length = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
-        return F.transform(raw, lambda x: F.when(length > 0, x / length).otherwise(F.lit(0.0)).cast("float"))
+        return F.when(F.size(hashed) >= 0, F.transform(
+            raw, lambda x: F.when(length > 0, x / length).otherwise(F.lit(0.0)).cast("float")))
+
+    def column(self, text: Column, mode: str = "document") -> Column:
+        return self.from_hashes(self.hashes(text, mode))
+
+    def add(self, df: DataFrame, text_col: str, mode: str, out: str) -> DataFrame:
+        """Add the embedding column; the word hashes are a column of their own, so each word is hashed once
+        rather than once per dimension."""
+        tmp = f"_{out}_hashes"
+        return df.withColumn(tmp, self.hashes(F.col(text_col), mode)) \
+            .withColumn(out, self.from_hashes(F.col(tmp))).drop(tmp)
 
 
 @dataclass(frozen=True)
@@ -205,7 +220,7 @@ class BatchEmbedder:
 def embed(df: DataFrame, text_col: str, embedder, mode: str = "document", out: str = "embedding") -> DataFrame:
     """Add ``out`` (``array<float>``) holding the embedding of ``text_col`` in ``mode`` (query or document)."""
     if isinstance(embedder, HashingEmbedder):
-        return df.withColumn(out, embedder.column(F.col(text_col), mode))
+        return embedder.add(df, text_col, mode, out)
     if not isinstance(embedder, BatchEmbedder):
         raise TypeError("embedder must be a HashingEmbedder or a BatchEmbedder")
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.FloatType()))])

@@ -135,6 +135,9 @@ def ivf_pairs(queries: DataFrame, candidates: DataFrame, k: int = 5, probes: flo
     fewer than ``min(k, C)`` neighbours are searched again exactly.
     """
     sizes = candidates.groupBy("brand").agg(F.count(F.lit(1)).alias("c"))
+    if sizes.filter(F.col("c") >= min_list_brand).limit(1).count() == 0:
+        # No brand is large enough for lists: one look at the per-brand counts avoids planning them.
+        return knn_pairs(queries, candidates, k, chunk)
     c = candidates.join(sizes, "brand")
     small_c, big_c = c.filter(F.col("c") < min_list_brand).drop("c"), c.filter(F.col("c") >= min_list_brand)
     big_brands = sizes.filter(F.col("c") >= min_list_brand)
