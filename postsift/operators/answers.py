@@ -274,7 +274,7 @@ def extraction_quality(recorded: DataFrame, mentions: DataFrame, stage: str = "e
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 RECORDED_CALLS_SQL = """
 WITH ok AS (

@@ -222,7 +222,7 @@ def discovered_timeline(discovered: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 _NUM = "[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?"
 # A valid 32-number vector text.

@@ -115,7 +115,7 @@ __all__ = ["cost_per_call", "cost_report", "cost_by_channel", "post_cost", "dail
            "call_health"]
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 COST_PER_CALL_SQL = """
 WITH j AS (

@@ -355,7 +355,7 @@ __all__ = [
 ]
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 # Plain SQL statements of what the jobs above return, over tables named
 # like the data sets.  Tests run them in DuckDB and compare results.
 

@@ -62,7 +62,7 @@ def top_brands_weekly(daily: DataFrame, top: int = 10) -> DataFrame:
 __all__ = ["channel_yield", "matched_mentions", "brand_mentions_daily", "top_brands_weekly"]
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 def _sql():
     from postsift.operators.answers import BRAND_MATCH_RESOLUTION_SQL, CASCADE_FILTER_SQL, EXTRACT_MENTIONS_SQL

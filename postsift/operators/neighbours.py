@@ -213,7 +213,7 @@ def pack_neighbours(neighbours: DataFrame, entries: DataFrame) -> DataFrame:
 __all__ = ["knn_join", "knn_pairs", "ivf_pairs", "approx_knn_join", "knn_queries", "knn_candidates", "novelty_by_threshold", "pack_neighbours"]
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 def _knn_sql(k: int = 5) -> str:
     from postsift.operators.catalog import ONE_PER_PRODUCT_SQL, PARSED_VECTOR, VALID_VECTOR

@@ -85,7 +85,7 @@ def update_catalog(mentions: DataFrame, resolution: DataFrame, novelty: DataFram
 __all__ = ["decide", "update_catalog"]
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 def _update_catalog_sql() -> str:
     from postsift.operators.answers import BRAND_MATCH_RESOLUTION_SQL, EXTRACT_MENTIONS_SQL, NOVELTY_DECISIONS_SQL

@@ -271,7 +271,7 @@ __all__ = ["run_posts", "post_flags", "flagged_posts", "number_stories", "funnel
            "backfill_digest_counts", "news_digest_run", "outbox_rows"]
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 def _news_sql(as_of: str = "2026-03-15 00:00:00") -> str:
     from postsift.operators.answers import (CASCADE_FILTER_SQL, SEMANTIC_DEDUP_LISTING_SQL, SUMMARIES_SQL,

@@ -232,7 +232,7 @@ __all__ = ["landing_stream", "run_upserts", "latest", "message_state", "current_
            "retry_state", "stream_delivery_retries", "incremental_news_run", "incremental_posts"]
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 
 HOURLY_CHANNEL_ACTIVITY_SQL = """
 SELECT channel, date_trunc('hour', ts) AS window_start, count(DISTINCT message_id) AS messages,
