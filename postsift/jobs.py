@@ -457,6 +457,13 @@ def novelty_check_live(spark: SparkSession, base: str, embedder=None, judge=None
                               embedder or models.HashingEmbedder(), judge)
 
 
+def news_run_live(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF) -> DataFrame:
+    """The news job for one ``as_of`` with live (here offline) models instead of recorded answers."""
+    posts = news.run_posts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"), as_of)
+    stories, _ = live.news_run_live(posts)
+    return stories
+
+
 def train_relevance_filter(spark: SparkSession, base: str) -> DataFrame:
     """Held-out scores of a relevance scorer trained on recorded strong-check verdicts."""
     verdicts = answers.semantic_filter(_recorded(spark, base), "second_check")

@@ -170,5 +170,66 @@ def _norm(vec: Column) -> Column:
     return F.sqrt(F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+
+
+# ------------------------------------------------------ extraction, summaries and the live run
+
+EXTRACT = Task("List every product the post announces as JSON objects with brand, flavor and info; 0 if unknown.",
+               "large", 0.0)
+SUMMARY = Task("Summarize the post in one short phrase naming every brand and product.", "large", 1.0)
+
+# Offline stand-in pattern: "<launch word> от <brand>: <flavor>" style announcements.
+ANNOUNCEMENT = r"(?iU)\bот\s+([\p{L}\p{N}][\p{L}\p{N} &'.-]*?)\s*:\s*([^!\n.?]+)"
+
+
+def pattern_extractor(pattern: str = ANNOUNCEMENT) -> ExpressionBackend:
+    """Offline extraction: the first announcement match as a JSON array of one object, else ``[]``."""
+    def extract(text: Column) -> Column:
+        brand = F.regexp_extract(text, pattern, 1)
+        flavor = F.trim(F.regexp_extract(text, pattern, 2))
+        obj = F.to_json(F.array(F.struct(brand.alias("brand"), flavor.alias("flavor"), F.lit(0).alias("info"))))
+        return F.when(brand != "", obj).otherwise(F.lit("[]"))
+    return ExpressionBackend(extract)
+
+
+def leading_words(words: int = 8) -> ExpressionBackend:
+    """Offline summary: the first ``words`` words of the post."""
+    return ExpressionBackend(lambda text: F.array_join(F.slice(F.split(F.trim(text), r"\s+"), 1, words), " "))
+
+
+def as_recorded(replies: DataFrame, key: str, stage: str) -> DataFrame:
+    """Live replies in the shape of recorded answers, so the recorded-answer parsers apply unchanged."""
+    return replies.select(F.col(key).alias("row_key"), F.lit(stage).alias("stage"), "answer", "status")
+
+
+def news_run_live(posts: DataFrame, cascade_first=None, cascade_second=None, extractor=None, summarizer=None,
+                  judge=None, max_rows: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The news job with live models: cascade, near-duplicate rounds, extraction and summaries.
+
+    Returns ``(stories, mentions)``.  Each paid stage runs on the previous
+    stage's survivors only and is stored once before it is read again.
+    """
+    from postsift.operators import answers, dedup
+    from postsift.plans import dedup_rounds
+    from postsift.plans.news import number_stories
+
+    judged = cascade_live(posts, cascade_first, cascade_second).filter("passed")
+    relevant = posts.join(judged.select("post_url", "verdict"), "post_url").checkpoint()
+    blocks = dedup.duplicate_blocks(relevant.select("channel", "message_id", F.col("post_text").alias("text"))) \
+        .select(F.concat(F.lit("https://t.me/"), "channel", F.lit("/"), F.col("message_id").cast("string"))
+                .alias("post_url"), F.col("component").alias("block"))
+    rounds = dedup_rounds.dedup_rounds(relevant.select("post_url", "post_text"), blocks,
+                                       judge or dedup_rounds.longest_post, max_rows=max_rows)
+    unique = relevant.join(rounds.filter(~F.col("kept")).select("post_url"), "post_url", "left_anti").checkpoint()
+    extracted = reply_columns(model_map(unique, "post_text", EXTRACT, extractor or pattern_extractor(), "r"), "r")
+    mentions = answers.extract_mentions(as_recorded(extracted, "post_url", "extract"))
+    summarized = reply_columns(model_map(unique, "post_text", SUMMARY, summarizer or leading_words(), "r"), "r")
+    summaries = answers.summaries(as_recorded(summarized, "post_url", "summary"))
+    stories = number_stories(unique.join(summaries, "post_url", "left").select(
+        "post_url", "channel", "message_id", "verdict", "summary"))
+    return stories.select("post_url", "channel", "message_id", "verdict", "summary", "seq", "n"), mentions
+
+
 __all__ = ["keyword_backend", "strict_backend", "contains_backend", "cascade_live", "embed_products",
-           "novelty_check", "LAUNCH_WORDS", "PRODUCT_WORDS"]
+           "novelty_check", "pattern_extractor", "leading_words", "as_recorded", "news_run_live",
+           "LAUNCH_WORDS", "PRODUCT_WORDS"]

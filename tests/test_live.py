@@ -91,3 +91,28 @@ def test_each_eligible_row_is_called_once_per_stage(spark):
     assert first_calls.value == eligible == 30
     assert second_calls.value == sum(1 for r in out if r.first_answer == "1") == 15
     assert {r.post_url for r in out if r.passed} == {f"https://t.me/c/{i}" for i in range(40) if i % 8 == 4}
+
+
+def test_live_news_run(spark, sf):
+    from postsift.plans import news
+
+    posts = news.run_posts(jobs._t(spark, sf, "messages"), jobs._t(spark, sf, "channel_registry"))
+    stories, mentions = live.news_run_live(posts)
+    rows = stories.collect()
+    assert sorted(r.seq for r in rows) == list(range(1, len(rows) + 1))
+    assert all(r.n == len(rows) for r in rows)
+    urls = {r.post_url for r in rows}
+    assert urls <= {r.post_url for r in posts.collect()}
+    assert {r.post_url for r in mentions.collect()} <= urls
+
+
+def test_pattern_extractor_gives_parseable_json(spark):
+    # Made-up announcement and a plain post.
+    df = spark.createDataFrame([("u1", "🎉 Новинка от Acme: Mango Mint!"), ("u2", "просто разговор")],
+                               "post_url string, post_text string")
+    from postsift.operators import answers
+
+    replies = models.reply_columns(models.model_map(df, "post_text", live.EXTRACT, live.pattern_extractor(), "r"), "r")
+    got = [(r.post_url, r.brand, r.flavor, r.info) for r in
+           answers.extract_mentions(live.as_recorded(replies, "post_url", "extract")).collect()]
+    assert got == [("u1", "Acme", "Mango Mint", None)]
