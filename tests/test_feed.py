@@ -62,3 +62,21 @@ def test_cascade_is_the_conjunction_of_its_stages(spark, sf):
     second = {r.row_key for r in answers.semantic_filter(rec, "second_check").filter("passed").collect()}
     both = {r.row_key for r in jobs.cascade_filter(spark, sf).collect()}
     assert both == first & second
+
+
+def test_landed_json_quarantines_bad_lines(spark, tmp_path):
+    from postsift.sources.landing import read_landed_json
+
+    # Made-up landed lines: two good messages, a broken line and a message without a channel.
+    lines = [
+        '{"channel":"a","channel_id":1,"message_id":5,"ts":"2026-03-01T10:00:00Z","text":"NA","landed_at":"2026-03-01T10:00:05Z"}',
+        '{"channel":"a","channel_id":1,"message_id":6,"ts":"2026-03-01T11:00:00Z","text":null,"landed_at":"2026-03-01T11:00:01Z"}',
+        '{"channel":"a", "message_id": ',
+        '{"channel":null,"channel_id":1,"message_id":7,"ts":"2026-03-01T12:00:00Z","landed_at":"2026-03-01T12:00:00Z"}',
+    ]
+    path = tmp_path / "landed.json"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    valid, rejects = read_landed_json(spark, str(path))
+    got = {r.message_id: r.text for r in valid.collect()}
+    assert got == {5: "NA", 6: None}
+    assert sorted(r.reason for r in rejects.collect()) == ["null_channel", "unparsable"]
