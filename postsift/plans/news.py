@@ -209,9 +209,17 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame,
     Writes ``posts``, the run's slice of the call log (``calls``),
     ``relevant``, ``stories``, ``mentions`` and ``call_counts`` under ``run_id`` and the digest into the ``outbox``
     table's ``run_id`` partition.  The model-derived stages already written
-    by a stopped run of the same ``run_id`` are reused when ``reuse`` is set.
+    by a stopped run of the same ``run_id`` are reused when ``reuse`` is set
+    and that run had the same parameters (a one-row ``manifest`` per run
+    records them); a run with other parameters replaces every output.
     """
     spark = messages.sparkSession
+    params = f"as_of={feed._as_utc(as_of).isoformat()};recipients={','.join(recipients)}"
+    if reuse and sinks.stage_done(spark, root, "manifest", run_id):
+        reuse = sinks.read_stage(spark, root, "manifest", run_id).first()["params"] == params
+    else:
+        reuse = False
+    sinks.write_stage(spark.range(1).select(F.lit(params).alias("params")), root, "manifest", run_id)
     sinks.write_stage(run_posts(messages, registry, as_of), root, "posts", run_id)
     posts = sinks.read_stage(spark, root, "posts", run_id)
     sinks.write_stage(run_calls(calls, posts), root, "calls", run_id)

@@ -44,3 +44,21 @@ def test_digest_has_header_and_items(spark, sf):
     for r in rows[1:]:
         if n:
             assert f"{r.seq}/{n}" in r.body and r.post_url in r.plain_body
+
+
+def test_rerun_reuses_and_other_parameters_replace(spark, sf, tmp_path):
+    import os
+
+    from postsift.sources import sinks
+
+    root = str(tmp_path / "runs")
+    first = {r.post_url for r in jobs.news_digest_run(spark, sf, run_id="r1", root=root).collect()}
+    marker = os.path.join(sinks.stage_path(root, "stories", "r1"), "_SUCCESS")
+    written_at = os.path.getmtime(marker)
+    again = {r.post_url for r in jobs.news_digest_run(spark, sf, run_id="r1", root=root).collect()}
+    assert again == first and os.path.getmtime(marker) == written_at
+    empty = jobs.news_digest_run(spark, sf, as_of="2020-01-01 00:00:00", run_id="r1", root=root)
+    assert empty.count() == 0
+    assert sinks.read_stage(spark, root, "posts", "r1").count() == 0
+    outbox = news.outbox_rows(spark, root, "r1").orderBy("seq").collect()
+    assert [r.seq for r in outbox] == [0, 1] and outbox[1].post_url is None and outbox[0].n_checked == 0
