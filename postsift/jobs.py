@@ -470,6 +470,6 @@ def train_relevance_filter(spark: SparkSession, base: str) -> DataFrame:
     return relevance.train_relevance_filter(verdicts, feed.current_messages(_t(spark, base, "messages")))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "annotations", "DataFrame", "SparkSession", "answers", "catalog", "costs", "dedup", "delivery", "feed", "mentions",
-    "neighbours", "news", "catalog_update", "models", "live", "relevance", "rounds", "F", "fresh_dir", "use_utc", "sinks", "SCHEMAS", "read_table")]
+# Every public function defined in this module is a job (or a helper for naming runs).
+__all__ = sorted(name for name, value in list(globals().items())
+                 if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_"))
