@@ -115,11 +115,23 @@ def feed_schema() -> T.StructType:
 # ------------------------------------------------------- hourly activity
 
 def hourly_state(stream: DataFrame) -> DataFrame:
-    """Per channel and posting hour: the message ids seen, and those with some non-empty text."""
-    return stream.groupBy("channel", F.window("ts", "1 hour").alias("w")).agg(
-        F.collect_set("message_id").alias("ids"),
-        F.collect_set(F.when(~is_textless(F.col("text")), F.col("message_id"))).alias("text_ids"),
-    ).select("channel", F.col("w.start").alias("window_start"), "ids", "text_ids")
+    """Per channel and posting hour: distinct messages, and distinct messages with some non-empty text.
+
+    Each row becomes one or two marks (``all``, and ``text`` when its text is
+    non-empty) keyed by message and hour; streaming deduplication keeps each
+    mark once, and the counters per hour are plain counts.  State per key is
+    one small row and per hour two counters, so a very active channel never
+    grows one state row.
+    """
+    marks = F.explode(F.when(is_textless(F.col("text")), F.array(F.lit("all")))
+                      .otherwise(F.array(F.lit("all"), F.lit("text")))).alias("mark")
+    return (
+        stream.select("channel", "message_id", F.window("ts", "1 hour").start.alias("window_start"), marks)
+        .dropDuplicates(["channel", "window_start", "message_id", "mark"])
+        .groupBy("channel", "window_start")
+        .agg(F.count_if(F.col("mark") == "all").alias("messages"),
+             F.count_if(F.col("mark") == "text").alias("with_text"))
+    )
 
 
 def hourly_channel_activity(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
@@ -127,8 +139,8 @@ def hourly_channel_activity(spark: SparkSession, source: str, table: str, checkp
     stream = landing_stream(spark, source, feed_schema())
     run_upserts(hourly_state(stream), table, checkpoint)
     return latest(spark, table, ["channel", "window_start"]).select(
-        "channel", "window_start", F.size("ids").cast("bigint").alias("messages"),
-        F.size("text_ids").cast("bigint").alias("with_text"))
+        "channel", "window_start", F.col("messages").cast("bigint").alias("messages"),
+        F.col("with_text").cast("bigint").alias("with_text"))
 
 
 # ------------------------------------------------------------ cost totals
