@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postsift.session import ship_package
+
 REPLY_FIELDS = [
     T.StructField("answer", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -128,6 +130,7 @@ def model_map(df: DataFrame, text_col: str, task: Task, backend, out: str = "rep
         return df.withColumn(out, _expression_reply(F.col(text_col), task, backend))
     if not isinstance(backend, BatchBackend):
         raise TypeError("backend must be an ExpressionBackend or a BatchBackend")
+    ship_package(df.sparkSession)
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.StructType(REPLY_FIELDS))])
     factory, size = backend.factory, backend.batch_size
 
@@ -223,6 +226,7 @@ def embed(df: DataFrame, text_col: str, embedder, mode: str = "document", out: s
         return embedder.add(df, text_col, mode, out)
     if not isinstance(embedder, BatchEmbedder):
         raise TypeError("embedder must be a HashingEmbedder or a BatchEmbedder")
+    ship_package(df.sparkSession)
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.FloatType()))])
     factory = embedder.factory
 

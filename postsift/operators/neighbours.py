@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postsift.operators.catalog import DIM, vector_rows
-from postsift.session import scratch_root
+from postsift.session import scratch_root, ship_package
 
 QUERY_KEY = ["brand", "flavor", "info", "added_on", "query_embedding"]
 
@@ -91,6 +91,7 @@ def knn_pairs(queries: DataFrame, candidates: DataFrame, k: int = 5, chunk: int
     vice versa) through an equi-join on ``(brand, qchunk, cchunk)``; the number
     of pairs per task is bounded by ``chunk`` squared.
     """
+    ship_package(queries.sparkSession)
     q = _chunked(queries.select("brand", "qid", "vec", "norm"), "qid", chunk, "nq")
     c = _chunked(candidates.select("brand", "candidate_id", "vec", "norm"), "candidate_id", chunk, "nc")
     qn = c.select("brand", F.col("nchunks").alias("other")).distinct()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postsift.session import scratch_root
+from postsift.session import scratch_root, ship_package
 
 Judge = Callable[[pd.DataFrame], list]
 
@@ -68,6 +68,7 @@ def dedup_rounds(posts: DataFrame, blocks: DataFrame, judge: Judge = longest_pos
     ``block``.  Posts outside any block are not returned.
     """
     scratch_root(posts.sparkSession)
+    ship_package(posts.sparkSession)
     alive = blocks.select("post_url", "block").join(posts.select("post_url", "post_text"), "post_url") \
         .withColumn("rounds_judged", F.lit(0)).checkpoint()
     done = None

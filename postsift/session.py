@@ -8,8 +8,10 @@ being UTC (they set it on the session they are given) and on a shared
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +75,32 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Jobs with pandas stages pickle functions of this package by reference, so
+    workers must import it.  On a cluster install the package on the
+    executors (or pass it with ``--py-files``); in local mode it is zipped once
+    per application and added to the context.
+    """
+    sc = spark.sparkContext
+    if not _is_local(spark) or sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="postsift-code-"), "postsift.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}/{uuid.uuid4().hex}"
@@ -86,4 +114,4 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "use_utc", "scratch_root", "fresh_dir", "exists"]
+__all__ = ["build_session", "use_utc", "scratch_root", "fresh_dir", "exists", "ship_package"]
