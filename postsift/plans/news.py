@@ -248,24 +248,33 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame,
     )
     outbox = delivery.render_digest(stories, counts, run_id, recipients)
     sinks.write_partition(outbox, f"{root.rstrip('/')}/outbox")
-    sinks.write_stage(stage_call_counts(posts, relevant, recorded), root, "call_counts", run_id)
+    sinks.write_stage(stage_call_counts(posts, recorded), root, "call_counts", run_id)
     return stories
 
 
-def stage_call_counts(posts: DataFrame, relevant: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Recorded model calls the run consumed, per stage: one row per stage, no joins between counts."""
-    flags = post_flags(recorded)
-    first = posts.join(flags.filter("has_first").select("post_url"), "post_url", "left_semi") \
-        .agg(F.count(F.lit(1)).alias("calls")).select(F.lit("first_check").alias("stage"), "calls")
-    second = relevant.agg(F.count_if(F.col("has_second")).alias("calls")) \
-        .select(F.lit("second_check").alias("stage"), "calls")
-    blocks = answers.dedup_listing(recorded, DEDUP_STAGE).join(relevant.select("post_url"), "post_url", "left_semi") \
-        .agg(F.count_distinct("block_key").alias("calls")).select(F.lit("dedup").alias("stage"), "calls")
-    extract = relevant.agg(F.count_if(F.col("story") & F.col("has_extract")).alias("calls")) \
-        .select(F.lit("extract").alias("stage"), "calls")
-    summary = relevant.agg(F.count_if(F.col("story") & F.col("has_summary")).alias("calls")) \
-        .select(F.lit("summary").alias("stage"), "calls")
-    return first.unionByName(second).unionByName(blocks).unionByName(extract).unionByName(summary)
+def stage_call_counts(posts: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Recorded model calls the run consumed, per stage, as the cascade makes them.
+
+    first_check: posts with a first-check call (N); second_check: first-check
+    survivors with a second-check call (N1); dedup: blocks listing a relevant
+    post (D); extract and summary: stories with such a call (U each).
+    """
+    flagged = flagged_posts(posts, recorded)
+    per_post = flagged.agg(
+        F.count_if(F.coalesce(F.col("has_first"), F.lit(False))).alias("first_check"),
+        F.count_if(F.coalesce(F.col("first"), F.lit(False)) & F.coalesce(F.col("has_second"), F.lit(False)))
+        .alias("second_check"),
+        F.count_if(F.col("story") & F.coalesce(F.col("has_extract"), F.lit(False))).alias("extract"),
+        F.count_if(F.col("story") & F.coalesce(F.col("has_summary"), F.lit(False))).alias("summary"),
+    )
+    stages = ["first_check", "second_check", "extract", "summary"]
+    rows = per_post.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("stage"), F.col(c).cast("bigint").alias("calls")) for c in stages])).alias("x")) \
+        .select("x.stage", "x.calls")
+    relevant = flagged.filter("relevant").select("post_url")
+    blocks = answers.dedup_listing(recorded, DEDUP_STAGE).join(relevant, "post_url", "left_semi") \
+        .agg(F.count_distinct("block_key").cast("bigint").alias("calls")).select(F.lit("dedup").alias("stage"), "calls")
+    return rows.unionByName(blocks)
 
 
 def outbox_rows(spark, root: str, run_id: str) -> DataFrame:

@@ -62,3 +62,16 @@ def test_rerun_reuses_and_other_parameters_replace(spark, sf, tmp_path):
     assert sinks.read_stage(spark, root, "posts", "r1").count() == 0
     outbox = news.outbox_rows(spark, root, "r1").orderBy("seq").collect()
     assert [r.seq for r in outbox] == [0, 1] and outbox[1].post_url is None and outbox[0].n_checked == 0
+
+
+def test_call_counts_follow_the_cascade(spark, sf, tmp_path):
+    from postsift.sources import sinks
+
+    root = str(tmp_path / "runs")
+    jobs.news_digest_run(spark, sf, run_id="c1", root=root).count()
+    calls = {r.stage: r.calls for r in sinks.read_stage(spark, root, "call_counts", "c1").collect()}
+    funnel = {r.stage: r.rows for r in jobs.funnel_counts(spark, sf).collect()}
+    assert set(calls) == {"first_check", "second_check", "dedup", "extract", "summary"}
+    assert calls["first_check"] <= funnel["posts"]
+    assert funnel["second_check"] <= calls["second_check"] <= funnel["first_check"]
+    assert calls["extract"] <= funnel["dedup"] and calls["summary"] <= funnel["dedup"]
