@@ -186,6 +186,13 @@ def stream_delivery_retries(spark: SparkSession, source: str, table: str, checkp
 
 # ------------------------------------------------------ incremental news
 
+JUDGED_BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("post_url"), F.lit(JUDGED_BUCKETS)).cast("int")
+
+
 def _judge_writer(posts_table: str, judged_table: str, channels: DataFrame, verdicts: DataFrame):
     """Micro-batch step: upsert the touched posts and judge posts never judged before.
 
@@ -201,14 +208,18 @@ def _judge_writer(posts_table: str, judged_table: str, channels: DataFrame, verd
             post_url(F.col("channel"), F.col("message_id")).alias("post_url"), "channel", "message_id", "ts",
             F.col("text").alias("post_text"), (~is_textless(F.col("text"))).alias("active"))
         posts.write.mode("overwrite").parquet(f"{posts_table}/{BATCH}={batch_id}")
-        written = spark.read.parquet(f"{posts_table}/{BATCH}={batch_id}").filter("active").select("post_url")
+        written = spark.read.parquet(f"{posts_table}/{BATCH}={batch_id}").filter("active") \
+            .select("post_url", _bucket().alias("bucket"))
         todo = written
         if exists(spark, judged_table):
-            done = spark.read.parquet(judged_table).filter(F.col(BATCH) != batch_id).select("post_url")
-            todo = written.join(done, "post_url", "left_anti")
+            # The judged table is partitioned by a hash bucket of post_url and joined on it, so the
+            # planner may prune to this batch's buckets.
+            done = spark.read.parquet(judged_table).filter(F.col(BATCH) != batch_id).select("post_url", "bucket")
+            seen = done.join(written, ["post_url", "bucket"], "left_semi")
+            todo = written.join(seen, ["post_url", "bucket"], "left_anti")
         judged = todo.join(verdicts, "post_url", "left").select(
-            "post_url", F.coalesce(F.col("passed"), F.lit(False)).alias("passed"))
-        judged.write.mode("overwrite").parquet(f"{judged_table}/{BATCH}={batch_id}")
+            "post_url", F.coalesce(F.col("passed"), F.lit(False)).alias("passed"), "bucket")
+        judged.write.mode("overwrite").partitionBy("bucket").parquet(f"{judged_table}/{BATCH}={batch_id}")
 
     return write
 
