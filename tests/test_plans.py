@@ -29,3 +29,13 @@ def test_expression_backends_stay_in_the_jvm(spark, sf):
 def test_run_window_reaches_the_scan(spark, sf):
     plan = _plan(jobs.recent_messages(spark, sf))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
+
+
+def test_per_channel_cap_is_a_partial_top_k(spark, sf):
+    plan = _plan(jobs.recent_messages(spark, sf))
+    assert "WindowGroupLimit" in plan
+
+
+def test_price_table_join_is_left_to_the_size_check(spark, sf):
+    plan = _plan(jobs.cost_report(spark, sf))
+    assert "BroadcastHashJoin" in plan
