@@ -77,6 +77,18 @@ def latest(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
     )
 
 
+def compact(spark: SparkSession, table: str, key: list[str], target: str) -> DataFrame:
+    """Write an upsert table's current rows to ``target`` as one batch and return them.
+
+    Readers of ``target`` see the same rows through :func:`latest` with one
+    version per key.  The source table is left in place; remove it once
+    nothing reads it.
+    """
+    latest(spark, table, key).withColumn(BATCH, F.lit(0)).write.mode("errorifexists") \
+        .partitionBy(BATCH).parquet(target)
+    return latest(spark, target, key)
+
+
 # --------------------------------------------------------- current messages
 
 def message_state(stream: DataFrame) -> DataFrame:
@@ -250,7 +262,7 @@ def incremental_posts(spark: SparkSession, root: str) -> DataFrame:
         "post_url", "channel", "message_id", "ts", "post_text", F.coalesce("passed", F.lit(False)).alias("passed"))
 
 
-__all__ = ["landing_stream", "run_upserts", "latest", "message_state", "current_from_state",
+__all__ = ["landing_stream", "run_upserts", "latest", "compact", "message_state", "current_from_state",
            "stream_current_messages", "hourly_state", "hourly_channel_activity", "cost_state", "stream_cost_totals",
            "retry_state", "stream_delivery_retries", "incremental_news_run", "incremental_posts"]
 

@@ -67,3 +67,12 @@ def test_stream_equals_batch(spark, odd, tmp_path, name):
                          lambda s, tb, ck: feeds.incremental_news_run(spark, s, channels, verdicts, tb, ck))
         sql = feeds.INCREMENTAL_NEWS_RUN_SQL
     assert_same(got, odd, sql)
+
+
+def test_compaction_keeps_current_rows(spark, odd, tmp_path):
+    folder = str(tmp_path)
+    got = _run_twice(jobs._t(spark, odd, "messages"), "landed_at", folder,
+                     lambda s, tb, ck: feeds.stream_current_messages(spark, s, tb, ck))
+    compacted = feeds.current_from_state(
+        feeds.compact(spark, f"{folder}/table", ["channel", "message_id"], f"{folder}/compacted"))
+    assert got.exceptAll(compacted).count() == 0 and compacted.exceptAll(got).count() == 0
