@@ -23,6 +23,8 @@ written out before they are read twice.
 from __future__ import annotations
 
 import math
+import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -170,45 +172,50 @@ QUERY_PREFIX = "search_query: "
 DOCUMENT_PREFIX = "search_document: "
 
 
+_WORD = re.compile(r"[^\W_]+")
+
+
+def _hashing_vectors(texts: pd.Series, dim: int) -> pd.Series:
+    """Signed feature hashing of lower-cased words (CRC-32), scaled to unit length, one array per text."""
+    out = []
+    for text in texts:
+        vec = np.zeros(dim, dtype=np.float64)
+        words = _WORD.findall(text.lower()) if isinstance(text, str) else []
+        if words:
+            codes = np.fromiter((zlib.crc32(w.encode("utf-8")) for w in words), dtype=np.uint64, count=len(words))
+            signs = np.where((codes >> np.uint64(31)) & np.uint64(1), -1.0, 1.0)
+            np.add.at(vec, (codes % np.uint64(dim)).astype(np.int64), signs)
+        length = np.sqrt((vec * vec).sum())
+        out.append((vec / length if length > 0 else vec).astype(np.float32))
+    return pd.Series(out)
+
+
 @dataclass(frozen=True)
 class HashingEmbedder:
     """Offline embedding: signed feature hashing of lower-cased words, scaled to unit length.
 
-    Deterministic and JVM-side.  Query and document modes prepend different
-    task prefixes, as retrieval embedding models do.
+    Deterministic.  Query and document modes prepend different task prefixes,
+    as retrieval embedding models do.  The hashing runs on Arrow batches with
+    NumPy: a word is hashed once, where a column expression would need one
+    pass over the words per dimension.
     """
 
     dim: int = 32
 
-    def hashes(self, text: Column, mode: str = "document") -> Column:
-        """64-bit hashes of the lower-cased words of ``prefix + text``."""
+    def column(self, text: Column, mode: str = "document") -> Column:
         prefix = QUERY_PREFIX if mode == "query" else DOCUMENT_PREFIX
-        toks = F.filter(F.split(F.lower(F.concat(F.lit(prefix), F.coalesce(text, F.lit("")))), r"[^\p{L}\p{N}]+"),
-                        lambda t: t != F.lit(""))
-        return F.transform(toks, lambda t: F.xxhash64(t))
-
-    def from_hashes(self, hashed: Column) -> Column:
-        """Signed bucket counts of the hashes, scaled to unit length, as ``array<float>``."""
-        raw = F.transform(
-            F.sequence(F.lit(0), F.lit(self.dim - 1)),
-            lambda i: F.aggregate(
-                hashed, F.lit(0.0),
-                lambda acc, h: acc + F.when(F.pmod(h, F.lit(self.dim)) == i,
-                                            F.when(F.pmod(F.shiftright(h, 32), F.lit(2)) == 0, 1.0).otherwise(-1.0))
-                .otherwise(0.0)))
-        length = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
-        return F.when(F.size(hashed) >= 0, F.transform(
-            raw, lambda x: F.when(length > 0, x / length).otherwise(F.lit(0.0)).cast("float")))
+        dim = self.dim
 
-    def column(self, text: Column, mode: str = "document") -> Column:
-        return self.from_hashes(self.hashes(text, mode))
+        @F.pandas_udf(T.ArrayType(T.FloatType()))
+        def vectors(texts: pd.Series) -> pd.Series:
+            return _hashing_vectors(texts, dim)
+
+        return vectors(F.concat(F.lit(prefix), F.coalesce(text, F.lit(""))))
 
     def add(self, df: DataFrame, text_col: str, mode: str, out: str) -> DataFrame:
-        """Add the embedding column; the word hashes are a column of their own, so each word is hashed once
-        rather than once per dimension."""
-        tmp = f"_{out}_hashes"
-        return df.withColumn(tmp, self.hashes(F.col(text_col), mode)) \
-            .withColumn(out, self.from_hashes(F.col(tmp))).drop(tmp)
+        """Add the embedding of ``text_col`` as column ``out``."""
+        ship_package(df.sparkSession)
+        return df.withColumn(out, self.column(F.col(text_col), mode))
 
 
 @dataclass(frozen=True)
