@@ -43,7 +43,7 @@ def relevance_pipeline(features: int = 1 << 16, reg: float = 0.02) -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]", gaps=False,
                        toLowercase=True),
         HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=reg,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=reg,
                            elasticNetParam=1.0),
     ])
 
