@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -106,6 +106,21 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared scratch root and read back.
+
+    Cuts lineage so that lost executors never force a recomputation, and lets
+    several later plans read one result.  The folder is new for each call and
+    is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -114,4 +129,4 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "use_utc", "scratch_root", "fresh_dir", "exists", "ship_package"]
+__all__ = ["build_session", "use_utc", "scratch_root", "fresh_dir", "stored", "exists", "ship_package"]
