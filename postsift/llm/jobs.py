@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postsift.llm.bpe import encode_documents
 from postsift.llm.columns import WORD, whole_text
 from postsift.llm.exact_dedup import duplicate_classes
+from postsift.llm.language_model import score_texts
 from postsift.llm.mixing import mix_sources
 from postsift.llm.personal_data import BASE, find_personal_data, span_list
 from postsift.llm.sharding import hashed, kd_shards
@@ -104,3 +105,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs, spark.read.parquet(f"{folder}/labels.parquet").where(_fold(4) != 2))
     scored = score_documents(docs, model)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Bigram log-probabilities of every document, learned from six folds out of seven."""
+    scored = score_texts(_documents(spark, folder), _fold(7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
