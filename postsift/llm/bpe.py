@@ -247,9 +247,12 @@ class WordTokenizer:
         for c in new:
             if not c.isalpha():
                 split[c] = [c[:-1], c[-1]] if c[:-1].isalpha() else self.pieces.findall(c)
-        distinct = list((new - split.keys()).union(*split.values()))
-        ids = dict(zip(distinct, self.automaton.encode_words([p.encode() for p in distinct])))
-        return ids | {c: b"".join([ids[p] for p in ps]) for c, ps in split.items()}
+        distinct = list((new - split.keys()).union(*split.values()) - self.known.keys())
+        found = dict(zip(distinct, self.automaton.encode_words([p.encode() for p in distinct])))
+        known = self.known
+        for c, ps in split.items():
+            found[c] = b"".join([found.get(p) or known[p] for p in ps])
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts."""

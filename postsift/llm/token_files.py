@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import struct
@@ -26,14 +27,16 @@ HEAD = struct.Struct("<4sIQIII")  # mark, documents, tokens, bytes of table and
 BLOCK = struct.Struct("<III")  # tokens, checksum of the ids, coded words
 MARK = b"RNS1"
 #: Words whose ids a worker remembers, about 200 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 1_000_000
 
 
 # ------------------------------------------------------------ coding
 
 def frequency_table(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids that occur, rising, and their frequencies scaled to 2^SCALE, each at least 1."""
-    ids, counts = np.unique(tokens, return_counts=True)
+    counts = np.bincount(tokens)
+    ids = np.flatnonzero(counts).astype(np.uint32)
+    counts = counts[ids]
     if len(ids) < 2:  # one symbol alone would need the full range
         other = np.uint32(0 if len(ids) and ids[0] else 1)
         ids, counts = np.r_[ids, other].astype(np.uint32), np.r_[counts, 1]
@@ -158,16 +161,39 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known = Memory(REMEMBERED)
+        self.known, self.pieces = Memory(REMEMBERED), Memory(REMEMBERED // 4)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _cut(self, chunk: str) -> list[str]:
-        if chunk[1:-1].isalpha():
-            return [chunk[:-1], chunk[-1]]
-        return [chunk] if any(s in chunk for s in self.special) else self.PIECES.findall(chunk)
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words after a space, made of pieces that are remembered or new."""
+        letters, pieces = [], {}
+        for w in words:
+            if w.isalpha():
+                letters.append(w)
+            elif w[:-1].isalpha():
+                pieces[w] = (" " + w[:-1], w[-1])
+            else:
+                chunk = " " + w
+                pieces[w] = (chunk,) if any(s in w for s in self.special) else self.PIECES.findall(chunk)
+        spaced, bare = set(), set()
+        for ps in pieces.values():
+            for p in ps:
+                if p[0] == " " and p[1:].isalpha():
+                    spaced.add(p[1:])
+                else:
+                    bare.add(p)
+        letters = [*letters, *(spaced - words - self.known.keys())]
+        found = dict(zip(letters, self._ids([" " + w for w in letters])))
+        bare -= self.pieces.keys()
+        with self.pieces.extended(dict(zip(bare, self._ids(list(bare))))) as piece:
+            known = self.known
+            for w, ps in pieces.items():
+                found[w] = b"".join([
+                    (found.get(p[1:]) or known[p[1:]]) if p[0] == " " and p[1:].isalpha() else piece(p) for p in ps])
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as unsigned 32-bit integers."""
@@ -176,14 +202,8 @@ class ChunkTokenizer:
         for i in whole:
             split[i] = [""]
         firsts = list({s[0] for s in split})
-        new = set().union(*split) - self.known.keys() if split else set()
-        letters = [w for w in new if w.isalpha()]  # one piece each
-        cut = {w: self._cut(" " + w) for w in new.difference(letters)}
-        pieces = list({" " + w for w in letters}.union(*cut.values()))
-        ids = dict(zip(pieces, self._ids(pieces)))
-        found = {w: ids[" " + w] for w in letters}
-        found |= {w: b"".join([ids[p] for p in ps]) for w, ps in cut.items()}
         first = dict(zip(firsts, self._ids(firsts)))
+        found = self._learn(set().union(*split) - self.known.keys())
         with self.known.extended(found) as one:
             out = [b"".join([first[s[0]], *map(one, s[1:])]) for s in split]
         for i, data in zip(whole, self._ids([texts[i] for i in whole])):
@@ -215,9 +235,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
             return pd.DataFrame({"first_id": ids[:1], "last_id": ids[-1:], "number": [number], "n_docs": [len(ids)],
                                  "n_tokens": [int(sizes.sum())], "frame": [packed]})
 
+        gc.disable()  # millions of short-lived strings and no cycles
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
+            for at in range(0, len(batch), 2000):
+                part = batch.iloc[at:at + 2000]
                 for i, d in zip(part["id"].tolist(), tokenizer.encode(part["text"].tolist())):
                     ids.append(i)
                     data.append(d + end)
@@ -227,6 +248,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
                         ids, data, size, number = [], [], 0, number + 1
         if ids:
             yield frame()
+        gc.enable()
 
     rows = docs.select(whole_id(ident).alias("id"), whole_text(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0]
