@@ -91,8 +91,11 @@ class ToxicityModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The support vector machine's decision for each word, above 0 for insults."""
-        word, code, weight = subsequences(words)
-        return np.bincount(word, weight * self.words[code], len(words)) + self.bias
+        out = np.empty(len(words))
+        for at in range(0, len(words), 10_000):
+            word, code, weight = subsequences(words[at:at + 10_000])
+            out[at:at + 10_000] = np.bincount(word, weight * self.words[code], len(words[at:at + 10_000]))
+        return out + self.bias
 
     def evidence(self, texts: list[str], known: Memory) -> np.ndarray:
         """Of each text: the highest word score, and how many distinct words score above zero."""
@@ -128,7 +131,7 @@ def insult_words(toxic: list[str], clean: list[str]) -> tuple[Counter, Counter]:
         for text in set(texts):
             seen = set()
             for sentence in SENTENCE.split(text.lower()):
-                words = ["".join(filter(str.isalpha, w)) if not w.isalpha() else w for w in sentence.split()]
+                words = [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in sentence.split()]
                 seen.update(words)
                 if texts is toxic:
                     for a, b in zip(["", *words], words):
@@ -189,7 +192,8 @@ def fit(toxic: list[str], clean: list[str], *, landmarks: int = 200, words: int
             break
         plain = hard[:landmarks // 4] + [v for v in dict.fromkeys(hard + plain) if v not in set(hard[:landmarks // 4])]
     known = Memory(REMEMBERED)
-    evidence = np.concatenate([model.evidence(t, known) for t in (toxic, clean)])
+    texts = toxic + clean
+    evidence = np.concatenate([model.evidence(texts[i:i + 200], known) for i in range(0, len(texts), 200)])
     model.scale = _logistic(_inputs(evidence), np.r_[np.ones(len(toxic)), np.zeros(len(clean))])
     return model
 
@@ -206,7 +210,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, *, ident: str = "doc_id", text: str = "text", label: str = "toxic",
-          most: int = 3000) -> ToxicityModel:
+          most: int = 2000) -> ToxicityModel:
     """Fit on at most ``most`` toxic and twice as many clean texts, drawn by a hash of their id.
 
     ``labels`` has one row for each labelled id; rows without a label are left out.  Without any toxic
