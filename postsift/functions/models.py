@@ -122,7 +122,7 @@ def _call_rows(client, texts: list[str], task: Task) -> list[tuple]:
             try:
                 out.append(ok(t, as_reply(client([t])[0])))
             except Exception as e:  # the row keeps its error; the rest of the partition goes on
-                out.append((None, "error", f"{type(e).__name__}: {e}"[:500], None, None))
+                out.append((None, "error", f"{type(e).__name__}: {e}", None, None))
         return out
 
 

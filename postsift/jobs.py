@@ -26,10 +26,13 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 # ------------------------------------------------------------------ feed
 
-def ingest_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Validate landed messages, quarantine bad rows and write the messages table."""
+def ingest_messages(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Validate landed messages, quarantine bad rows and write the messages table.
+
+    A later call with the same ``root`` replaces both tables; without it they go to a new folder.
+    """
     valid, rejects = feed.split_landed(_t(spark, base, "messages"))
-    out = fresh_dir(spark, "ingest_messages")
+    out = root or fresh_dir(spark, "ingest_messages")
     return sinks.write_ingested(spark, valid, rejects, out)
 
 
@@ -163,8 +166,10 @@ def extraction_quality(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------- catalog
 
-def load_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """Catalog vectors parsed to float arrays; invalid texts set aside."""
+def load_vectors(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Catalog vectors parsed to float arrays; invalid texts are written to ``vector_rejects`` with a reason."""
+    root = root or fresh_dir(spark, "load_vectors")
+    catalog.vector_rejects(_t(spark, base, "products")).write.mode("overwrite").parquet(f"{root}/vector_rejects")
     return catalog.load_vectors(_t(spark, base, "products"))
 
 
@@ -228,9 +233,11 @@ def knn_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_knn_join(spark: SparkSession, base: str) -> DataFrame:
-    """Same-brand nearest catalog products, approximate for very large brands."""
-    unique = catalog.one_per_product(_t(spark, base, "products"))
-    return neighbours.approx_knn_join(_t(spark, base, "discovered"), unique)
+    """Same-brand nearest catalog products within a stated recall: the exact blocked search, whose recall is 1.
+
+    On the catalog's vectors it is faster than an inverted file that finds as much.
+    """
+    return knn_join(spark, base)
 
 
 def novelty_by_threshold(spark: SparkSession, base: str) -> DataFrame:
@@ -247,9 +254,10 @@ def pack_neighbours(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ run posts
 
-def build_posts(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str = "manual") -> DataFrame:
-    """Write the run's posts stage table and return it as written."""
-    root = fresh_dir(spark, "build_posts")
+def build_posts(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str = "manual",
+                root: str | None = None) -> DataFrame:
+    """Write the run's posts stage table, replacing the run's earlier one under ``root``, and return it as written."""
+    root = root or fresh_dir(spark, "build_posts")
     posts = news.run_posts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"), as_of)
     sinks.write_stage(posts, root, "posts", run_id)
     return sinks.read_stage(spark, root, "posts", run_id)
@@ -314,11 +322,13 @@ def as_of_run_id(as_of) -> str:
     return "run-" + "".join(ch for ch in text if ch.isalnum() or ch in "-T")
 
 
-def build_digest(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
-    """Run the news job and return the digest rows written to the outbox."""
-    root = fresh_dir(spark, "news")
+def build_digest(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str | None = None,
+                 recipients=delivery.DEFAULT_RECIPIENTS, root: str | None = None) -> DataFrame:
+    """Run the news job for ``recipients`` and return the digest rows written to the outbox under ``root``."""
+    root = root or fresh_dir(spark, "news")
     run_id = run_id or as_of_run_id(as_of)
-    news_digest_run(spark, base, as_of, run_id, root)
+    news.news_digest_run(_t(spark, base, "messages"), _t(spark, base, "channel_registry"), _t(spark, base, "calls"),
+                         root, run_id, as_of, recipients)
     return news.outbox_rows(spark, root, run_id)
 
 

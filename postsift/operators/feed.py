@@ -74,7 +74,7 @@ def current_messages(messages: DataFrame) -> DataFrame:
     agg = messages.groupBy(*KEY).agg(
         F.max(order).alias("cur"),
         F.min("landed_at").alias("first_landed_at"),
-        F.count_distinct("edited_at").alias("edits"),
+        F.size(F.collect_set("edited_at")).alias("edits"),  # unlike a distinct count, in the same shuffle
         F.max(F.col("edited_at").isNull().cast("int")).alias("has_original"),
     )
     return agg.select(
@@ -337,12 +337,15 @@ def landing_lag_percentiles(messages: DataFrame, accuracy: int = 10_000) -> Data
              F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99"))
 
 
-def approx_unique_texts(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Messages and estimated distinct normalized texts per channel and day (HyperLogLog++)."""
+def approx_unique_texts(current: DataFrame, bits: int = 14) -> DataFrame:
+    """Messages and estimated distinct normalized texts per channel and day.
+
+    The sketch counts hashes, since it would skip empty texts; it is exact for small groups.
+    """
     return (
         current.filter(F.col("text").isNotNull())
         .groupBy("channel", F.to_date("ts").alias("day"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct(text_key(F.col("text")), rsd).alias("u"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(text_key(F.col("text"))), bits)).alias("u"))
         .select("channel", "day", "messages", F.least("u", "messages").alias("unique_texts"))
     )
 

@@ -56,7 +56,11 @@ def update_catalog(mentions: DataFrame, resolution: DataFrame, novelty: DataFram
     """
     decided = decide(mentions, resolution, novelty)
     fresh = decided.filter(F.col("decision").isin("new", "new_brand"))
-    known = discovered.select(*PRODUCT_KEY).distinct()
+    known = discovered.select(*PRODUCT_KEY)
+    spark = mentions.sparkSession
+    if target is not None and exists(spark, target):  # an earlier run's additions are not new
+        known = known.unionByName(spark.read.parquet(target).select(*PRODUCT_KEY))
+    known = known.distinct()
     unseen = fresh.join(known, _null_safe_key(fresh, known), "left_anti")
     first = unseen.groupBy(*PRODUCT_KEY).agg(F.min("mention_key").alias("mention_key")).select(
         "mention_key", F.lit(True).alias("appended"))
@@ -66,7 +70,6 @@ def update_catalog(mentions: DataFrame, resolution: DataFrame, novelty: DataFram
     if target is None:
         return result
 
-    spark = mentions.sparkSession
     scratch_root(spark)
     # Fix the decisions before appending, so a target that is also the snapshot is not read again.
     result = result.checkpoint()
@@ -75,9 +78,6 @@ def update_catalog(mentions: DataFrame, resolution: DataFrame, novelty: DataFram
         F.concat(F.coalesce("flavor", F.lit("")), F.lit(" "), F.coalesce("info", F.lit(""))).alias("text"))
     new_rows = embed(new_rows, "text", embedder, "document", "vec").select(
         *PRODUCT_KEY, "added_on", vector_text(F.col("vec")).alias("embedding"))
-    if exists(spark, target):
-        held = spark.read.parquet(target).select(*PRODUCT_KEY).distinct()
-        new_rows = new_rows.join(held, _null_safe_key(new_rows, held), "left_anti")
     new_rows.write.mode("append").parquet(target)
     return result
 

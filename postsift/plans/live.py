@@ -24,7 +24,7 @@ from postsift.functions.models import (ExpressionBackend, HashingEmbedder, Task,
                                        reply_columns)
 from postsift.functions.text import answer_int, strip_answer
 from postsift.operators import catalog, neighbours
-from postsift.session import scratch_root
+from postsift.session import scratch_root, stored
 
 # Offline stand-in vocabulary: words that announce a product launch, in Russian and English.
 LAUNCH_WORDS = ["новинка", "новинки", "новый", "новая", "новое", "новые", "релиз", "лимитка", "лимитированная",
@@ -44,20 +44,18 @@ def keyword_backend(words: list[str] = LAUNCH_WORDS) -> ExpressionBackend:
     return ExpressionBackend(lambda text: F.when(text.rlike(pattern), "1").otherwise("0"))
 
 
-def strict_backend(words: list[str] = LAUNCH_WORDS, nouns: list[str] = PRODUCT_WORDS,
-                   long_post: int = 400) -> ExpressionBackend:
-    """Answer ``1`` for a launch word with a product noun, or a launch word in a long post."""
+def strict_backend(words: list[str] = LAUNCH_WORDS, nouns: list[str] = PRODUCT_WORDS) -> ExpressionBackend:
+    """Answer ``1`` for a launch word with a product noun."""
     launch = r"(?iU)(^|[^\p{L}\p{N}])(" + "|".join(words) + r")($|[^\p{L}\p{N}])"
     noun = r"(?iU)(^|[^\p{L}\p{N}])(" + "|".join(nouns) + r")($|[^\p{L}\p{N}])"
-    return ExpressionBackend(lambda text: F.when(
-        text.rlike(launch) & (text.rlike(noun) | (F.length(text) >= long_post)), "1").otherwise("0"))
+    return ExpressionBackend(lambda text: F.when(text.rlike(launch) & text.rlike(noun), "1").otherwise("0"))
 
 
 def contains_backend() -> ExpressionBackend:
     """Novelty judge on ``flavor <TAB> context``: ``0`` (known) when the flavor occurs in the context."""
     def judge(prompt: Column) -> Column:
         flavor = F.lower(F.substring_index(prompt, "\t", 1))
-        context = F.lower(F.substring_index(prompt, "\t", -1))
+        context = F.lower(F.regexp_replace(prompt, "^[^\t]*\t", ""))
         return F.when((flavor != "") & context.contains(flavor), "0").otherwise("1")
     return ExpressionBackend(judge)
 
@@ -183,12 +181,11 @@ ANNOUNCEMENT = r"(?iU)\bот\s+([\p{L}\p{N}][\p{L}\p{N} &'.-]*?)\s*:\s*([^!\n.?]
 
 
 def pattern_extractor(pattern: str = ANNOUNCEMENT) -> ExpressionBackend:
-    """Offline extraction: the first announcement match as a JSON array of one object, else ``[]``."""
+    """Offline extraction: every announcement of the post as a JSON array of objects."""
     def extract(text: Column) -> Column:
-        brand = F.regexp_extract(text, pattern, 1)
-        flavor = F.trim(F.regexp_extract(text, pattern, 2))
-        obj = F.to_json(F.array(F.struct(brand.alias("brand"), flavor.alias("flavor"), F.lit(0).alias("info"))))
-        return F.when(brand != "", obj).otherwise(F.lit("[]"))
+        brands, flavors = (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in (1, 2))
+        return F.to_json(F.zip_with(brands, flavors, lambda brand, flavor: F.struct(
+            brand.alias("brand"), F.trim(flavor).alias("flavor"), F.lit(0).alias("info"))))
     return ExpressionBackend(extract)
 
 
@@ -221,9 +218,12 @@ def news_run_live(posts: DataFrame, cascade_first=None, cascade_second=None, ext
     rounds = dedup_rounds.dedup_rounds(relevant.select("post_url", "post_text"), blocks,
                                        judge or dedup_rounds.longest_post, max_rows=max_rows)
     unique = relevant.join(rounds.filter(~F.col("kept")).select("post_url"), "post_url", "left_anti").checkpoint()
-    extracted = reply_columns(model_map(unique, "post_text", EXTRACT, extractor or pattern_extractor(), "r"), "r")
+    # Replies are stored before they are parsed, so that no call is made twice.
+    extracted = stored(reply_columns(model_map(unique, "post_text", EXTRACT, extractor or pattern_extractor(), "r"), "r"),
+                       "extractions")
     mentions = answers.extract_mentions(as_recorded(extracted, "post_url", "extract"))
-    summarized = reply_columns(model_map(unique, "post_text", SUMMARY, summarizer or leading_words(), "r"), "r")
+    summarized = stored(reply_columns(model_map(unique, "post_text", SUMMARY, summarizer or leading_words(), "r"), "r"),
+                        "summaries")
     summaries = answers.summaries(as_recorded(summarized, "post_url", "summary"))
     stories = number_stories(unique.join(summaries, "post_url", "left").select(
         "post_url", "channel", "message_id", "verdict", "summary"))

@@ -14,9 +14,11 @@ a stopped run reuses the model-derived stages it already completed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postsift.operators import answers, delivery, feed
 from postsift.sources import sinks
@@ -194,10 +196,29 @@ def backfill_digest_counts(messages: DataFrame, registry: DataFrame, calls: Data
         "as_of", "stage_no", "stage", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def _stage(spark, root: str, run_id: str, name: str, build, reuse: bool) -> DataFrame:
-    if reuse and sinks.stage_done(spark, root, name, run_id):
-        return sinks.read_stage(spark, root, name, run_id)
-    sinks.write_stage(build(), root, name, run_id)
+def _mark(spark: SparkSession, root: str, run_id: str, name: str, attempt: str) -> None:
+    sinks.write_stage(spark.range(1).select(F.lit(attempt).alias("attempt")), root, name, run_id)
+
+
+def _marked(spark: SparkSession, root: str, run_id: str, name: str) -> str | None:
+    if not sinks.stage_done(spark, root, name, run_id):
+        return None
+    return sinks.read_stage(spark, root, name, run_id).first()["attempt"]
+
+
+def _attempt(spark: SparkSession, root: str, run_id: str, params: str) -> str | None:
+    """The attempt to go on with: the last one, if it had these parameters and did not finish."""
+    last = _marked(spark, root, run_id, "manifest")
+    if last is None or last.partition(";")[2] != params or last == _marked(spark, root, run_id, "finished"):
+        return None
+    return last
+
+
+def _stage(spark: SparkSession, root: str, run_id: str, name: str, build, attempt: str) -> DataFrame:
+    """The stage's stored output, built and written unless this attempt has done so."""
+    if _marked(spark, root, run_id, f"{name}_attempt") != attempt:
+        sinks.write_stage(build(), root, name, run_id)
+        _mark(spark, root, run_id, f"{name}_attempt", attempt)
     return sinks.read_stage(spark, root, name, run_id)
 
 
@@ -208,37 +229,34 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame,
 
     Writes ``posts``, the run's slice of the call log (``calls``),
     ``relevant``, ``stories``, ``mentions`` and ``call_counts`` under ``run_id`` and the digest into the ``outbox``
-    table's ``run_id`` partition.  The model-derived stages already written
-    by a stopped run of the same ``run_id`` are reused when ``reuse`` is set
-    and that run had the same parameters (a one-row ``manifest`` per run
-    records them); a run with other parameters replaces every output.
+    table's ``run_id`` partition.  With ``reuse``, a run that was stopped goes on
+    with the stages that it has written.  A finished run, or one with other
+    parameters, starts anew and replaces every output: each stage records the attempt that
+    wrote it, and only stages of the same attempt are reused.
     """
     spark = messages.sparkSession
     params = f"as_of={feed._as_utc(as_of).isoformat()};recipients={','.join(recipients)}"
-    if reuse and sinks.stage_done(spark, root, "manifest", run_id):
-        reuse = sinks.read_stage(spark, root, "manifest", run_id).first()["params"] == params
-    else:
-        reuse = False
-    sinks.write_stage(spark.range(1).select(F.lit(params).alias("params")), root, "manifest", run_id)
-    sinks.write_stage(run_posts(messages, registry, as_of), root, "posts", run_id)
-    posts = sinks.read_stage(spark, root, "posts", run_id)
-    sinks.write_stage(run_calls(calls, posts), root, "calls", run_id)
-    recorded = answers.recorded_calls(sinks.read_stage(spark, root, "calls", run_id))
+    attempt = _attempt(spark, root, run_id, params) if reuse else None
+    if attempt is None:
+        attempt = f"{uuid.uuid4().hex};{params}"
+        _mark(spark, root, run_id, "manifest", attempt)
+    posts = _stage(spark, root, run_id, "posts", lambda: run_posts(messages, registry, as_of), attempt)
+    recorded = answers.recorded_calls(_stage(spark, root, run_id, "calls", lambda: run_calls(calls, posts), attempt))
 
     flagged_cols = ["post_url", "channel", "message_id", "post_text", "post_date", "verdict", "summary",
                     "mentions", "first", "relevant", "story", "has_first", "has_second", "has_summary",
                     "has_extract"]
     relevant = _stage(spark, root, run_id, "relevant",
-                      lambda: flagged_posts(posts, recorded).filter("relevant").select(*flagged_cols), reuse)
+                      lambda: flagged_posts(posts, recorded).filter("relevant").select(*flagged_cols), attempt)
 
     def build_stories() -> DataFrame:
         s = relevant.filter("story").select("post_url", "channel", "message_id", "verdict", "summary")
         return number_stories(s).select("post_url", "channel", "message_id", "verdict", "summary", "seq", "n")
 
-    stories = _stage(spark, root, run_id, "stories", build_stories, reuse)
+    stories = _stage(spark, root, run_id, "stories", build_stories, attempt)
     _stage(spark, root, run_id, "mentions",
            lambda: answers.extract_mentions(recorded).join(stories.select("post_url"), "post_url", "left_semi"),
-           reuse)
+           attempt)
 
     # n_checked and n_found in one global aggregate (a row even when both are 0).
     counts = (
@@ -249,6 +267,7 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame,
     outbox = delivery.render_digest(stories, counts, run_id, recipients)
     sinks.write_partition(outbox, f"{root.rstrip('/')}/outbox")
     sinks.write_stage(stage_call_counts(posts, recorded), root, "call_counts", run_id)
+    _mark(spark, root, run_id, "finished", attempt)
     return stories
 
 
@@ -279,7 +298,11 @@ def stage_call_counts(posts: DataFrame, recorded: DataFrame) -> DataFrame:
 
 def outbox_rows(spark, root: str, run_id: str) -> DataFrame:
     """The digest rows written for ``run_id``."""
-    return (spark.read.parquet(f"{root.rstrip('/')}/outbox").filter(F.col("run_id") == F.lit(run_id))
+    path = f"{root.rstrip('/')}/outbox"
+    # Declared, because a run id such as 007 would be read as a number.
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "run_id" else f
+                           for f in spark.read.parquet(path).schema])
+    return (spark.read.schema(schema).parquet(path).filter(F.col("run_id") == F.lit(run_id))
             .select("run_id", "recipient", "seq", "n_found", "n_checked", "post_url", "summary", "body",
                     "plain_body"))
 

@@ -28,16 +28,19 @@ def test_matches_sql(spark, request, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, base), base, sql)
 
 
-def test_inverted_file_search_returns_true_cosines(spark, sf):
-    """With every brand forced through the inverted file, rows stay valid and recall is reported."""
-    from postsift.operators import catalog as cat
+def test_search_in_a_large_brand_finds_the_true_neighbours(spark):
+    """Several chunks of one brand, against a plain search over made-up vectors."""
+    import numpy as np
 
-    disc = jobs._t(spark, sf, "discovered")
-    uniq = cat.one_per_product(jobs._t(spark, sf, "products"))
-    exact = {(tuple(r[c] for c in neighbours.QUERY_KEY), r.rank): (r.candidate_id, r.similarity)
-             for r in neighbours.knn_join(disc, uniq).collect()}
-    approx = neighbours.approx_knn_join(disc, uniq, probes=1.0, min_list_brand=4).collect()
-    got = {(tuple(r[c] for c in neighbours.QUERY_KEY), r.rank): (r.candidate_id, round(r.similarity, 9))
-           for r in approx}
-    # probing every list is exhaustive, so the result equals the exact search
-    assert got == {k: (v[0], round(v[1], 9)) for k, v in exact.items()}
+    rng = np.random.default_rng(3)
+    queries, candidates = rng.normal(size=(40, 8)), rng.normal(size=(500, 8))
+    text = lambda v: "[" + ",".join(map(str, v)) + "]"
+    discovered = spark.createDataFrame([("b", f"q{i}", "", None, text(v)) for i, v in enumerate(queries)],
+                                       "brand string, flavor string, info string, added_on date, embedding string")
+    products = spark.createDataFrame([(f"{i:04d}", "b", f"c{i}", text(v)) for i, v in enumerate(candidates)],
+                                     "id string, brand string, flavor string, embedding string")
+    found = neighbours.knn_join(discovered, products, dim=8, chunk=64).collect()
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    best = np.argsort(-(unit(queries) @ unit(candidates).T), axis=1)[:, :5]
+    assert {(r.flavor, r.rank): int(r.candidate_id) for r in found} == {
+        (f"q{i}", n + 1): int(c) for i, row in enumerate(best) for n, c in enumerate(row)}

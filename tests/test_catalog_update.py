@@ -21,7 +21,7 @@ def test_rerun_appends_nothing(spark, sf, tmp_path):
     first = catalog_update.update_catalog(*args, target=target)
     appended = first.filter("appended").count()
     assert spark.read.parquet(target).count() == appended
-    catalog_update.update_catalog(*args, target=target)
+    assert catalog_update.update_catalog(*args, target=target).filter("appended").count() == 0
     assert spark.read.parquet(target).count() == appended
     rows = spark.read.parquet(target).collect()
     assert all(r.embedding.startswith("[") and len(r.embedding.strip("[]").split(",")) == 32 for r in rows)

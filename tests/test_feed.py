@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from postsift import jobs
 from postsift.operators import feed
 from tests.oracle import assert_same
@@ -80,3 +82,13 @@ def test_landed_json_quarantines_bad_lines(spark, tmp_path):
     got = {r.message_id: r.text for r in valid.collect()}
     assert got == {5: "NA", 6: None}
     assert sorted(r.reason for r in rejects.collect()) == ["null_channel", "unparsable"]
+
+
+def test_unique_texts_are_within_five_percent(spark, sf):
+    from postsift.functions.text import text_key
+
+    current = feed.current_messages(jobs._t(spark, sf, "messages"))
+    exact = {(r.channel, r.day): r.n for r in current.filter(F.col("text").isNotNull()).groupBy(
+        "channel", F.to_date("ts").alias("day")).agg(F.count_distinct(text_key(F.col("text"))).alias("n")).collect()}
+    found = {(r.channel, r.day): r.unique_texts for r in feed.approx_unique_texts(current).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())

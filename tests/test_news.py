@@ -46,22 +46,35 @@ def test_digest_has_header_and_items(spark, sf):
             assert f"{r.seq}/{n}" in r.body and r.post_url in r.plain_body
 
 
-def test_rerun_reuses_and_other_parameters_replace(spark, sf, tmp_path):
-    import os
+def _stories(spark, base, **options):
+    return {r.post_url for r in jobs.news_digest_run(spark, base, **options).collect()}
 
+
+def test_stopped_runs_never_publish_another_days_stories(spark, sf, tmp_path, monkeypatch):
+    """Day A runs, day B is stopped before its first stage is written and again before its outbox, then finishes."""
+    from postsift.operators import delivery
     from postsift.sources import sinks
 
+    root, day_b = str(tmp_path / "runs"), "2026-03-01 00:00:00"
+    want_a, want_b = _stories(spark, sf, root=str(tmp_path / "a")), _stories(spark, sf, as_of=day_b, root=str(tmp_path / "b"))
+    assert want_a != want_b and _stories(spark, sf, run_id="r", root=root) == want_a
+    for module, name in ((news, "run_posts"), (news, "number_stories"), (delivery, "render_digest")):
+        with monkeypatch.context() as m:
+            m.setattr(module, name, lambda *a, **k: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                _stories(spark, sf, as_of=day_b, run_id="r", root=root)
+    assert _stories(spark, sf, as_of=day_b, run_id="r", root=root) == want_b
+    posts = sinks.read_stage(spark, root, "posts", "r").count()
+    assert news.outbox_rows(spark, root, "r").where("seq = 0").first().n_checked == posts
+
+
+def test_finished_runs_start_anew_and_keep_their_name(spark, sf, tmp_path):
     root = str(tmp_path / "runs")
-    first = {r.post_url for r in jobs.news_digest_run(spark, sf, run_id="r1", root=root).collect()}
-    marker = os.path.join(sinks.stage_path(root, "stories", "r1"), "_SUCCESS")
-    written_at = os.path.getmtime(marker)
-    again = {r.post_url for r in jobs.news_digest_run(spark, sf, run_id="r1", root=root).collect()}
-    assert again == first and os.path.getmtime(marker) == written_at
-    empty = jobs.news_digest_run(spark, sf, as_of="2020-01-01 00:00:00", run_id="r1", root=root)
-    assert empty.count() == 0
-    assert sinks.read_stage(spark, root, "posts", "r1").count() == 0
-    outbox = news.outbox_rows(spark, root, "r1").orderBy("seq").collect()
-    assert [r.seq for r in outbox] == [0, 1] and outbox[1].post_url is None and outbox[0].n_checked == 0
+    _stories(spark, sf, run_id="007", root=root)
+    assert _stories(spark, sf, as_of="2020-01-01 00:00:00", run_id="007", root=root) == set()
+    outbox = news.outbox_rows(spark, root, "007").orderBy("seq").collect()
+    assert [(r.run_id, r.seq) for r in outbox] == [("007", 0), ("007", 1)]
+    assert _stories(spark, sf, run_id="007", root=root) == _stories(spark, sf, run_id="007", root=root)
 
 
 def test_call_counts_follow_the_cascade(spark, sf, tmp_path):
