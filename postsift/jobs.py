@@ -350,6 +350,12 @@ def _priced(spark: SparkSession, base: str) -> DataFrame:
     return costs.cost_per_call(_t(spark, base, "calls"), _t(spark, base, "model_prices"))
 
 
+def run_report(spark: SparkSession, base: str) -> DataFrame:
+    """Cost, checked and relevant posts, and delivered stories of each news run."""
+    return costs.run_report(_t(spark, base, "run_calls"), _priced(spark, base), cascade_filter(spark, base),
+                            _t(spark, base, "receipts"))
+
+
 def cost_per_call(spark: SparkSession, base: str) -> DataFrame:
     """Every call priced in US dollars and local currency."""
     return _priced(spark, base).select("call_id", "stage", "model", "usd", "local")

@@ -88,6 +88,32 @@ def daily_cost_running_total(priced: DataFrame) -> DataFrame:
     return daily.withColumn("running_usd", F.sum("usd").over(w).cast("decimal(22,5)"))
 
 
+def run_report(run_calls: DataFrame, priced: DataFrame, relevant: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What each news run cost, how many posts it checked and found relevant, and how many stories arrived.
+
+    ``relevant`` holds the row keys that pass both checks.  Posts are first made
+    distinct per run, so a run with many retries costs one aggregation more but no large state.
+    """
+    calls = run_calls.join(priced.select("call_id", "row_key", "stage", "usd", "local"), "call_id")
+    spend = calls.groupBy("run_id").agg(
+        F.count("*").alias("calls"), F.count_if(F.col("usd").isNull()).alias("unpriced"),
+        F.sum("usd").alias("usd"), F.sum("local").alias("local"))
+    posts = calls.filter(F.col("stage").isin("first_check", "summary")).select("run_id", "stage", "row_key").distinct()
+    posts = posts.join(relevant.select("row_key", F.lit(True).alias("passed")), "row_key", "left").groupBy("run_id").agg(
+        F.count_if(F.col("stage") == "first_check").alias("checked"),
+        F.count_if((F.col("stage") == "first_check") & F.col("passed")).alias("relevant"),
+        F.count_if(F.col("stage") == "summary").alias("stories"))
+    messages = receipts.groupBy("run_id", "recipient", "seq").agg(F.max((F.col("status_code") == 200).cast("int")).alias("ok"))
+    sent = messages.groupBy("run_id").agg(F.count_if(F.col("seq") > 0).alias("sent"),
+                                          F.count_if((F.col("seq") > 0) & (F.col("ok") == 1)).alias("delivered"))
+    runs = run_calls.select("run_id").union(receipts.select("run_id")).distinct()
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return (runs.join(spend, "run_id", "left").join(posts, "run_id", "left").join(sent, "run_id", "left")
+            .select("run_id", count("calls"), count("unpriced"), F.col("usd").cast("decimal(22,5)").alias("usd"),
+                    F.col("local").cast("decimal(24,3)").alias("local"),
+                    *[count(c) for c in ("checked", "relevant", "stories", "sent", "delivered")]))
+
+
 def call_health(calls: DataFrame) -> DataFrame:
     """Outcomes, retries and unresolved keys per stage and model.
 
@@ -174,3 +200,24 @@ FROM (SELECT stage, model, count(*) AS n, count(*) FILTER (WHERE status = 'ok')
 JOIN (SELECT stage, model, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS retried,
              count(*) FILTER (WHERE e = n) AS unresolved FROM k GROUP BY ALL) k2 USING (stage, model)
 """
+
+RUN_REPORT_CALLS_SQL = f"""
+WITH c AS (SELECT r.run_id, p.usd, p.local, c.stage, c.row_key FROM run_calls r JOIN calls c USING (call_id)
+           JOIN ({COST_PER_CALL_SQL}) p USING (call_id)),
+k AS (SELECT DISTINCT run_id FROM run_calls UNION SELECT DISTINCT run_id FROM receipts)
+SELECT k.run_id, (SELECT count(*) FROM c WHERE c.run_id = k.run_id) AS calls,
+       (SELECT count(*) FROM c WHERE c.run_id = k.run_id AND usd IS NULL) AS unpriced,
+       (SELECT sum(usd) FROM c WHERE c.run_id = k.run_id) AS usd, (SELECT sum(local) FROM c WHERE c.run_id = k.run_id) AS local,
+       (SELECT count(DISTINCT row_key) FROM c WHERE c.run_id = k.run_id AND stage = 'first_check') AS checked,
+       (SELECT count(DISTINCT row_key) FROM c WHERE c.run_id = k.run_id AND stage = 'first_check'
+          AND row_key IN (SELECT row_key FROM relevant_keys)) AS relevant,
+       (SELECT count(DISTINCT row_key) FROM c WHERE c.run_id = k.run_id AND stage = 'summary') AS stories,
+       (SELECT count(DISTINCT (recipient, seq)) FROM receipts x WHERE x.run_id = k.run_id AND seq > 0) AS sent,
+       (SELECT count(DISTINCT (recipient, seq)) FROM receipts x WHERE x.run_id = k.run_id AND seq > 0 AND status_code = 200) AS delivered
+FROM k
+"""
+
+
+def run_report_sql(cascade_filter: str) -> str:
+    """``run_report`` over the tables; ``cascade_filter`` is the statement of the keys that pass both checks."""
+    return f"WITH relevant_keys AS ({cascade_filter}) SELECT * FROM ({RUN_REPORT_CALLS_SQL})"

@@ -77,6 +77,11 @@ RECEIPTS = T.StructType([
     T.StructField("sent_at", T.TimestampType()),
 ])
 
+RUN_CALLS = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "messages": MESSAGES,
     "channel_registry": CHANNEL_REGISTRY,
@@ -85,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "calls": CALLS,
     "model_prices": MODEL_PRICES,
     "receipts": RECEIPTS,
+    "run_calls": RUN_CALLS,
 }
 
 

@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["messages", "channel_registry", "products", "discovered", "calls", "model_prices", "receipts"]
+TABLES = ["messages", "channel_registry", "products", "discovered", "calls", "model_prices", "receipts",
+          "run_calls"]
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:

@@ -1,12 +1,13 @@
 import pytest
 
 from postsift import jobs
-from postsift.operators import costs, delivery
+from postsift.operators import answers, costs, delivery
 from tests.oracle import assert_same
 
 CASES = [
     ("cost_per_call", costs.COST_PER_CALL_SQL),
     ("cost_report", costs.COST_REPORT_SQL),
+    ("run_report", costs.run_report_sql(answers.CASCADE_FILTER_SQL)),
     ("cost_by_channel", costs.COST_BY_CHANNEL_SQL),
     ("post_cost", costs.POST_COST_SQL),
     ("daily_cost_running_total", costs.DAILY_COST_RUNNING_TOTAL_SQL),
