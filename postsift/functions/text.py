@@ -64,6 +64,11 @@ def html_escape(c: Column) -> Column:
     return F.replace(out, F.lit('"'), F.lit("&quot;"))
 
 
+def markdown_escape(c: Column) -> Column:
+    """A backslash before each character that MarkdownV2 gives a meaning, and before backslashes."""
+    return F.regexp_replace(c, r"([_*\[\]()~`>#+\-=|{}.!\\])", r"\\$1")
+
+
 def token_shingles(toks: Column) -> Column:
     """Distinct 3-shingles of a token array, sorted; each is three consecutive tokens joined by a space.
 

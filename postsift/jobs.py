@@ -332,6 +332,17 @@ def build_digest(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_i
     return news.outbox_rows(spark, root, run_id)
 
 
+def outbox_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The outbox after every logged news run, where a rerun replaced only its own run."""
+    return news.outbox_history(_t(spark, base, "runs"), _t(spark, base, "messages"), _t(spark, base, "channel_registry"),
+                               _t(spark, base, "calls"), f"{root or fresh_dir(spark, 'news')}/outbox")
+
+
+def pending_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Model calls that the news job still owes, with their failures so far."""
+    return news.pending_calls(_t(spark, base, "messages"), _t(spark, base, "channel_registry"), _t(spark, base, "calls"))
+
+
 def funnel_counts(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF) -> DataFrame:
     """Rows in and out of each stage of one run."""
     return news.funnel_counts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"),

@@ -148,55 +148,48 @@ def strip_fence(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"^\s*```[A-Za-z0-9_+-]*", ""), r"\s*```\s*$", "")
 
 
-def _field(element: Column, name: str) -> Column:
-    """A JSON field as text: NULL when missing, null, 0 or false; strings verbatim."""
-    v = F.try_variant_get(element, f"$.{name}", "variant")
-    kind = F.schema_of_variant(v)
-    number = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
-    return (
-        F.when(v.isNull() | (kind == "VOID") | (kind == "NULL"), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(number & (F.try_variant_get(v, "$", "double") == 0), F.lit(None).cast("string"))
-        .when((kind == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"), F.lit(None).cast("string"))
-        .otherwise(F.to_json(v))
-    )
+def _fields(element: Column) -> list[Column]:
+    """The fields of a JSON object as text: NULL when missing, null, 0 or false; strings verbatim, others as JSON."""
+    texts = F.from_json(element, ", ".join(f"{f} string" for f in FIELDS))
+    typed = F.from_json(element, ", ".join(f"{f} variant" for f in FIELDS))
+    out = []
+    for name in FIELDS:
+        text, kind = texts[name], F.coalesce(F.schema_of_variant(typed[name]), F.lit(""))
+        number = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
+        empty = (number & (text.try_cast("double") == 0)) | ((kind == "BOOLEAN") & (text == "false"))
+        out.append(F.when(~empty, text).alias(name))
+    return out
 
 
 def mention_elements(answer: Column) -> Column:
-    """The JSON elements of an extraction answer: an object is a one-element array; else NULL."""
-    v = F.try_parse_json(strip_fence(answer))
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
-        .when(kind.startswith("OBJECT"), F.array(v))
-    )
+    """The objects of an extraction answer as JSON texts, other elements as NULL; NULL if there is no list or object.
+
+    The answer is read as the only element of an array, which refuses text after the JSON.  Parsing
+    into strings keeps numbers and the order of keys as they were written.
+    """
+    body = strip_fence(answer)
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    one = F.when(F.size(whole) == 1, whole[0])
+    elements = F.when(body.rlike(r"^\s*\["), F.from_json(one, "array<string>")).when(body.rlike(r"^\s*\{"), F.array(one))
+    return F.transform(elements, lambda e: F.when(e.startswith("{"), e))
 
 
 def mention_count(answer: Column) -> Column:
     """How many mention rows an extraction answer yields (object elements only)."""
-    return F.coalesce(
-        F.size(F.filter(mention_elements(answer), lambda e: F.schema_of_variant(e).startswith("OBJECT"))),
-        F.lit(0))
+    return F.coalesce(F.size(F.array_compact(mention_elements(answer))), F.lit(0))
 
 
 def extract_mentions(recorded: DataFrame, stage: str = "extract") -> DataFrame:
     """One row per product mentioned in a recorded extraction answer.
 
-    The answer is parsed as JSON once; an object counts as a one-element
-    array and elements that are not objects are skipped.
+    An object counts as a one-element array; elements that are not objects are
+    skipped and keep their position.
     """
     rec = _stage(recorded, stage).filter(_has_answer() & F.col("answer").isNotNull())
-    v = F.try_parse_json(strip_fence(F.col("answer")))
-    kind = F.schema_of_variant(F.col("v"))
-    elements = (
-        F.when(kind.startswith("ARRAY"), F.try_variant_get(F.col("v"), "$", "array<variant>"))
-        .when(kind.startswith("OBJECT"), F.array(F.col("v")))
-    )
-    parsed = rec.select(F.col("row_key").alias("post_url"), v.alias("v"))
-    exploded = parsed.select("post_url", F.posexplode(elements).alias("pos", "e"))
-    return exploded.filter(F.schema_of_variant("e").startswith("OBJECT")).select(
-        "post_url", F.col("pos").cast("int").alias("pos"), *[_field(F.col("e"), f).alias(f) for f in FIELDS]
-    )
+    exploded = rec.select(F.col("row_key").alias("post_url"),
+                          F.posexplode(mention_elements(F.col("answer"))).alias("pos", "e"))
+    return exploded.filter(F.col("e").isNotNull()).select(
+        "post_url", F.col("pos").cast("int").alias("pos"), *_fields(F.col("e")))
 
 
 def summaries(recorded: DataFrame, stage: str = "summary") -> DataFrame:

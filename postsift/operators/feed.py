@@ -198,13 +198,33 @@ def recent_messages_grid(
     off = (F.unix_micros(F.col("ts")) - F.unix_micros(start)).cast("double")
     k_lo = F.greatest(F.ceil(off / F.lit(float(step_us))), F.lit(0)).cast("int")
     k_hi = F.least(F.floor((off + F.lit(float(back_us))) / F.lit(float(step_us))), F.lit(last_k)).cast("int")
-    w = Window.partitionBy("as_of", "channel").orderBy(F.col("message_id").desc())
-    return (
+    return _newest_per_run(
         subscribed.select("channel", "message_id", "ts", "text")
         .filter(k_lo <= k_hi)
         .withColumn("k", F.explode(F.sequence(k_lo, k_hi)))
-        .withColumn("as_of", F.timestamp_micros(F.unix_micros(start) + F.col("k").cast("long") * F.lit(step_us)))
-        .withColumn("rn", F.row_number().over(w))
+        .withColumn("as_of", F.timestamp_micros(F.unix_micros(start) + F.col("k").cast("long") * F.lit(step_us))), cap)
+
+
+def recent_messages_at(subscribed: DataFrame, times: DataFrame, lookback: dt.timedelta = DEFAULT_LOOKBACK,
+                       cap: int = DEFAULT_CAP) -> DataFrame:
+    """:func:`recent_messages` for every ``as_of`` in ``times`` (distinct), in one plan.
+
+    A window touches two buckets of its own length, so messages meet their runs in an equi-join.
+    """
+    width = F.lit(int(lookback.total_seconds() * 1_000_000))
+    bucket = lambda ts: F.unix_micros(ts) - F.pmod(F.unix_micros(ts), width)
+    last = bucket(F.col("as_of"))
+    windows = times.select("as_of", F.explode(F.array(last, last - width)).alias("bucket"))
+    rows = subscribed.select("channel", "message_id", "ts", "text", bucket(F.col("ts")).alias("bucket"))
+    age = F.unix_micros("as_of") - F.unix_micros("ts")
+    return _newest_per_run(rows.join(windows, "bucket").filter(age.between(F.lit(0), width)), cap)
+
+
+def _newest_per_run(rows: DataFrame, cap: int) -> DataFrame:
+    """The newest ``cap`` messages of each run and channel, then without textless ones."""
+    w = Window.partitionBy("as_of", "channel").orderBy(F.col("message_id").desc())
+    return (
+        rows.withColumn("rn", F.row_number().over(w))
         .filter(F.col("rn") <= cap)
         .filter(~is_textless(F.col("text")))
         .select("as_of", "channel", "message_id", "ts", "text")
@@ -352,7 +372,7 @@ def approx_unique_texts(current: DataFrame, bits: int = 14) -> DataFrame:
 
 __all__ = [
     "split_landed", "current_messages", "messages_as_of_landing", "clean_registry", "registry_rejects",
-    "subscribed_messages", "recent_messages", "recent_messages_grid", "build_posts", "channel_activity", "stale_channels",
+    "subscribed_messages", "recent_messages", "recent_messages_grid", "recent_messages_at", "build_posts", "channel_activity", "stale_channels",
     "late_arrivals", "message_edit_history", "channel_daily_volume", "landing_lag_percentiles",
     "approx_unique_texts",
 ]

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postsift.functions.text import is_textless, post_url
 from postsift.operators import answers, delivery, feed
+from postsift.session import stored
 from postsift.sources import sinks
 
 STAGES = ["posts", "first_check", "second_check", "dedup", "summarized", "mentions"]
@@ -196,6 +198,53 @@ def backfill_digest_counts(messages: DataFrame, registry: DataFrame, calls: Data
         "as_of", "stage_no", "stage", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+def pending_calls(messages: DataFrame, registry: DataFrame, calls: DataFrame) -> DataFrame:
+    """Model calls that are due but have not succeeded: ``post_url, stage, ts, failed, last_error``.
+
+    Every post with text is due a first check, those that pass it a second one, and stories an
+    extraction and a summary.  An answer that cannot be read counts as answered.
+    """
+    current = feed.subscribed_messages(feed.current_messages(messages), feed.clean_registry(registry))
+    posts = current.filter(~is_textless(F.col("text"))).select(
+        post_url(F.col("channel"), F.col("message_id")).alias("post_url"), "ts")
+    flagged = flagged_posts(posts, answers.recorded_calls(calls))
+    due = flagged.select("post_url", "ts", F.explode(F.array_compact(F.array(
+        F.lit("first_check"), F.when(F.col("first"), "second_check"),
+        F.when(F.col("story"), "extract"), F.when(F.col("story"), "summary")))).alias("stage"))
+    error = F.col("status") == "error"
+    made = calls.filter(F.col("stage").isin(POST_STAGES)).groupBy(F.col("row_key").alias("post_url"), "stage").agg(
+        F.bool_or(F.col("status") == "ok").alias("answered"), F.count_if(error).alias("failed"),
+        F.max(F.when(error, F.struct("called_at", "call_id", "error"))).alias("last"))
+    return due.join(made, ["post_url", "stage"], "left").filter(~F.coalesce("answered", F.lit(False))).select(
+        "post_url", "stage", "ts", F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+        F.col("last.error").alias("last_error"))
+
+
+def outbox_history(runs: DataFrame, messages: DataFrame, registry: DataFrame, calls: DataFrame, path: str,
+                   recipients=delivery.DEFAULT_RECIPIENTS) -> DataFrame:
+    """Write the digests of all logged runs to the outbox at ``path``, one partition per ``run_id``, and return them.
+
+    A later start of a run replaces what the earlier ones sent, so only the last start of each
+    ``run_id`` is rendered.  All runs share one plan, and partitions of other runs stay as they are.
+    """
+    last = runs.groupBy("run_id").agg(F.max_by("as_of", F.struct("started_at", "attempt_id")).alias("as_of"))
+    times = last.select("as_of").distinct()
+    subscribed = feed.subscribed_messages(feed.current_messages(messages), feed.clean_registry(registry))
+    posts = stored(feed.build_posts(feed.recent_messages_at(subscribed, times)), "outbox-posts")
+    flagged = flagged_posts(posts, answers.recorded_calls(run_calls(calls, posts))).select(
+        "as_of", "channel", "message_id", "post_url", "summary", "story")
+    flagged = stored(flagged, "outbox-stories")
+    found = flagged.groupBy("as_of").agg(F.count_if("story").alias("found"), F.count("*").alias("checked"))
+    counts = times.join(found, "as_of", "left").select(
+        "as_of", *[F.coalesce(c, F.lit(0)).cast("int").alias(f"n_{c}") for c in ("found", "checked")])
+    rows = delivery.digest_messages(number_stories(flagged.filter("story"), ["as_of"]), counts, "as_of")
+    outbox = last.join(rows, "as_of").select(
+        "run_id", F.explode(F.array(*[F.lit(r) for r in recipients])).alias("recipient"), "seq", "as_of", "format",
+        "n_found", "n_checked", "post_url", "summary", "body", "plain_body")
+    sinks.write_partition(outbox, path)
+    return runs.sparkSession.read.schema(outbox.schema).parquet(path).select(*outbox.columns)
+
+
 def _mark(spark: SparkSession, root: str, run_id: str, name: str, attempt: str) -> None:
     sinks.write_stage(spark.range(1).select(F.lit(attempt).alias("attempt")), root, name, run_id)
 
@@ -308,11 +357,18 @@ def outbox_rows(spark, root: str, run_id: str) -> DataFrame:
 
 
 __all__ = ["run_posts", "post_flags", "flagged_posts", "number_stories", "funnel", "funnel_counts",
-           "backfill_digest_counts", "news_digest_run", "outbox_rows"]
+           "backfill_digest_counts", "pending_calls", "outbox_history", "news_digest_run", "outbox_rows"]
 
 
 # ---------------------------------------------- equivalent SQL (DuckDB)
 
+INCREMENTAL_POSTS_SQL = f"""
+SELECT 'https://t.me/' || channel || '/' || CAST(message_id AS VARCHAR) AS post_url, ts
+FROM ({feed.CURRENT_MESSAGES_SQL})
+WHERE lower(channel) IN (SELECT channel FROM ({feed.CLEAN_REGISTRY_SQL})) AND text <> ''
+"""
+
+
 def _news_sql(as_of: str = "2026-03-15 00:00:00") -> str:
     from postsift.operators.answers import (CASCADE_FILTER_SQL, SEMANTIC_DEDUP_LISTING_SQL, SUMMARIES_SQL,
                                             semantic_filter_sql, EXTRACT_MENTIONS_SQL)
@@ -350,3 +406,16 @@ SELECT * FROM (VALUES
   (6, 'mentions', (SELECT count(*) FROM ment WHERE post_url IN (SELECT post_url FROM st)))
 ) AS t(stage_no, stage, rows)
 """
+
+PENDING_CALLS_SQL = _news_sql() + f"""
+, live AS (SELECT post_url, ts FROM ({INCREMENTAL_POSTS_SQL})),
+story AS (SELECT post_url FROM live WHERE post_url IN (SELECT row_key FROM casc)
+          AND post_url NOT IN (SELECT post_url FROM dropped)),
+due AS (SELECT post_url, 'first_check' AS stage FROM live
+        UNION ALL SELECT post_url, 'second_check' FROM live WHERE post_url IN (SELECT row_key FROM f1 WHERE passed)
+        UNION ALL SELECT post_url, unnest(['extract', 'summary']) FROM story)
+SELECT d.post_url, d.stage, l.ts, count(c.call_id) FILTER (WHERE c.status = 'error') AS failed,
+       arg_max(c.error, (c.called_at, c.call_id)) FILTER (WHERE c.status = 'error') AS last_error
+FROM due d JOIN live l USING (post_url) LEFT JOIN calls c ON c.row_key = d.post_url AND c.stage = d.stage
+GROUP BY ALL HAVING count(*) FILTER (WHERE c.status = 'ok') = 0
+"""

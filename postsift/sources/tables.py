@@ -82,6 +82,13 @@ RUN_CALLS = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 
+RUNS = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("as_of", T.TimestampType()),
+    T.StructField("started_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "messages": MESSAGES,
     "channel_registry": CHANNEL_REGISTRY,
@@ -91,6 +98,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_prices": MODEL_PRICES,
     "receipts": RECEIPTS,
     "run_calls": RUN_CALLS,
+    "runs": RUNS,
 }
 
 
