@@ -1,10 +1,10 @@
 """Duplicate removal by a judge that sees a bounded number of posts at a time.
 
 One prompt cannot hold every post of a large duplicate block, so each round
-cuts every block's surviving posts into chunks of at most about
-``max_rows`` (a hash of the post and the round spreads them, so a hot block
-is spread over many tasks), shows each chunk to the judge, and keeps the
-posts it lists.  Survivors of a block are judged again in the next round
+cuts every block's surviving posts into chunks of at most ``max_rows`` posts
+and ``max_chars`` characters, shows each chunk to the judge, and keeps the
+posts it lists.  A hash of the post and the round first deals a hot block over
+many tasks, which then cut their share.  Survivors of a block are judged again in the next round
 until the block fits one chunk or ``rounds`` is reached.  Single posts never
 reach the judge.  Each round is checkpointed, so a lost executor redoes one
 round, not the whole chain.
@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,8 +60,34 @@ def _judge_chunks(judge: Judge):
     return run
 
 
+#: Chunks that one task cuts in one piece.
+CHUNKS_PER_SHARE = 256
+
+
+def _chunked(alive: DataFrame, turn: int, max_rows: int, max_chars: int) -> DataFrame:
+    """``alive`` with the ``chunk`` of each post, and ``last`` where its block fits one chunk.
+
+    Posts stand in a row by a hash, which is cut after every ``max_rows`` posts and at every multiple of
+    ``max_chars``; a post across such a multiple is a chunk of its own.
+    """
+    size = F.length("post_text")
+    blocks = alive.groupBy("block").agg(F.count("*").alias("n"), F.sum(size).alias("chars"))
+    per_share = F.greatest(F.col("n") / max_rows, F.col("chars") / max_chars) / CHUNKS_PER_SHARE
+    blocks = blocks.select("block", F.greatest(F.lit(1), F.ceil(per_share)).cast("long").alias("shares"),
+                           ((F.col("n") <= max_rows) & (F.col("chars") <= max_chars)).alias("last"))
+    row = Window.partitionBy("block", "share").orderBy("place", "post_url")
+    dealt = alive.join(blocks, "block").withColumn("place", F.xxhash64("post_url", F.lit(turn))) \
+        .withColumn("share", F.pmod(F.xxhash64("place"), F.col("shares"))) \
+        .withColumn("number", F.row_number().over(row) - 1) \
+        .withColumn("end", F.sum(size).over(row.rowsBetween(Window.unboundedPreceding, 0)))
+    first, final = (F.floor(at / max_chars) for at in (F.col("end") - size, F.greatest(F.col("end") - 1, F.lit(0))))
+    alone = F.when((size > 0) & (first != final), F.col("post_url"))
+    chunk = F.struct("share", F.floor(F.col("number") / max_rows), F.when(size > 0, first).otherwise(final), alone)
+    return dealt.withColumn("chunk", F.to_json(chunk)).drop("shares", "place", "share", "number", "end")
+
+
 def dedup_rounds(posts: DataFrame, blocks: DataFrame, judge: Judge = longest_post, max_rows: int = 10,
-                 rounds: int = 3) -> DataFrame:
+                 rounds: int = 3, max_chars: int = 40_000) -> DataFrame:
     """Per post of a block: ``block, post_url, kept, rounds_judged``.
 
     ``posts`` holds ``post_url, post_text``; ``blocks`` maps ``post_url`` to
@@ -69,25 +95,23 @@ def dedup_rounds(posts: DataFrame, blocks: DataFrame, judge: Judge = longest_pos
     """
     scratch_root(posts.sparkSession)
     ship_package(posts.sparkSession)
-    alive = blocks.select("post_url", "block").join(posts.select("post_url", "post_text"), "post_url") \
+    texts = posts.select("post_url", F.coalesce("post_text", F.lit("")).alias("post_text"))
+    alive = blocks.select("post_url", "block").join(texts, "post_url") \
         .withColumn("rounds_judged", F.lit(0)).checkpoint()
     done = None
     for r in range(rounds):
-        sizes = alive.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
-        chunks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(max_rows))).cast("long")
-        staged = alive.join(sizes, "block").withColumn(
-            "chunk", F.pmod(F.xxhash64("post_url", F.lit(r)), chunks))
+        staged = _chunked(alive, r, max_rows, max_chars)
         verdicts = staged.select("block", "chunk", "post_url", "post_text").groupBy("block", "chunk") \
             .applyInPandas(_judge_chunks(judge), _OUT)
         step = staged.join(verdicts, ["block", "post_url"]).select(
-            "post_url", "block", "post_text", "kept", "n",
+            "post_url", "block", "post_text", "kept", "last",
             (F.col("rounds_judged") + F.col("judged").cast("int")).alias("rounds_judged")).checkpoint()
         dropped = step.filter(~F.col("kept")).select("block", "post_url", F.lit(False).alias("kept"), "rounds_judged")
-        finished = step.filter(F.col("kept") & (F.col("n") <= max_rows)).select(
+        finished = step.filter(F.col("kept") & F.col("last")).select(
             "block", "post_url", F.lit(True).alias("kept"), "rounds_judged")
         out = dropped.unionByName(finished)
         done = out if done is None else done.unionByName(out)
-        alive = step.filter(F.col("kept") & (F.col("n") > max_rows)).select(
+        alive = step.filter(F.col("kept") & ~F.col("last")).select(
             "post_url", "block", "post_text", "rounds_judged")
     rest = alive.select("block", "post_url", F.lit(True).alias("kept"), "rounds_judged")
     return done.unionByName(rest)

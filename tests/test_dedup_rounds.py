@@ -25,3 +25,15 @@ def test_failing_judge_keeps_everything(spark):
 
     out = rounds.dedup_rounds(df.select("post_url", "post_text"), df.select("post_url", "block"), judge=broken)
     assert all(r.kept for r in out.collect())
+
+
+def test_chunks_keep_to_their_limits(spark):
+    # Made-up blocks: a large one of short and long posts, and one that fits a single chunk.
+    rows = [(f"u{i}", "x" * (i % 7 * 30), "b") for i in range(6000)] + [(f"v{i}", "y" * 10, "c") for i in range(10)]
+    posts = spark.createDataFrame(rows, "post_url string, post_text string, block string")
+    seen = rounds._chunked(posts, 0, 10, 500).selectExpr("block", "chunk", "length(post_text) AS size", "last")
+    chunks = seen.groupBy("block", "chunk").agg({"*": "count", "size": "sum"}).toPandas()
+    assert chunks["count(1)"].sum() == 6010
+    assert chunks["count(1)"].max() <= 10 and chunks["sum(size)"].max() <= 500
+    assert (chunks["block"] == "c").sum() == 1 and 900 <= len(chunks) < 4000
+    assert {(r.block, r.last) for r in seen.select("block", "last").distinct().collect()} == {("b", False), ("c", True)}
