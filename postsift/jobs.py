@@ -8,12 +8,14 @@ session's shared ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.operators import answers, catalog, costs, dedup, delivery, feed, mentions, neighbours
 from postsift.functions import models
-from postsift.plans import catalog_update, dedup_rounds as rounds, live, news, relevance
+from postsift.plans import catalog_update, dedup_rounds as rounds, live, live_calls, live_catalog, news, relevance
 from postsift.session import fresh_dir, use_utc
 from postsift.sources import sinks
 from postsift.sources.tables import SCHEMAS, read_table
@@ -491,6 +493,35 @@ def news_run_live(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF) -> D
     return stories
 
 
+def live_catalog_update(spark: SparkSession, base: str, as_of=catalog_update.DEFAULT_AS_OF, target: str | None = None,
+                        ask: live_calls.Ask | None = None, embedder=None) -> DataFrame:
+    """New products among the extracted mentions, judged live and appended to ``target``.
+
+    ``ask`` is the model; by default it repeats the recorded answers.
+    """
+    recorded = _t(spark, base, "calls")
+    return live_catalog.live_catalog_update(
+        answers.extract_mentions(answers.recorded_calls(recorded)), _t(spark, base, "products"),
+        _t(spark, base, "discovered"), ask or live_calls.replayed_calls(recorded, {}, other="max-2408"),
+        target or f"{fresh_dir(spark, 'live_catalog_update')}/discovered_additions", as_of,
+        embedder or models.HashingEmbedder())
+
+
+def live_call_log(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str | None = None,
+                  root: str | None = None, ask: live_calls.Ask | None = None) -> DataFrame:
+    """Run and publish the news job with live calls and return the log of these calls.
+
+    ``ask`` is the model; by default it repeats the recorded answers.
+    """
+    root = root or fresh_dir(spark, "news")
+    run_id = run_id or as_of_run_id(as_of)
+    recorded = _t(spark, base, "calls")
+    ask = ask or live_calls.replayed_calls(recorded, {"first_check": "lite-2407"}, other="max-2408")
+    make = partial(live_calls.live_calls, ask=ask, blocks=live_calls.recorded_blocks(recorded))
+    news.news_digest_run(_t(spark, base, "messages"), _t(spark, base, "channel_registry"), make, root, run_id, as_of)
+    return sinks.read_stage(spark, root, "calls", run_id)
+
+
 def train_relevance_filter(spark: SparkSession, base: str) -> DataFrame:
     """Held-out scores of a relevance scorer trained on recorded strong-check verdicts."""
     verdicts = answers.semantic_filter(_recorded(spark, base), "second_check")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -271,7 +272,7 @@ def _stage(spark: SparkSession, root: str, run_id: str, name: str, build, attemp
     return sinks.read_stage(spark, root, name, run_id)
 
 
-def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame, root: str, run_id: str,
+def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame | Callable, root: str, run_id: str,
                     as_of=feed.DEFAULT_AS_OF, recipients=delivery.DEFAULT_RECIPIENTS,
                     reuse: bool = True) -> DataFrame:
     """Run the whole news job for ``as_of`` and return its stories.
@@ -282,6 +283,9 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame,
     with the stages that it has written.  A finished run, or one with other
     parameters, starts anew and replaces every output: each stage records the attempt that
     wrote it, and only stages of the same attempt are reused.
+
+    ``calls`` is the recorded call log, or a function ``(posts, keep)`` that makes the calls and
+    returns them as such a log (see :func:`postsift.plans.live_calls.live_calls`).
     """
     spark = messages.sparkSession
     params = f"as_of={feed._as_utc(as_of).isoformat()};recipients={','.join(recipients)}"
@@ -289,8 +293,13 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame,
     if attempt is None:
         attempt = f"{uuid.uuid4().hex};{params}"
         _mark(spark, root, run_id, "manifest", attempt)
-    posts = _stage(spark, root, run_id, "posts", lambda: run_posts(messages, registry, as_of), attempt)
-    recorded = answers.recorded_calls(_stage(spark, root, run_id, "calls", lambda: run_calls(calls, posts), attempt))
+
+    def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return _stage(spark, root, run_id, name, build, attempt)
+
+    posts = keep("posts", lambda: run_posts(messages, registry, as_of))
+    log = keep("calls", lambda: calls(posts, keep) if callable(calls) else run_calls(calls, posts))
+    recorded = answers.recorded_calls(log)
 
     flagged_cols = ["post_url", "channel", "message_id", "post_text", "post_date", "verdict", "summary",
                     "mentions", "first", "relevant", "story", "has_first", "has_second", "has_summary",
