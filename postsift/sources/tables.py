@@ -89,6 +89,14 @@ RUNS = T.StructType([
     T.StructField("started_at", T.TimestampType()),
 ])
 
+LANDINGS = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("message_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "messages": MESSAGES,
     "channel_registry": CHANNEL_REGISTRY,
@@ -99,6 +107,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "receipts": RECEIPTS,
     "run_calls": RUN_CALLS,
     "runs": RUNS,
+    "landings": LANDINGS,
 }
 
 

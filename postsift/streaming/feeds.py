@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from postsift.functions.text import is_textless, post_url
 from postsift.session import exists
-from postsift.operators import costs, delivery
+from postsift.operators import answers, costs, delivery
 
 BATCH = "batch_id"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -205,10 +205,21 @@ def _bucket():
     return F.pmod(F.xxhash64("post_url"), F.lit(JUDGED_BUCKETS)).cast("int")
 
 
-def _judge_writer(posts_table: str, judged_table: str, channels: DataFrame, verdicts: DataFrame):
+def recorded_judge(calls: DataFrame):
+    """A judge that reads the recorded relevance checks of the posts it is given, and of no others."""
+    def judge(posts: DataFrame) -> DataFrame:
+        checks = calls.filter(F.col("stage").isin("first_check", "second_check")).join(
+            posts.select(F.col("post_url").alias("row_key")), "row_key", "left_semi")
+        recorded = answers.recorded_calls(checks)
+        passed = answers.cascade(recorded, ["first_check", "second_check"])
+        return passed.select(F.col("row_key").alias("post_url"), F.lit(True).alias("passed"))
+    return judge
+
+
+def _judge_writer(posts_table: str, judged_table: str, channels: DataFrame, judge):
     """Micro-batch step: upsert the touched posts and judge posts never judged before.
 
-    ``verdicts`` holds ``post_url, passed`` for posts the relevance stages
+    ``judge(posts)`` returns ``post_url, passed`` for the posts that the relevance stages
     accept or reject; a post is judged once, when it first appears with text.
     """
     names = channels.select(F.col("channel").alias("reg"))
@@ -224,30 +235,31 @@ def _judge_writer(posts_table: str, judged_table: str, channels: DataFrame, verd
             .select("post_url", _bucket().alias("bucket"))
         todo = written
         if exists(spark, judged_table):
-            # The judged table is partitioned by a hash bucket of post_url and joined on it, so the
-            # planner may prune to this batch's buckets.
-            done = spark.read.parquet(judged_table).filter(F.col(BATCH) != batch_id).select("post_url", "bucket")
+            # The judged table is partitioned by a hash bucket of post_url; only this batch's buckets are read.
+            buckets = [r.bucket for r in written.select("bucket").distinct().collect()]
+            done = spark.read.parquet(judged_table).filter(
+                (F.col(BATCH) != batch_id) & F.col("bucket").isin(buckets)).select("post_url", "bucket")
             seen = done.join(written, ["post_url", "bucket"], "left_semi")
             todo = written.join(seen, ["post_url", "bucket"], "left_anti")
-        judged = todo.join(verdicts, "post_url", "left").select(
+        judged = todo.join(judge(todo), "post_url", "left").select(
             "post_url", F.coalesce(F.col("passed"), F.lit(False)).alias("passed"), "bucket")
         judged.write.mode("overwrite").partitionBy("bucket").parquet(f"{judged_table}/{BATCH}={batch_id}")
 
     return write
 
 
-def incremental_news_run(spark: SparkSession, source: str, channels: DataFrame, verdicts: DataFrame,
+def incremental_news_run(spark: SparkSession, source: str, channels: DataFrame, judge,
                          root: str, checkpoint: str) -> DataFrame:
     """Keep the posts of registered channels and their relevance current as messages land.
 
-    ``channels`` is the cleaned registry; ``verdicts`` the relevance of each
-    post_url (from the cascade of recorded or live checks).  Returns the
+    ``channels`` is the cleaned registry; ``judge`` gives the relevance of new
+    posts (see :func:`recorded_judge`).  Returns the
     current posts with non-empty text and their ``passed`` flag.
     """
     posts_table, judged_table = f"{root}/posts", f"{root}/judged"
     stream = landing_stream(spark, source, feed_schema())
     q = (message_state(stream).writeStream.outputMode("update")
-         .foreachBatch(_judge_writer(posts_table, judged_table, channels, verdicts))
+         .foreachBatch(_judge_writer(posts_table, judged_table, channels, judge))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return incremental_posts(spark, root)
@@ -264,7 +276,7 @@ def incremental_posts(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = ["landing_stream", "run_upserts", "latest", "compact", "message_state", "current_from_state",
            "stream_current_messages", "hourly_state", "hourly_channel_activity", "cost_state", "stream_cost_totals",
-           "retry_state", "stream_delivery_retries", "incremental_news_run", "incremental_posts"]
+           "retry_state", "stream_delivery_retries", "recorded_judge", "incremental_news_run", "incremental_posts"]
 
 
 # ---------------------------------------------- equivalent SQL (DuckDB)

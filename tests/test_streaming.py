@@ -56,15 +56,10 @@ def test_stream_equals_batch(spark, odd, tmp_path, name):
                          lambda s, tb, ck: feeds.stream_delivery_retries(spark, s, tb, ck))
         sql = delivery.PLAN_RETRIES_SQL
     else:
-        from postsift.operators import answers
-
-        rec = answers.recorded_calls(t("calls"))
-        verdicts = answers.cascade_filter(answers.semantic_filter(rec, "first_check"),
-                                          answers.semantic_filter(rec, "second_check")).select(
-            F.col("row_key").alias("post_url"), F.lit(True).alias("passed"))
+        judge = feeds.recorded_judge(t("calls"))
         channels = feed.clean_registry(t("channel_registry"))
         got = _run_twice(t("messages"), "landed_at", folder,
-                         lambda s, tb, ck: feeds.incremental_news_run(spark, s, channels, verdicts, tb, ck))
+                         lambda s, tb, ck: feeds.incremental_news_run(spark, s, channels, judge, tb, ck))
         sql = feeds.INCREMENTAL_NEWS_RUN_SQL
     assert_same(got, odd, sql)
 
