@@ -5,8 +5,7 @@ are offline stand-ins that run inside the JVM, so the dataflow can be run and
 checked without a model service:
 
 * a keyword rule for the cheap first check (any launch word),
-* a stricter rule for the strong second check (a launch word and a product
-  noun, or a long announcement),
+* a stricter rule for the strong second check (a launch word and a product noun),
 * signed feature hashing for embeddings,
 * a containment rule for the novelty judge (known when the mention's flavor
   appears in a neighbour's text).
@@ -33,8 +32,7 @@ LAUNCH_WORDS = ["новинка", "новинки", "новый", "новая",
 PRODUCT_WORDS = ["вкус", "вкусы", "линейка", "табак", "flavor", "flavour", "line", "tobacco", "blend", "mix"]
 
 FIRST_CHECK = Task("Answer 1 if the post hints at a new product, else 0.", "small", 0.0)
-SECOND_CHECK = Task("Answer 1 for a launch, limited run, recipe or packaging change; 0 for reviews, tips, "
-                    "chatter or accessories; 1 if unsure.", "large", 0.0)
+SECOND_CHECK = Task("Answer 1 if the post itself announces a product that readers could not buy before, else 0.", "large", 0.0)
 NOVELTY = Task("Given a product and numbered known products, answer 0 if it is one of them, else 1.", "large", 0.0)
 
 
@@ -114,7 +112,7 @@ def novelty_check(mentions: DataFrame, products: DataFrame, discovered: DataFram
                   judge=None, k: int = 5) -> DataFrame:
     """Decide for each extracted mention whether it is new, with live brand resolution, search and judge.
 
-    Brands are resolved against the catalog (exact, normalized, one edit);
+    Brands are resolved against the catalog and earlier discoveries (exact, normalized, one edit);
     unresolved brands are ``new_brand``.  A mention is embedded as a query and
     searched among the known products of its brand (catalog entries and
     earlier discoveries, embedded as documents); with no neighbour it is
@@ -124,7 +122,8 @@ def novelty_check(mentions: DataFrame, products: DataFrame, discovered: DataFram
     m = mentions.select(
         F.concat(F.col("post_url"), F.lit("#"), F.col("pos").cast("string")).alias("mention_key"),
         F.col("brand").alias("spelling"), "flavor", "info")
-    resolved = catalog.resolve_brands(m.select(F.col("spelling").alias("brand")), catalog.distinct_brands(products))
+    brands = catalog.distinct_brands(products.select("brand").union(discovered.select("brand")))
+    resolved = catalog.resolve_brands(m.select(F.col("spelling").alias("brand")), brands)
     m = m.join(resolved.select("spelling", F.col("brand").alias("resolved"), "method"), "spelling", "left")
 
     known = catalog.known_products(catalog.one_per_product(products), discovered).withColumn(
@@ -147,8 +146,7 @@ def novelty_check(mentions: DataFrame, products: DataFrame, discovered: DataFram
             "items", lambda x: F.concat(x["rank"].cast("string"), F.lit(". "), x["text"])), "\n").alias("context"))
     )
     asked = qs.join(ctx, "qid").select("mention_key", "neighbours",
-                                       F.concat(F.coalesce("flavor", F.lit("")), F.lit("\t"), "context")
-                                       .alias("prompt"))
+                                       F.concat(_untabbed("flavor"), F.lit("\t"), _untabbed("context")).alias("prompt"))
     judged = reply_columns(model_map(asked, "prompt", NOVELTY, judge, "r"), "r").select(
         "mention_key", "neighbours", F.col("answer").alias("novelty_answer"), F.col("status").alias("novelty_status"))
     j = m.join(judged, "mention_key", "left")
@@ -164,10 +162,13 @@ def novelty_check(mentions: DataFrame, products: DataFrame, discovered: DataFram
                     decision.alias("decision"))
 
 
-def _norm(vec: Column) -> Column:
-    return F.sqrt(F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+def _untabbed(name: str) -> Column:
+    """A text without tabs, which separate the parts of a prompt."""
+    return F.translate(F.coalesce(name, F.lit("")), "\t", " ")
 
 
+def _norm(vec: Column) -> Column:
+    return F.sqrt(F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
 # ------------------------------------------------------ extraction, summaries and the live run

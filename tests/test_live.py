@@ -5,6 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from postsift import jobs
 from postsift.functions import models
 from postsift.plans import live
+from postsift.sources.tables import SCHEMAS
 
 
 def _calls_client(task):
@@ -54,6 +55,16 @@ def test_novelty_decisions_are_valid(spark, odd):
     assert len({r.mention_key for r in rows}) == len(rows)
 
 
+def test_novelty_knows_discovered_brands_and_texts_with_tabs(spark):
+    # Made-up tables: the only known product was discovered earlier and has a tab in its name.
+    products = spark.createDataFrame([("p1", "Other", "Plum", None, None, None)], SCHEMAS["products"])
+    discovered = spark.createDataFrame([("Acme", "Lime\tIce", None, None, None)], SCHEMAS["discovered"])
+    mentions = spark.createDataFrame([("u1", 0, "Acme", "Lime\tIce", None), ("u2", 0, "Acme", "Lime\tFig", None)],
+                                     "post_url string, pos int, brand string, flavor string, info string")
+    got = live.novelty_check(mentions, products, discovered).collect()
+    assert {(r.mention_key, r.brand, r.decision) for r in got} == {("u1#0", "Acme", "known"), ("u2#0", "Acme", "new")}
+
+
 def test_relevance_scorer_quality(spark, sf):
     out = jobs.train_relevance_filter(spark, sf)
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(
