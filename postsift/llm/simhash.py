@@ -68,6 +68,11 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits fingerprints differ; unsigned, as the bit count of a negative number is that of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def bucket_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect what is within ``distance`` bits in one bucket: a spanning forest, not all pairs."""
     left = values
@@ -75,7 +80,7 @@ def bucket_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int]]
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = np.bitwise_count(left ^ at) <= distance
+            near = differing_bits(left, at) <= distance
             if near.any():
                 found = left[near]
                 left = left[~near]
@@ -103,7 +108,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         first = np.flatnonzero(np.r_[True, (table[1:] != table[:-1]) | (key[1:] != key[:-1])])
         size = np.diff(np.r_[first, len(fp)])
         two = first[size == 2]
-        near = two[np.bitwise_count(fp[two] ^ fp[two + 1]) <= distance]
+        near = two[differing_bits(fp[two], fp[two + 1]) <= distance]
         yield pd.DataFrame({"a": fp[near], "b": fp[near + 1]})
         found = [x for i, n in zip(first[size > 2], size[size > 2]) for x in bucket_links(fp[i:i + n], distance)]
         yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")

@@ -134,6 +134,18 @@ def test_bucket_links_connect_chains_without_all_pairs():
     assert len(list(simhash.bucket_links(values, 3))) == 59
 
 
+def test_near_duplicates_that_differ_in_the_sign_bit(spark, monkeypatch):
+    """Texts that spell their own fingerprints: pairs, and a group that shares buckets."""
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, words: text.cast("long"))
+    top, far = 1 << 63, 0x0F0F_3333_5555_00FF
+    prints = [0, top | 1, far, far ^ (top | 1 << 20 | 1 << 41), 0xFFFF << 24, 0xFFFF << 24 ^ (top | 2), 0xFFFF << 24 ^ (top | 4)]
+    docs = spark.createDataFrame([(i, str(p - (1 << 64) if p >> 63 else p)) for i, p in enumerate(prints)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4, 6: 4}
+    signed = np.array(prints[4:], np.uint64).view(np.int64)
+    assert len(list(simhash.bucket_links(signed, 2))) == 2
+
+
 def test_mix_targets_and_copies(docs, rows, none):
     assert mixing.share_targets([10, 100, 100], [5, 2, 1], 315, 2.0) == [20.0, pytest.approx(590 / 3), pytest.approx(295 / 3)]
     words = F.coalesce(F.size(F.filter(F.split("text", "\\s+"), lambda w: w != "")), F.lit(0))
