@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import count
 
 import numpy as np
@@ -34,6 +35,19 @@ def _uint(values: np.ndarray, kind: str = "<u4") -> bytes:
     return values.astype(kind).tobytes()
 
 
+def pack_totals(values: np.ndarray) -> bytes:
+    """Counts over the whole corpus, which outgrow 32 bits.
+
+    All lowest bytes come first and all highest last, so that the zeros of small counts compress to next to nothing.
+    """
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def read_totals(packed: Iterable[bytes]) -> np.ndarray:
+    """The counts of several packs, one after the other."""
+    return np.concatenate([np.frombuffer(x, np.uint8).reshape(8, -1).T.copy("C").view("<u8").ravel() for x in packed])
+
+
 class Block:
     """The texts of one block as token numbers, and the automaton states and arcs that they pass.
 
@@ -135,9 +149,9 @@ def _answers(rows: pd.DataFrame) -> pd.DataFrame:
     types = int(((counts > 0) & ~np.isin(keys, special)).sum())
     cut = lambda values, like: np.split(values, np.cumsum([len(x) for x in like])[:-1])
     return pd.DataFrame({
-        "block": rows["block"], "part": rows["part"], "counts": [_uint(x) for x in cut(counts[state], states)],
-        "repeats": [_uint(x) for x in cut(repeats[state], states)],
-        "arc_counts": [_uint(x) for x in cut(arc_counts[arc], low)], "types": [types] + [0] * (len(rows) - 1)})
+        "block": rows["block"], "part": rows["part"], "counts": [pack_totals(x) for x in cut(counts[state], states)],
+        "repeats": [pack_totals(x) for x in cut(repeats[state], states)],
+        "arc_counts": [pack_totals(x) for x in cut(arc_counts[arc], low)], "types": [types] + [0] * (len(rows) - 1)})
 
 
 def _frequent_words(rows: DataFrame, n: int) -> list[int]:
@@ -175,8 +189,7 @@ def score_texts(docs: DataFrame, train: Column, ident: str = "doc_id", text: str
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("part")
-        join = lambda column: np.frombuffer(b"".join(answers[column]), "<u4")
-        found = block(group).scores(join("counts"), join("repeats"), join("arc_counts"))
+        found = block(group).scores(*(read_totals(answers[c]) for c in ("counts", "repeats", "arc_counts")))
         types = np.zeros(len(group), np.int64)
         types[0] = answers["types"].sum()
         return pd.DataFrame({"id": group["id"].to_numpy(), "learned": group["train"].to_numpy(bool), **found, "types": types})

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -273,6 +274,18 @@ def test_language_model_counts_and_distribution(docs, rows, none):
     assert language_model.score_texts(none, ~held).count() == 0
 
 
+def test_language_model_totals_beyond_32_bits():
+    """Two blocks that each claim three billion of every word and word pair."""
+    block = language_model.Block(["a b a b", "b"], np.array([True, True]), np.zeros(0, np.uint64), 1)
+    asked = block.questions()
+    for column in ("counts", "arc_counts"):
+        asked[column] = [np.full(len(x) // 4, 3_000_000_000, "<u4").tobytes() for x in asked[column]]
+    answers = language_model._answers(pd.concat([asked.assign(block=0), asked.assign(block=1)], ignore_index=True))
+    counts, repeats, arcs = (language_model.read_totals(answers[c][:1]) for c in ("counts", "repeats", "arc_counts"))
+    assert set(counts) == set(arcs) == {6_000_000_000} and max(repeats) == 2 * 5_999_999_999
+    assert set(block.scores(counts, repeats, arcs)["train_tokens"]) == {6_000_000_000}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up sentences in which made-up insults mark the toxic texts."""
     draw = random.Random(4)
