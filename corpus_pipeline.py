@@ -29,24 +29,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity_score(model, F.col("text")) < TOXIC)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows with a ``row_key`` of their own, as ids can repeat or be NULL; keys order by doc_id, NULL last.
+
+    Stored, so that every later read sees the same keys.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return stored(docs.select("*", key.alias("row_key")), "keyed-documents")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of identical texts, the one with the smallest id."""
-    return duplicate_classes(docs).where("kept").select("record.*")
+    return duplicate_classes(_keyed(docs), ident="row_key").where("kept").select("record.*").drop("row_key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest id."""
-    kept = near_duplicates(docs, words=3, distance=3).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rows = _keyed(docs)
+    kept = near_duplicates(rows, ident="row_key", words=3, distance=3).where("row_key.row = component_id.row")
+    kept = kept.select(F.col("row_key.row").alias("kept_row"))
+    return rows.join(kept, F.col("row_key.row") == F.col("kept_row"), "left_semi").drop("row_key")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the source mix takes them."""
     words = F.regexp_count(whole_text(), F.lit(WORD))
-    taken = mix_sources(docs, words).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    rows = docs.select(F.struct("*").alias("record")).join(taken, F.col("record.doc_id").eqNullSafe(F.col("taken_id")))
-    return rows.select("record", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("record.*")
+    rows = _keyed(docs)
+    taken = mix_sources(rows, words, carry=["row_key"]).where("copies > 0").select(
+        F.col("row_key.row").alias("taken_row"), "copies")
+    taken = rows.join(taken, F.col("row_key.row") == F.col("taken_row"))
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,8 +32,8 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 def mix_sources(docs: DataFrame, size: Column, *, ident: str = "doc_id", source: str = "source",
                 weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, offsets: int = 16,
-                rows_per_block: int = 50_000) -> DataFrame:
-    """How often the mix takes each document: ident, size, source_size, target, copies.
+                rows_per_block: int = 50_000, carry: Sequence[str] = ()) -> DataFrame:
+    """How often the mix takes each document: ident, size, source_size, target, copies, and the columns ``carry``.
 
     Sources in code point order (NULL last) take the weights in turn and share
     ``share`` times all sizes; a source gives at most ``most`` times its size.
@@ -45,8 +45,8 @@ def mix_sources(docs: DataFrame, size: Column, *, ident: str = "doc_id", source:
     so equal inputs give equal mixes.  The mix configuration, one entry per
     source, is the only thing on the driver.  NULL is a source of its own; repeated rows count separately.
     """
-    rows = stored(docs.select(F.col(ident).alias("id"), F.col(source).alias("source"), size.cast("bigint").alias("size")),
-                  "mix-sizes")
+    rows = stored(docs.select(F.col(ident).alias("id"), F.col(source).alias("source"), size.cast("bigint").alias("size"),
+                              *carry), "mix-sizes")
     by_source = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     by_source.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r["size"] for r in by_source]
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, size: Column, *, ident: str = "doc_id", source:
     plan = plan.withColumnRenamed("source", "t")
     rank = F.col("before") + F.col("place")
     placed = stored(numbered.join(plan, F.col("source").eqNullSafe(F.col("t"))).select(
-        "id", "source", "size", "source_size", "target", "rate", rank.alias("rank")), "mix-ranks")
+        "id", "source", "size", "source_size", "target", "rate", rank.alias("rank"), *carry), "mix-ranks")
 
     def copies(offset: Column) -> Column:
         return F.floor(F.col("rank") * F.col("rate") + offset) - F.floor((F.col("rank") - 1) * F.col("rate") + offset)
@@ -85,4 +85,4 @@ def mix_sources(docs: DataFrame, size: Column, *, ident: str = "doc_id", source:
                        F.lit(o).alias("offset")) for o in tried]
     chosen = placed.groupBy(F.col("source").alias("t")).agg(F.array_min(F.array(*missed))["offset"].alias("offset"))
     return (placed.join(chosen, F.col("source").eqNullSafe(F.col("t")))
-            .select(F.col("id").alias(ident), "size", "source_size", "target", copies(F.col("offset")).alias("copies")))
+            .select(F.col("id").alias(ident), "size", "source_size", "target", copies(F.col("offset")).alias("copies"), *carry))

@@ -21,3 +21,17 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     final = corpus_pipeline.run(spark, str(tmp_path))
     assert final.columns == ["doc_id", "ids", "decoded"]
     assert final.count() > 0 and {r.doc_id for r in final.collect()} <= ids
+
+
+def test_repeated_and_missing_ids_count_as_rows(spark, tmp_path):
+    """Made-up documents: some delivered twice, some without an id."""
+    texts = [" ".join(f"{c}{i}" for i in range(8)) for c in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    once = [(1, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=lambda r: r[1]) == once
+    repeated = spark.createDataFrame([(i, texts[0], "s") for i in [3] * 10 + [None] * 10], docs.schema)
+    assert corpus_pipeline.mix(spark, repeated, str(tmp_path)).count() == 30  # one and a half times as many words
