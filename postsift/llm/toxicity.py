@@ -19,6 +19,9 @@ GAPS = (1, 2, 3)
 DECAY = 0.5
 LETTERS = 64
 SENTENCE = re.compile(r"[.!?\n]+")
+#: Three or more words of one letter each, with or without punctuation.
+SPACED = re.compile(r"(?<!\S)[^\w\s]*[^\W\d_][^\w\s]*(?:\s+[^\w\s]*[^\W\d_][^\w\s]*){2,}(?!\S)")
+WIDE = re.compile(r"\s{2,}")
 #: Words whose score a worker remembers.
 REMEMBERED = 500_000
 
@@ -66,6 +69,15 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, code, weight / norm[word]
 
 
+def distinct_words(text: str) -> set[str]:
+    """The words of a text, and those spelled with spaces between their letters, which wider spaces may part."""
+    text = text.lower()
+    words = set(text.split())
+    for run in SPACED.findall(text):
+        words.update("".join(part.split()) for part in (run, *WIDE.split(run)))
+    return words
+
+
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """The subsequence kernel of each word with each landmark."""
     at, code, weight = subsequences(landmarks)
@@ -99,7 +111,7 @@ class ToxicityModel:
 
     def evidence(self, texts: list[str], known: Memory) -> np.ndarray:
         """Of each text: the highest word score, and how many distinct words score above zero."""
-        split = [set(t.lower().split()) for t in texts]
+        split = [distinct_words(t) for t in texts]
         new = list(set().union(*split) - known.keys()) if split else []
         found = dict(zip(new, self.word_scores(new).tolist()))
         out = np.zeros((len(texts), 2))

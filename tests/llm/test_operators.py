@@ -307,4 +307,7 @@ def test_toxicity_on_held_out_texts(spark):
     assert found[1000] == found[1001] < 0.3
     gapped = model.word_scores(["b.l.o.r.g.h.e.a.d", "blorgxhead", "snivvel!!", *plain])
     assert gapped[:3].min() > np.median(gapped[3:])
+    spaced = spark.createDataFrame([(i, text(i % 2, " ".join)) for i in range(20)], docs.schema)
+    assert all((r.score >= 0.3) == r.doc_id % 2 for r in toxicity.score_documents(spaced, model).collect())
+    assert {"you", "bl.org"} <= toxicity.distinct_words("Y o u  b l. o r g")
     assert toxicity.score_documents(docs.limit(0), toxicity.train(docs, labels.limit(0))).count() == 0
