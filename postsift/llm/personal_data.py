@@ -53,6 +53,23 @@ def _mod97(match: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), lambda acc, c: F.when(c == "", acc).otherwise(step(acc, c))) == 1
 
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH CR HR LI LV", 22: "BG BH DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them; of other countries, as long as they go on."""
+    groups = lambda n: f"(?:\\x20?[A-Z0-9]{{4}}){{{n // 4}}}" + (f"\\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    known = [f"(?<=(?:{codes.replace(' ', '|')})[0-9]{{2}}){groups(size - 4)}" for size, codes in IBAN_COUNTRIES.items()]
+    other = (f"(?<!(?:{'|'.join(IBAN_COUNTRIES.values()).replace(' ', '|')})[0-9]{{2}})"
+             "(?:\\x20?[A-Z0-9]{4}){2,7}(?:\\x20?[A-Z0-9]{1,3})?")
+    return f"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{{2}}(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 # The patterns take a run of characters from its first one and never give any
 # back, so that long runs cost one pass.
 KINDS = (
@@ -63,8 +80,7 @@ KINDS = (
          lambda m: F.call_function("luhn_check", _digits(m)), 0.7, "card|visa|credit|pay"),
     Kind("phone", "\\+[0-9][\\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(10, 15), 0.7,
          "phone|call|tel|mobile", "+"),
-    Kind("iban", "[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\\x20?[A-Z0-9]{4}){2,7}(?:\\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _mod97, 0.8, "iban|account|bank"),
+    Kind("iban", _iban_pattern(), _mod97, 0.8, "iban|account|bank"),
     Kind("national_id", "[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(000|666|9)"),
          0.3, "ssn|social security|national id|tax id", "-"),
 )

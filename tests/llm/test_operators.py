@@ -108,6 +108,19 @@ def test_personal_data_spans(spark):
     assert found[3] == ["national_id:4:15"]  # only with a word that says what it is
 
 
+def _kind_spans(spark, kind, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [[t[s.start:s.stop] for s in r.spans if s.kind == kind]
+            for t, r in zip(texts, find_personal_data(docs).orderBy("doc_id").collect())]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers with right checksums, in made-up texts.
+    be, at, de, gb = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"IBAN {be} BIC GKCCBEBB", f"{at} 2024 EUR", f"{be} {de} {gb} BIC", f"{be.replace(' ', '')} BIC", f"{be[:-1]}5 BIC"]
+    assert _kind_spans(spark, "iban", texts) == [[be], [at], [be, de, gb], [be.replace(" ", "")], []]
+
+
 def test_covering_masks_miss_no_pair():
     draw = random.Random(1)
     for distance in (1, 2, 3):
