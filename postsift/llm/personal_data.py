@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from postsift.llm.columns import whole_text
 
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count.
 CONTEXT_CHARS = 40
+#: Words after the end of a clause: they say anew what the next number is.
+NEW_CLAUSE = "[;.!?\\n]\\P{L}*\\p{L}"
 ACCEPTED = 0.5
 SPAN = "array<struct<start:int,rank:int,stop:int,kind:string,score:double>>"
 
@@ -20,9 +22,9 @@ SPAN = "array<struct<start:int,rank:int,stop:int,kind:string,score:double>>"
 class Kind:
     """One kind of personal data.
 
-    ``pattern`` proposes spans, leftmost first and without overlap.  ``valid``
+    ``pattern`` proposes spans, leftmost first and without overlap, and has no capturing groups.  ``valid``
     confirms a match.  The score is ``score``, plus 0.3 when a word of ``context`` stands
-    shortly before the span; spans below ``ACCEPTED`` are dropped.  ``needs`` is a text without which no
+    shortly before or after the span; spans below ``ACCEPTED`` are dropped.  ``needs`` is a text without which no
     match is possible, so that most documents skip the pattern.
     """
 
@@ -93,24 +95,30 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
 
     The text between matches gives the positions: the match after the pieces
     p0..pi starts at the summed length of these pieces and the matches before it.
+    Context reaches over neighbouring matches, so that one word names a whole list, but
+    not back over a match after which a new clause begins.
     """
-    pattern = F.lit(kind.pattern)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.zip_with(F.split(text, kind.pattern, -1), hits, lambda piece, hit: F.struct(
-        piece.alias("piece"), hit.alias("hit")))
+    matches = lambda ahead, group: F.regexp_extract_all(text, F.lit(kind.pattern + ahead), F.lit(group))
+    hits = F.zip_with(matches("", 0), matches(f"(?=((?s:.{{0,{CONTEXT_CHARS}}})))", 1), lambda hit, after: F.struct(
+        hit.alias("hit"), after.alias("after")))
+    pairs = F.zip_with(F.split(text, kind.pattern, -1), hits, lambda piece, match: F.struct(
+        piece.alias("piece"), match["hit"].alias("hit"), match["after"].alias("after")))
+    last = lambda c: F.substring(c, -CONTEXT_CHARS, CONTEXT_CHARS)
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.char_length(pair["piece"])
         stop = start + F.coalesce(F.char_length(pair["hit"]), F.lit(0))
-        near = F.lower(F.substring(pair["piece"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
+        piece = last(pair["piece"])
+        before = last(F.concat(F.when(piece.rlike(NEW_CLAUSE), "").otherwise(acc["before"]), piece))
+        near = F.lower(F.concat_ws("\n", before, pair["after"])).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
         span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"),
                                 F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))).cast(SPAN)
         good = pair["hit"].isNotNull() & kind.valid(pair["hit"]) & (score >= ACCEPTED)
-        return F.struct(stop.alias("at"), F.when(good, F.concat(acc["found"], span)).otherwise(acc["found"]).alias("found"))
+        return F.struct(stop.alias("at"), last(F.concat(before, F.coalesce(pair["hit"], F.lit("")))).alias("before"), F.when(good, F.concat(acc["found"], span)).otherwise(acc["found"]).alias("found"))
 
     empty = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("found"))
     found = F.aggregate(pairs, start, step, lambda acc: acc["found"])
     possible = text.contains(kind.needs) if kind.needs else F.lit(True)
     return F.when(possible & text.rlike(kind.pattern), found).otherwise(empty)

@@ -121,6 +121,13 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert _kind_spans(spark, "iban", texts) == [[be], [at], [be, de, gb], [be.replace(" ", "")], []]
 
 
+def test_context_names_all_numbers_of_a_list(spark):
+    # Made-up numbers.
+    a, b, c = "123-45-6789", "234-56-7890", "345-67-8901"
+    texts = [f"ssn {a}, {b}", f"{a} is my SSN", f"SSN: {a}; {b}\n{c}", f"{a}, {b} are tax ids, tax id", f"ssn {'x' * 40} {a} {'x' * 40} ssn"]
+    assert _kind_spans(spark, "national_id", texts) == [[a, b], [a], [a, b, c], [a, b], []]
+
+
 def test_covering_masks_miss_no_pair():
     draw = random.Random(1)
     for distance in (1, 2, 3):
