@@ -8,12 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.llm.bit_sliced import top_k
 from postsift.llm.bpe import encode_documents
+from postsift.llm.collocations import mine_collocations
 from postsift.llm.columns import WORD, whole_text
 from postsift.llm.exact_dedup import duplicate_classes
+from postsift.llm.hard_negatives import mine_hard_negatives
 from postsift.llm.language_model import score_texts
 from postsift.llm.mixing import mix_sources
 from postsift.llm.personal_data import BASE, find_personal_data, span_list
+from postsift.llm.query_blocks import quantised, vector_rows
 from postsift.llm.sharding import hashed, kd_shards
 from postsift.llm.simhash import near_duplicates
 from postsift.llm.similarity_digest import compare_edits
@@ -112,3 +116,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(_documents(spark, folder), _fold(7) != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every 50th vector with all others, in whole 256ths."""
+    rows = vector_rows(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", quantised(F.col("embedding"), 256))
+    return top_k(rows, rows.where(F.col("id") % 50 == 0), k=5)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of another label that score 80 to 100% of a positive's score, for every 100th vector.
+
+    Every seventh row gets the next label first, as noise that mining has to bear.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vector_rows(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", quantised(F.col("embedding"), 256), label)
+    return mine_hard_negatives(rows, rows.where(F.col("id") % 100 == 0))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language."""
+    return mine_collocations(_documents(spark, folder))
