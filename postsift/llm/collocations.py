@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +20,13 @@ BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 BREAK = b"."
 ORDER = 4
 
-#: Bits of the filter that every task holds: 8 MB. A fuller filter lets more rare windows through, which costs time but changes no count.
+#: Bits of each of the two filters that every task holds: 8 MB. A fuller filter lets more rare windows through, which costs time but changes no count.
 FILTER_BITS = 1 << 26
 
 #: A counted bitmap has this many positions in Spark.
 BITMAP = 1 << 15
 
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 PADDING = -1
 
@@ -61,15 +62,26 @@ class Words:
     def __len__(self) -> int:
         return len(self.codes) - ORDER
 
-    def singles(self) -> np.ndarray:
-        """A hash for the word at each position; 0 at breaks."""
-        return self.hashes[self.codes]
+    def phrases(self) -> list[np.ndarray]:
+        """A hash of the one to four words from each position on; 0 where a break comes first."""
+        single = self.hashes[self.codes]
+        found = [single[:len(self)]]
+        for i in range(1, ORDER):
+            last, word = found[-1], single[i:len(self) + i]
+            mixed = (last * np.uint64(0x9E3779B97F4A7C15)) ^ (word + (last >> np.uint64(29))) | np.uint64(1)
+            found.append(np.where((last == 0) | (word == 0), np.uint64(0), mixed))
+        return found
 
-    def pairs(self) -> np.ndarray:
-        """A hash for each position's word and the next; 0 where there is no next word."""
-        at = self.singles()
-        mixed = (at[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (at[1:] + (at[:-1] >> np.uint64(29))) | np.uint64(1)
-        return np.append(np.where((at[:-1] == 0) | (at[1:] == 0), np.uint64(0), mixed), np.uint64(0))
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """32 of the bits of each hash, which is what phrases are counted by."""
+    return (hashes >> np.uint64(24)).astype(np.uint32).view(np.int32)
+
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the bitmap holds."""
+    at = _slots(hashes).astype(np.int64) % FILTER_BITS
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool) & (hashes != 0)
 
 
 def _counted(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -83,19 +95,26 @@ def _counted(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
     return *(k[first] for k in keys), np.diff(np.append(first, len(order)))
 
 
-def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the hashes of all words and word pairs that occur ``least`` times; others may share their bits."""
+def _frequent_bits(texts: DataFrame, least: int, shorter: Broadcast | None = None) -> np.ndarray:
+    """A bitmap with the slots of all phrases that occur ``least`` times; others may share them.
+
+    Counts words and pairs, or, given the bitmap of those, phrases of three and four words that consist of frequent pairs.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _texts(batches):
-            words = Words(lang, text)
-            found = np.concatenate([words.singles(), words.pairs()])
-            hashes, counts = np.unique(found[found != 0].view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts, pa.int64())], ["hash", "n"])
-
-    frequent = texts.mapInArrow(hashed, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.pmod(F.shiftright("hash", 1), F.lit(FILTER_BITS))
-    parts = frequent.groupBy(F.floor(slot / BITMAP).alias("part")).agg(F.bitmap_construct_agg(slot % BITMAP).alias("bits")).collect()
+            one, two, three, four = Words(lang, text).phrases()
+            if shorter is not None:
+                pair = np.append(_marked(shorter.value, two), [False] * 2)
+                triple = pair[:-2] & pair[1:-1]
+                one, two = three[triple], four[triple & pair[2:]]
+            found = np.concatenate([one, two])
+            slots, counts = np.unique(_slots(found[found != 0]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts, pa.int64())], ["slot", "n"])
+
+    frequent = texts.mapInArrow(hashed, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.pmod(F.col("slot").cast("long"), F.lit(FILTER_BITS))
+    parts = frequent.groupBy(F.floor(place / BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % BITMAP).alias("bits")).collect()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in parts:
         at = row["part"] * BITMAP // 8
@@ -104,33 +123,27 @@ def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def lead_windows(docs: DataFrame, lang: str, text: str, least: int) -> DataFrame:
-    """Columns lang, w1 to w4, n: each position's word and the next three, as far as they can be part of a frequent phrase.
+    """Columns lang, w1 to w4, n: each position's word and the next three, as far as they form a frequent phrase.
 
     A window ends, padded with NULL, at the end of its piece of text and
-    before a pair of words that occurs fewer than ``least`` times in the language; a rare word has only
+    before the word that makes it occur fewer than ``least`` times in the language; a rare word has only
     NULLs.  So each word occurrence is in one window, and every frequent phrase is a prefix of the windows where it occurs.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), whole_text(text).alias("text"))
-    shared = spark.sparkContext.broadcast(_frequent_bits(texts, least))
+    short = spark.sparkContext.broadcast(_frequent_bits(texts, least))
+    long = spark.sparkContext.broadcast(_frequent_bits(texts, least, short))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-
-        def frequent(hashes: np.ndarray) -> np.ndarray:
-            slot = (hashes.view(np.int64) >> 1) % FILTER_BITS
-            return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool) & (hashes != 0)
-
         for language, whole in _texts(batches):
             words = Words(language, whole)
             n = len(words)
-            present = words.codes[:n] != PADDING
-            goes_on = frequent(words.pairs())
-            columns = [np.where(frequent(words.singles())[:n], words.codes[:n], PADDING)]
-            for i in range(1, ORDER):
-                columns.append(np.where((columns[-1] != PADDING) & goes_on[i - 1:n + i - 1], words.codes[i:n + i], PADDING))
-            *columns, counts = _counted(*(c[present] for c in columns))
+            present, goes_on, columns = words.codes[:n] != PADDING, True, []
+            for i, (hashes, marks) in enumerate(zip(words.phrases(), (short, short, long, long))):
+                goes_on = goes_on & _marked(marks.value, hashes)
+                columns.append(np.where(goes_on, words.codes[i:n + i], PADDING)[present])
+            *columns, counts = _counted(*columns)
             named = [words.vocabulary.take(pa.array(c, pa.int64(), mask=c == PADDING)).cast(pa.string()) for c in columns]
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(counts), pa.string()), *named, pa.array(counts, pa.int64())],
                                              ["lang", *WORDS, "n"])
