@@ -13,8 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators import answers, catalog, costs, dedup, delivery, feed, mentions, neighbours
+from postsift.operators import answers, brand_search, catalog, costs, dedup, delivery, feed, meaning, mentions, neighbours
 from postsift.functions import models
+from postsift.functions.text import post_url
 from postsift.plans import catalog_update, dedup_rounds as rounds, live, live_calls, live_catalog, news, relevance
 from postsift.session import fresh_dir, use_utc
 from postsift.sources import sinks
@@ -228,6 +229,11 @@ def brand_coverage(spark: SparkSession, base: str) -> DataFrame:
     return catalog.brand_coverage(products, _t(spark, base, "discovered"), matched)
 
 
+def brand_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """The five catalog brands closest to each brand spelling in posts, for a model to choose from."""
+    return brand_search.brand_candidates(extract_mentions(spark, base), _t(spark, base, "discovered"), _t(spark, base, "products"))
+
+
 def knn_join(spark: SparkSession, base: str) -> DataFrame:
     """Five most similar same-brand catalog products per discovered product."""
     unique = catalog.one_per_product(_t(spark, base, "products"))
@@ -289,6 +295,14 @@ def duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     return dedup.duplicate_components(feed.current_messages(_t(spark, base, "messages")))
 
 
+def stories_by_meaning(spark: SparkSession, base: str) -> DataFrame:
+    """Relevant posts that tell one story, also in other words, and the most informative post of each story."""
+    relevant = cascade_filter(spark, base).select(F.col("row_key").alias("post_url"))
+    current = feed.current_messages(_t(spark, base, "messages")).select(
+        post_url(F.col("channel"), F.col("message_id")).alias("post_url"), "text")
+    return meaning.stories_by_meaning(relevant, _t(spark, base, "post_vectors"), current)
+
+
 def duplicate_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Approximate near-duplicate blocks (MinHash bands, linear work)."""
     return dedup.duplicate_blocks(feed.current_messages(_t(spark, base, "messages")))

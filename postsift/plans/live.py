@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.models import (ExpressionBackend, HashingEmbedder, Task, embed, model_map,
                                        reply_columns)
-from postsift.functions.text import answer_int, strip_answer
+from postsift.functions.text import answer_int, post_url, strip_answer
 from postsift.operators import catalog, neighbours
 from postsift.session import scratch_root, stored
 
@@ -200,23 +200,41 @@ def as_recorded(replies: DataFrame, key: str, stage: str) -> DataFrame:
     return replies.select(F.col(key).alias("row_key"), F.lit(stage).alias("stage"), "answer", "status")
 
 
+def story_blocks(posts: DataFrame, embedder=None, likeness: float = 0.9) -> DataFrame:
+    """Blocks of posts that may tell one story, for a judge to compare: post_url, block.
+
+    Posts meet by shared word sequences and, with an ``embedder``, also by
+    embeddings of at least ``likeness``, so that a story told in other words reaches the judge as well.
+    """
+    from postsift.operators import components, dedup, meaning
+
+    worded = dedup.duplicate_blocks(posts.select("channel", "message_id", F.col("post_text").alias("text"))).select(
+        post_url(F.col("channel"), F.col("message_id")).alias("post_url"), F.col("component").alias("block"))
+    if embedder is None:
+        return worded
+    vectors = embed(posts.select("post_url", "post_text"), "post_text", embedder, "document", "vec")
+    alike = meaning.meaning_groups(vectors, "post_url", "vec", likeness, dim=embedder.dim)
+    links = worded.union(alike).select(F.col("post_url").alias("a"), F.col("block").alias("b"))
+    grouped = stored(components.connected_components(links), "story-blocks")
+    several = grouped.groupBy("label").agg(F.count("*").alias("posts")).where(F.col("posts") > 1)
+    return grouped.join(several, "label").select(F.col("node").alias("post_url"), F.col("label").alias("block"))
+
+
 def news_run_live(posts: DataFrame, cascade_first=None, cascade_second=None, extractor=None, summarizer=None,
-                  judge=None, max_rows: int = 10) -> tuple[DataFrame, DataFrame]:
+                  judge=None, max_rows: int = 10, embedder=None) -> tuple[DataFrame, DataFrame]:
     """The news job with live models: cascade, near-duplicate rounds, extraction and summaries.
 
     Returns ``(stories, mentions)``.  Each paid stage runs on the previous
-    stage's survivors only and is stored once before it is read again.
+    stage's survivors only and is stored once before it is read again.  With an ``embedder``,
+    reworded stories are compared too.
     """
-    from postsift.operators import answers, dedup
+    from postsift.operators import answers
     from postsift.plans import dedup_rounds
     from postsift.plans.news import number_stories
 
     judged = cascade_live(posts, cascade_first, cascade_second).filter("passed")
     relevant = posts.join(judged.select("post_url", "verdict"), "post_url").checkpoint()
-    blocks = dedup.duplicate_blocks(relevant.select("channel", "message_id", F.col("post_text").alias("text"))) \
-        .select(F.concat(F.lit("https://t.me/"), "channel", F.lit("/"), F.col("message_id").cast("string"))
-                .alias("post_url"), F.col("component").alias("block"))
-    rounds = dedup_rounds.dedup_rounds(relevant.select("post_url", "post_text"), blocks,
+    rounds = dedup_rounds.dedup_rounds(relevant.select("post_url", "post_text"), story_blocks(relevant, embedder),
                                        judge or dedup_rounds.longest_post, max_rows=max_rows)
     unique = relevant.join(rounds.filter(~F.col("kept")).select("post_url"), "post_url", "left_anti").checkpoint()
     # Replies are stored before they are parsed, so that no call is made twice.
@@ -232,5 +250,5 @@ def news_run_live(posts: DataFrame, cascade_first=None, cascade_second=None, ext
 
 
 __all__ = ["keyword_backend", "strict_backend", "contains_backend", "cascade_live", "embed_products",
-           "novelty_check", "pattern_extractor", "leading_words", "as_recorded", "news_run_live",
+           "novelty_check", "pattern_extractor", "leading_words", "as_recorded", "story_blocks", "news_run_live",
            "LAUNCH_WORDS", "PRODUCT_WORDS"]

@@ -11,6 +11,7 @@ from postsift.functions.models import HashingEmbedder, embed, vector_text
 from postsift.functions.text import strip_answer
 from postsift.functions.vectors import norm
 from postsift.operators import answers, catalog, neighbours
+from postsift.operators.brand_search import closest_brands
 from postsift.plans.catalog_update import DEFAULT_AS_OF, PRODUCT_KEY
 from postsift.plans.live_calls import Ask
 from postsift.session import exists, stored
@@ -18,9 +19,15 @@ from postsift.sources.tables import DISCOVERED
 
 
 def _matched_brands(mentions: DataFrame, brands: DataFrame, ask: Ask) -> DataFrame:
-    """Mentions with the brand that the model names, if it is listed, or their own spelling if it says '0'."""
-    requests = mentions.select("row_key", F.lit(None).cast("array<string>").alias("input_keys"),
-                               F.col("spelling").alias("text"))
+    """Mentions with the brand that the model names, if it is known, or their own spelling if it says '0'.
+
+    A request holds the spelling and, on numbered lines, the known brands closest to it.
+    """
+    near = closest_brands(mentions.select(F.col("spelling").alias("brand")), brands).groupBy("spelling").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "candidate"))).alias("near"))
+    lines = F.transform("near", lambda n: F.concat(n["rank"].cast("string"), F.lit(". "), n["candidate"]))
+    requests = mentions.join(near, "spelling", "left").select(
+        "row_key", F.col("near.candidate").alias("input_keys"), F.concat_ws("\n", "spelling", lines).alias("text"))
     replies = stored(ask(requests, "brand_match"), "brand-replies").withColumn("stage", F.lit("brand_match"))
     found = answers.brand_match_resolution(replies, brands).filter(F.col("status").isin("matched", "new_brand"))
     return mentions.join(found.withColumnRenamed("mention_key", "row_key"), "row_key").withColumn(

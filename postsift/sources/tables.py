@@ -97,6 +97,16 @@ LANDINGS = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+PRODUCT_VECTORS = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
+POST_VECTORS = T.StructType([
+    T.StructField("post_url", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "messages": MESSAGES,
     "channel_registry": CHANNEL_REGISTRY,
@@ -108,6 +118,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_calls": RUN_CALLS,
     "runs": RUNS,
     "landings": LANDINGS,
+    "product_vectors": PRODUCT_VECTORS,
+    "post_vectors": POST_VECTORS,
 }
 
 

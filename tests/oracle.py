@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["messages", "channel_registry", "products", "discovered", "calls", "model_prices", "receipts",
-          "run_calls", "landings"]
+          "run_calls", "landings", "product_vectors", "post_vectors"]
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:

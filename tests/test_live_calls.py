@@ -73,7 +73,7 @@ def test_catalog_update_judges_against_neighbours(spark, tmp_path):
 
     def ask(requests, stage):
         text = F.col("text")
-        brand = F.when(text == "akme", '"Acme"').when(text == "liar", "Nobody").otherwise("0")
+        brand = F.when(text == "akme\n1. Acme", '"Acme"').when(text.startswith("liar\n"), "Nobody").otherwise("0")
         fresh = F.when(text.startswith("Mint"), "0").when(text.endswith("1. Mint  "), "1")
         return requests.select("row_key", (brand if stage == "brand_match" else fresh).alias("answer"),
                                F.lit("ok").alias("status"), F.col("input_keys"), F.lit("made-up").alias("model"))
