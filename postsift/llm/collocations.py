@@ -157,11 +157,12 @@ WORDS = [f"w{i}" for i in range(1, ORDER + 1)]
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
     """Columns lang, words, phrase, n of every phrase of one to four words with ``least`` occurrences, and each language's total (words 0).
 
-    Only windows of the longest order are read; the ROLLUP sums those that share
-    a shorter prefix.
+    Only windows of the longest order are counted in the corpus; the ROLLUP sums
+    those that share a shorter prefix.
     """
     level = ORDER - F.round(F.log2(F.grouping_id() + 1)).cast("int")
-    summed = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), level.alias("words"))
+    counted = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    summed = counted.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), level.alias("words"))
     last = F.coalesce(*[F.when(F.col("words") == i + 1, F.col(w)) for i, w in enumerate(WORDS)])
     return summed.where((F.col("words") == 0) & F.col("lang").isNotNull() | last.isNotNull() & (F.col("n") >= least)).select(
         "lang", "words", F.concat_ws(" ", *WORDS).alias("phrase"), "n")

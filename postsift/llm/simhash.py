@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.columns import whole_text
-from postsift.operators.dedup import connected_components
-from postsift.session import ship_package, stored
+from postsift.session import scratch_root, ship_package, stored
 
 BITS = 64
 SEED = 42
@@ -116,6 +115,35 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     return keyed.repartition("table", "key").mapInPandas(link, "a long, b long").distinct()
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node of an undirected edge list ``a, b``; label = smallest node.
+
+    Each round sets a node's label to the smallest label among itself and its
+    neighbours, then jumps to its label's label, until no label changes.
+    Labels only ever fall, so the rounds end.  Rounds are checkpointed so the
+    plan stays short and a lost executor recomputes one round only.
+    """
+    scratch_root(edges.sparkSession)
+    e = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    e = e.checkpoint()
+    labels = (
+        e.groupBy("a").agg(F.min("b").alias("mb"))
+        .select(F.col("a").alias("node"), F.least("a", "mb").alias("label"))
+        .checkpoint()
+    )
+    changed = True
+    while changed:
+        nb = e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b") \
+            .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("lb"))
+        hooked = labels.join(nb, "node").select("node", F.least("label", "lb").alias("label"))
+        jumped = hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left") \
+            .select("node", F.least("label", F.coalesce("l2", "label")).alias("label")).checkpoint()
+        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node") \
+            .filter(F.col("label") != F.col("old")).limit(1).count() > 0
+        labels = jumped
+    return labels
+
+
 def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text", *, words: int = 3,
                     distance: int = 3) -> DataFrame:
     """One row per document: ident, fingerprint (long) and component_id.
