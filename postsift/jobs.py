@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators import answers, brand_search, catalog, costs, dedup, delivery, feed, meaning, mentions, neighbours
+from postsift.operators import answers, brand_search, catalog, costs, dedup, delivery, feed, meaning, mentions, neighbours, reach, release, vector_index
 from postsift.functions import models
 from postsift.functions.text import post_url
 from postsift.plans import catalog_update, dedup_rounds as rounds, live, live_calls, live_catalog, news, relevance
@@ -240,6 +240,14 @@ def knn_join(spark: SparkSession, base: str) -> DataFrame:
     return neighbours.knn_join(_t(spark, base, "discovered"), unique)
 
 
+def catalog_search(spark: SparkSession, base: str) -> DataFrame:
+    """The five catalog products of any brand closest in meaning to each post, through an inverted index."""
+    posts = _t(spark, base, "post_vectors").select(F.col("post_url").alias("key"), F.col("embedding").alias("vec"))
+    products = _t(spark, base, "product_vectors").select(F.col("id").alias("key"), F.col("embedding").alias("vec"))
+    return vector_index.search_index(posts, products).select(
+        F.col("query").alias("post_url"), "rank", F.col("candidate").alias("product_id"), "similarity")
+
+
 def approx_knn_join(spark: SparkSession, base: str) -> DataFrame:
     """Same-brand nearest catalog products within a stated recall: the exact blocked search, whose recall is 1.
 
@@ -473,6 +481,37 @@ def update_catalog(spark: SparkSession, base: str, as_of=catalog_update.DEFAULT_
     return spark.read.parquet(f"{root}/decisions")
 
 
+def catalog_release(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write the next catalog to ``<root>/catalog`` and the rows left out, with a reason, to ``<root>/left_out``."""
+    rows = release.release_rows(_t(spark, base, "products"), _t(spark, base, "discovered"))
+    out = root or fresh_dir(spark, "catalog_release")
+    rows.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/left_out")
+    release.catalog_release(rows).write.mode("overwrite").parquet(f"{out}/catalog")
+    return spark.read.parquet(f"{out}/catalog")
+
+
+def launch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Who announced each new product first, how widely it spread and when another channel picked it up."""
+    rec = _recorded(spark, base)
+    resolution = answers.brand_match_resolution(rec, catalog.distinct_brands(_t(spark, base, "products")))
+    decisions = catalog_update.decide(answers.extract_mentions(rec), resolution, answers.novelty_decisions(rec))
+    return reach.launch_report(decisions, _t(spark, base, "messages"))
+
+
+def digest_reach(spark: SparkSession, base: str) -> DataFrame:
+    """How many recipients got each story, after how many attempts, and who missed it."""
+    return reach.digest_reach(_t(spark, base, "receipts"))
+
+
+def prescreen_posts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Which posts a learned filter would spare the paid checks; the cut-off and calls saved go to ``<root>/report``."""
+    rec = _recorded(spark, base)
+    screened, cut = relevance.prescreen(answers.semantic_filter(rec, "first_check"), answers.cascade(rec, ["first_check", "second_check"]),
+                                        feed.current_messages(_t(spark, base, "messages")))
+    relevance.prescreen_report(screened, cut).write.mode("overwrite").parquet(f"{root or fresh_dir(spark, 'prescreen')}/report")
+    return screened
+
+
 # ---------------------------------------------------- live model stages
 
 def model_map(spark: SparkSession, base: str, task: models.Task = live.FIRST_CHECK, backend=None) -> DataFrame:

@@ -10,6 +10,8 @@ split and a post never moves between the two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -17,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.text import post_url
+from postsift.functions.text import is_blank, post_url
+from postsift.session import stored
 
 TEST_SHARE_BUCKETS = 5
 
@@ -66,4 +69,56 @@ def train_relevance_filter(verdicts: DataFrame, current: DataFrame) -> DataFrame
     return score(model, data.filter(is_test(F.col("post_url")))).select("post_url", "label", "score")
 
 
-__all__ = ["labelled_posts", "is_test", "relevance_pipeline", "train", "score", "train_relevance_filter"]
+def most_lost(relevant: int, kept_share: float, confidence: float) -> int:
+    """How many of so many relevant posts a cut-off may lose and still keep ``kept_share`` of all with this confidence; -1 if none.
+
+    If the true loss were larger than allowed, losing so few would have a probability of at most 1 - ``confidence``.
+    """
+    lost = 1 - kept_share
+    log_term, total, k = relevant * math.log(kept_share), 0.0, 0
+    while k <= relevant:
+        total += math.exp(log_term)
+        if total > 1 - confidence:
+            return k - 1
+        log_term += math.log((relevant - k) / (k + 1) * lost / kept_share) if k < relevant else 0
+        k += 1
+    return relevant
+
+
+def prescreen(first: DataFrame, passed: DataFrame, current: DataFrame, kept_share: float = 0.95,
+              confidence: float = 0.95) -> tuple[DataFrame, float]:
+    """Posts with a learned score and whether it is worth paying for their checks, and the cut-off.
+
+    ``first`` holds the verdicts of the first check and ``passed`` the keys that pass both.  One
+    part of the training posts fits the scorer.  The cut-off is the score that loses so few relevant posts of the other
+    part that ``kept_share`` of all relevant posts stay with this ``confidence``; with too few of them, every post stays.
+    Returns post_url, relevant, part (train, test or new), score, kept.
+    """
+    posts = current.filter(~is_blank(F.col("text"))).select(post_url(F.col("channel"), F.col("message_id")).alias("post_url"), "text")
+    judged = first.filter(F.col("status") == "ok").select(F.col("row_key").alias("post_url"), F.lit(True).alias("judged"))
+    good = passed.select(F.col("row_key").alias("post_url"), F.lit(True).alias("good")).distinct()
+    posts = posts.join(judged, "post_url", "left").join(good, "post_url", "left").select(
+        "post_url", "text", F.when(F.col("judged"), F.coalesce("good", F.lit(False))).alias("relevant"))
+    part = F.when(F.col("relevant").isNull(), "new").when(is_test(F.col("post_url")), "test").otherwise("train")
+    posts = stored(posts.withColumn("part", part), "posts-to-screen")
+    fitted = F.pmod(F.xxhash64("post_url", F.lit("fit")), F.lit(2)) == 0
+    training = posts.filter("part = 'train'")
+    sample = training.filter(fitted).withColumn("label", F.col("relevant").cast("double"))
+    if sample.select("label").distinct().count() < 2:
+        return posts.select("post_url", "relevant", "part", F.lit(1.0).alias("score"), F.lit(True).alias("kept")), 0.0
+    scored = stored(score(relevance_pipeline().fit(sample), posts).select("post_url", "relevant", "part", "score"), "screened-posts")
+    held = scored.filter((F.col("part") == "train") & F.col("relevant") & ~fitted)
+    count = held.count()
+    lost = most_lost(count, kept_share, confidence)
+    cut = held.select(F.percentile_approx("score", max(lost, 0) / max(count, 1), 1_000_000)).first()[0] if lost > 0 else 0.0
+    return scored.withColumn("kept", F.col("score") >= F.lit(cut)), float(cut)
+
+
+def prescreen_report(screened: DataFrame, cut: float) -> DataFrame:
+    """Per part: the cut-off, posts, calls saved, and the shares of relevant and irrelevant posts kept."""
+    share = lambda rows: F.count_if(rows & F.col("kept")) / F.nullif(F.count_if(rows), F.lit(0))
+    return screened.groupBy("part").agg(F.lit(cut).alias("cut_off"), F.count("*").alias("posts"), F.count_if(~F.col("kept")).alias("calls_saved"),
+                                        share(F.col("relevant")).alias("relevant_kept"), share(~F.col("relevant")).alias("irrelevant_kept"))
+
+
+__all__ = ["prescreen", "prescreen_report", "most_lost", "labelled_posts", "is_test", "relevance_pipeline", "train", "score", "train_relevance_filter"]

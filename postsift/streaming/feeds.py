@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postsift.functions.text import is_textless, post_url
-from postsift.session import exists
+from postsift.session import exists, stored
 from postsift.operators import answers, costs, delivery
 
 BATCH = "batch_id"
@@ -210,17 +210,37 @@ def recorded_judge(calls: DataFrame):
     def judge(posts: DataFrame) -> DataFrame:
         checks = calls.filter(F.col("stage").isin("first_check", "second_check")).join(
             posts.select(F.col("post_url").alias("row_key")), "row_key", "left_semi")
-        recorded = answers.recorded_calls(checks)
-        passed = answers.cascade(recorded, ["first_check", "second_check"])
-        return passed.select(F.col("row_key").alias("post_url"), F.lit(True).alias("passed"))
+        recorded = stored(answers.recorded_calls(checks), "recorded-checks")
+        first, second = (answers.semantic_filter(recorded, stage).filter(F.col("status") != "error").select(
+            "row_key", F.col("passed").alias(stage)) for stage in ("first_check", "second_check"))
+        answered = first.join(second, "row_key", "left").filter(~F.col("first_check") | F.col("second_check").isNotNull())
+        return answered.select(F.col("row_key").alias("post_url"),
+                               (F.col("first_check") & F.coalesce("second_check", F.lit(False))).alias("passed"))
     return judge
 
 
-def _judge_writer(posts_table: str, judged_table: str, channels: DataFrame, judge):
-    """Micro-batch step: upsert the touched posts and judge posts never judged before.
+JUDGED = f"post_url string, passed boolean, {BATCH} int, bucket int"
+WAITING = f"post_url string, bucket int, {BATCH} int"
 
-    ``judge(posts)`` returns ``post_url, passed`` for the posts that the relevance stages
-    accept or reject; a post is judged once, when it first appears with text.
+
+def _unjudged(posts: DataFrame, judged_table: str, batch_id: int | None = None) -> DataFrame:
+    """The posts (post_url, bucket) that no micro-batch but this one has judged; reads their buckets only."""
+    spark = posts.sparkSession
+    if not exists(spark, judged_table):
+        return posts
+    done = spark.read.schema(JUDGED).parquet(judged_table)
+    if batch_id is not None:
+        done = done.filter(F.col(BATCH) != batch_id)
+    buckets = [r.bucket for r in posts.select("bucket").distinct().collect()]
+    seen = done.filter(F.col("bucket").isin(buckets)).join(posts, ["post_url", "bucket"], "left_semi")
+    return posts.join(seen, ["post_url", "bucket"], "left_anti")
+
+
+def _judge_writer(root: str, channels: DataFrame, judge):
+    """Micro-batch step: upsert the touched posts, and judge those that have no answer yet.
+
+    ``judge(posts)`` returns ``post_url, passed`` for the posts that it has an answer for.  A post is
+    judged once; one whose calls failed or are not made yet waits and is asked about again later.
     """
     names = channels.select(F.col("channel").alias("reg"))
 
@@ -230,45 +250,56 @@ def _judge_writer(posts_table: str, judged_table: str, channels: DataFrame, judg
         posts = cur.join(names, F.lower(cur["channel"]) == names["reg"], "left_semi").select(
             post_url(F.col("channel"), F.col("message_id")).alias("post_url"), "channel", "message_id", "ts",
             F.col("text").alias("post_text"), (~is_textless(F.col("text"))).alias("active"))
-        posts.write.mode("overwrite").parquet(f"{posts_table}/{BATCH}={batch_id}")
-        written = spark.read.parquet(f"{posts_table}/{BATCH}={batch_id}").filter("active") \
-            .select("post_url", _bucket().alias("bucket"))
-        todo = written
-        if exists(spark, judged_table):
-            # The judged table is partitioned by a hash bucket of post_url; only this batch's buckets are read.
-            buckets = [r.bucket for r in written.select("bucket").distinct().collect()]
-            done = spark.read.parquet(judged_table).filter(
-                (F.col(BATCH) != batch_id) & F.col("bucket").isin(buckets)).select("post_url", "bucket")
-            seen = done.join(written, ["post_url", "bucket"], "left_semi")
-            todo = written.join(seen, ["post_url", "bucket"], "left_anti")
-        judged = todo.join(judge(todo), "post_url", "left").select(
-            "post_url", F.coalesce(F.col("passed"), F.lit(False)).alias("passed"), "bucket")
-        judged.write.mode("overwrite").partitionBy("bucket").parquet(f"{judged_table}/{BATCH}={batch_id}")
+        posts.write.mode("overwrite").parquet(f"{root}/posts/{BATCH}={batch_id}")
+        written = spark.read.schema(posts.schema).parquet(f"{root}/posts/{BATCH}={batch_id}")
+        due = written.filter("active").select("post_url", _bucket().alias("bucket"))
+        before = f"{root}/waiting/{BATCH}={batch_id - 1}"
+        if exists(spark, before):
+            waited = spark.read.schema("post_url string, bucket int").parquet(before)
+            due = due.union(waited.join(written, "post_url", "left_anti"))
+        todo = stored(_unjudged(due, f"{root}/judged", batch_id), "unjudged-posts")
+        judged = stored(todo.join(judge(todo), "post_url").select("post_url", "passed", "bucket"), "judged-posts")
+        judged.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/judged/{BATCH}={batch_id}")
+        todo.join(judged, "post_url", "left_anti").write.mode("overwrite").parquet(f"{root}/waiting/{BATCH}={batch_id}")
 
     return write
 
 
+def _ask_again(spark: SparkSession, root: str, judge) -> None:
+    """Judge the posts that still wait after the last micro-batch; their calls may have been made since."""
+    if not exists(spark, f"{root}/waiting"):
+        return
+    waiting = spark.read.schema(WAITING).parquet(f"{root}/waiting")
+    last = waiting.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return
+    todo = stored(_unjudged(waiting.filter(F.col(BATCH) == last).select("post_url", "bucket"), f"{root}/judged"), "waiting-posts")
+    judged = todo.join(judge(todo), "post_url").select("post_url", "passed", "bucket")
+    judged.write.mode("append").partitionBy("bucket").parquet(f"{root}/judged/{BATCH}={last}")
+
+
 def incremental_news_run(spark: SparkSession, source: str, channels: DataFrame, judge,
                          root: str, checkpoint: str) -> DataFrame:
     """Keep the posts of registered channels and their relevance current as messages land.
 
     ``channels`` is the cleaned registry; ``judge`` gives the relevance of new
-    posts (see :func:`recorded_judge`).  Returns the
+    posts (see :func:`recorded_judge`).  Posts that it has no answer for count as not passed until
+    a later micro-batch or call of this function gets one.  Returns the
     current posts with non-empty text and their ``passed`` flag.
     """
-    posts_table, judged_table = f"{root}/posts", f"{root}/judged"
     stream = landing_stream(spark, source, feed_schema())
     q = (message_state(stream).writeStream.outputMode("update")
-         .foreachBatch(_judge_writer(posts_table, judged_table, channels, judge))
+         .foreachBatch(_judge_writer(root, channels, judge))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    _ask_again(spark, root, judge)
     return incremental_posts(spark, root)
 
 
 def incremental_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Current posts with text, joined to their first judgement."""
+    """Current posts with text, joined to their judgement."""
     posts = latest(spark, f"{root}/posts", ["post_url"]).filter("active")
-    judged = spark.read.parquet(f"{root}/judged").groupBy("post_url").agg(
+    judged = spark.read.schema(JUDGED).parquet(f"{root}/judged").groupBy("post_url").agg(
         F.min_by("passed", F.col(BATCH)).alias("passed"))
     return posts.join(judged, "post_url", "left").select(
         "post_url", "channel", "message_id", "ts", "post_text", F.coalesce("passed", F.lit(False)).alias("passed"))

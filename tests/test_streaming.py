@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsift import jobs
 from postsift.operators import costs, delivery, feed
-from postsift.streaming import feeds
+from postsift.streaming import feeds, post_status
 from tests.oracle import assert_same
 
 
@@ -71,3 +71,37 @@ def test_compaction_keeps_current_rows(spark, odd, tmp_path):
     compacted = feeds.current_from_state(
         feeds.compact(spark, f"{folder}/table", ["channel", "message_id"], f"{folder}/compacted"))
     assert got.exceptAll(compacted).count() == 0 and compacted.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("calls_first", [True, False])
+def test_post_status_in_any_order(spark, odd, tmp_path, calls_first):
+    channels = feed.clean_registry(jobs._t(spark, odd, "channel_registry"))
+    messages, calls = ({"name": n, "rows": jobs._t(spark, odd, n), "half": F.pmod(F.xxhash64(k), F.lit(2))}
+                       for n, k in (("messages", "landed_at"), ("calls", "call_id")))
+    ahead, behind = (calls, messages) if calls_first else (messages, calls)
+
+    def land(table, name, rows):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{table['name']}/{name}")
+
+    for table in (ahead, behind):
+        land(table, "none", table["rows"].limit(0))
+    land(ahead, "a", ahead["rows"].filter(ahead["half"] == 1))
+    land(ahead, "b", ahead["rows"].filter(ahead["half"] == 0))
+    run = lambda: post_status.stream_post_status(spark, f"{tmp_path}/messages/*", f"{tmp_path}/calls/*", channels,
+                                                 f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    run()
+    land(behind, "c", behind["rows"].filter(behind["half"] == 0))
+    land(ahead, "again", ahead["rows"].filter(ahead["half"] == 1))
+    run()
+    land(behind, "d", behind["rows"].filter(behind["half"] == 1))
+    assert_same(run(), odd, post_status.STREAM_POST_STATUS_SQL)
+
+
+def test_a_post_without_an_answer_is_judged_later(spark, odd, tmp_path):
+    calls = jobs._t(spark, odd, "calls")
+    channels = feed.clean_registry(jobs._t(spark, odd, "channel_registry"))
+    jobs._t(spark, odd, "messages").coalesce(1).write.parquet(str(tmp_path / "landing" / "a"))
+    run = lambda known: feeds.incremental_news_run(spark, f"{tmp_path}/landing/*", channels, feeds.recorded_judge(known),
+                                                   str(tmp_path / "news"), str(tmp_path / "checkpoint"))
+    assert run(calls.filter("stage = 'first_check' and call_id % 2 = 0")).filter("passed").count() == 0
+    assert_same(run(calls), odd, feeds.INCREMENTAL_NEWS_RUN_SQL)
