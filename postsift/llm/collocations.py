@@ -20,7 +20,7 @@ BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 BREAK = b"."
 ORDER = 4
 
-#: Bits of each of the two filters that every task holds: 8 MB. A fuller filter lets more rare windows through, which costs time but changes no count.
+#: Bits of each of the three filters that every task holds: 8 MB. A fuller filter lets more rare windows through, which costs time but changes no count.
 FILTER_BITS = 1 << 26
 
 #: A counted bitmap has this many positions in Spark.
@@ -95,21 +95,23 @@ def _counted(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
     return *(k[first] for k in keys), np.diff(np.append(first, len(order)))
 
 
-def _frequent_bits(texts: DataFrame, least: int, shorter: Broadcast | None = None) -> np.ndarray:
-    """A bitmap with the slots of all phrases that occur ``least`` times; others may share them.
+def _frequent_bits(texts: DataFrame, least: int, orders: tuple[int, ...], known: Broadcast | None = None) -> np.ndarray:
+    """A bitmap with the slots of all phrases of these orders that occur ``least`` times; others may share them.
 
-    Counts words and pairs, or, given the bitmap of those, phrases of three and four words that consist of frequent pairs.
+    A longer phrase is counted only where ``known``, the bitmap of shorter ones, holds all its words or word pairs.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _texts(batches):
-            one, two, three, four = Words(lang, text).phrases()
-            if shorter is not None:
-                pair = np.append(_marked(shorter.value, two), [False] * 2)
-                triple = pair[:-2] & pair[1:-1]
-                one, two = three[triple], four[triple & pair[2:]]
-            found = np.concatenate([one, two])
-            slots, counts = np.unique(_slots(found[found != 0]), return_counts=True)
+            phrases, found = Words(lang, text).phrases(), []
+            for order in orders:
+                parts = min(orders) - 1
+                counted = phrases[order - 1]
+                if parts:
+                    marked = np.append(_marked(known.value, phrases[parts - 1]), [False] * ORDER)
+                    counted = counted[np.all([marked[i:len(counted) + i] for i in range(order - parts + 1)], axis=0)]
+                found.append(counted[counted != 0])
+            slots, counts = np.unique(_slots(np.concatenate(found)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts, pa.int64())], ["slot", "n"])
 
     frequent = texts.mapInArrow(hashed, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -132,15 +134,17 @@ def lead_windows(docs: DataFrame, lang: str, text: str, least: int) -> DataFrame
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), whole_text(text).alias("text"))
-    short = spark.sparkContext.broadcast(_frequent_bits(texts, least))
-    long = spark.sparkContext.broadcast(_frequent_bits(texts, least, short))
+    filters: list[Broadcast] = []
+    for orders in ((1,), (2,), (3, 4)):
+        filters.append(spark.sparkContext.broadcast(_frequent_bits(texts, least, orders, filters[-1] if filters else None)))
+    single, pair, longer = filters
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, whole in _texts(batches):
             words = Words(language, whole)
             n = len(words)
             present, goes_on, columns = words.codes[:n] != PADDING, True, []
-            for i, (hashes, marks) in enumerate(zip(words.phrases(), (short, short, long, long))):
+            for i, (hashes, marks) in enumerate(zip(words.phrases(), (single, pair, longer, longer))):
                 goes_on = goes_on & _marked(marks.value, hashes)
                 columns.append(np.where(goes_on, words.codes[i:n + i], PADDING)[present])
             *columns, counts = _counted(*columns)
