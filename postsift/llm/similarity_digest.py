@@ -15,8 +15,9 @@ from postsift.llm.columns import partitions_for, restored_id, whole_id, whole_te
 from postsift.session import ship_package
 
 WINDOW = 32
-#: Texts below twice the window use features of this many bytes.
-SHORT_WINDOW = 8
+#: Windows of this many bytes describe what is too short for the long ones.  Texts up to ``SHORT_TEXT`` bytes keep
+#: all of them, longer texts a share that falls with the square of their length.
+SHORT_WINDOW, SHORT_TEXT = 8, 64
 #: Neighbouring windows among which the rarest wins, and the wins that make it a feature.
 NEIGHBOURS, WINS = 32, 8
 FILTER_BITS, FEATURES, HASHES = 2048, 160, 5
@@ -65,7 +66,7 @@ RARITY = rarity()
 
 
 def _features(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position, text) of the features of texts that lie one after another, all at least twice the window long."""
+    """(position, text) of the improbable windows of texts that lie one after another."""
     text = np.repeat(np.arange(len(sizes)), sizes)
     rank = RARITY[window_entropy(data, WINDOW)]
     n = len(rank)
@@ -88,11 +89,35 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _filters(windows: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
-    """Insert each row of bytes into its text's current filter; a full filter starts the next one."""
+def _hashed(windows: np.ndarray) -> np.ndarray:
+    """Hash each row of bytes."""
     hashed = np.full(len(windows), 0x9E3779B97F4A7C15, np.uint64)
     for column in range(0, windows.shape[1], 8):
         hashed = _mixed(hashed ^ np.ascontiguousarray(windows[:, column:column + 8]).view("<u8")[:, 0])
+    return hashed
+
+
+def _short_features(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(position, text, hash) of the short windows that are kept, at least one for each text.
+
+    A window is kept when its hash lies below a limit that falls with the length of the text.  So what a
+    long text keeps, a shorter one with the same window keeps as well.
+    """
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    n = len(data) - SHORT_WINDOW + 1
+    hashed = _mixed(np.ndarray((n,), "<u8", data.tobytes(), strides=(1,)) ^ np.uint64(0xA0761D6478BD642F))
+    inside = text[:n] == text[SHORT_WINDOW - 1:]
+    hashed[~inside] = np.iinfo(np.uint64).max
+    least = np.minimum.reduceat(hashed, np.cumsum(sizes) - sizes)
+    limit = np.minimum(1.0, (SHORT_TEXT / sizes) ** 2) * 2.0 ** 32
+    at = np.flatnonzero(inside & (((hashed >> np.uint64(32)) < limit[text[:n]]) | (hashed == least[text[:n]])))
+    _, first = np.unique(np.stack([text[at].astype(np.uint64), hashed[at]]), axis=1, return_index=True)
+    at = at[np.sort(first)]
+    return at, text[at], hashed[at]
+
+
+def _filters(hashed: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
+    """Insert each hash into its text's current filter; a full filter starts the next one."""
     per_text = np.bincount(text, minlength=texts)
     chain = -(-per_text // FEATURES)
     order = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
@@ -103,28 +128,31 @@ def _filters(windows: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarr
     return np.split(np.packbits(bits, axis=1), np.cumsum(chain)[:-1])
 
 
+def _digests(part: list[bytes]) -> list[np.ndarray]:
+    part = [bytes(SHORT_WINDOW - 1) + t for t in part]  # so that the first windows hold one byte, two bytes and so on
+    data, sizes = np.frombuffer(b"".join(part), np.uint8), np.fromiter(map(len, part), np.int64, len(part))
+    short_at, short_text, short = _short_features(data, sizes)
+    if len(data) < WINDOW:
+        return _filters(short, short_text, len(part))
+    at, text = _features(data, sizes)
+    long = _hashed(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at])
+    order = np.argsort(np.concatenate([at, short_at]), kind="stable")
+    return _filters(np.concatenate([long, short])[order], np.concatenate([text, short_text])[order], len(part))
+
+
 def digests(texts: list[bytes]) -> list[np.ndarray]:
     """The filters of each text, one row of bytes per filter; an empty text has none."""
     out: list[np.ndarray] = [np.zeros((0, FILTER_BITS // 8), np.uint8)] * len(texts)
-    long = [i for i, t in enumerate(texts) if len(t) >= 2 * WINDOW]
+    filled = [i for i, t in enumerate(texts) if t]
     at = 0
-    while at < len(long):
+    while at < len(filled):
         stop, size = at, 0
-        while stop < len(long) and (stop == at or size + len(texts[long[stop]]) <= SLICE):
-            size += len(texts[long[stop]])
+        while stop < len(filled) and (stop == at or size + len(texts[filled[stop]]) <= SLICE):
+            size += len(texts[filled[stop]])
             stop += 1
-        part = [texts[i] for i in long[at:stop]]
-        data = np.frombuffer(b"".join(part), np.uint8)
-        place, text = _features(data, np.fromiter(map(len, part), np.int64, len(part)))
-        windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[place]
-        for i, rows in zip(long[at:stop], _filters(windows, text, len(part))):
+        for i, rows in zip(filled[at:stop], _digests([texts[i] for i in filled[at:stop]])):
             out[i] = rows
         at = stop
-    for i, t in enumerate(texts):
-        if t and not len(out[i]):  # short, or without any improbable window
-            data = np.frombuffer(t.ljust(SHORT_WINDOW, b"\0"), np.uint8)
-            windows = np.unique(np.lib.stride_tricks.sliding_window_view(data, SHORT_WINDOW), axis=0)
-            out[i] = _filters(windows, np.zeros(len(windows), np.int64), 1)[0]
     return out
 
 
@@ -178,7 +206,7 @@ def with_next(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> Dat
 
     Rows go to id ranges; the largest row of each range also goes to the next range (that
     of the last to the first), marked as ``lead``.  Within a partition the rows
-    of a range (``part``) are in rising order of id, after their lead.
+    of a range (``part``) are in rising order of id, after their lead; rows with one id are ordered by text.
     """
     ids = docs.select(whole_id(ident).alias("id"), whole_text(text).alias("text"))
     total = ids.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("id").alias("n")).first()
@@ -197,7 +225,7 @@ def with_next(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> Dat
     copies = F.when(F.col("id") == end["top"], F.array(own, F.struct(F.lit(0).alias("own"), end["to"].alias("part"))))
     dealt = ids.withColumn("part", part).withColumn("copy", F.explode(F.coalesce(copies, F.array(own))))
     return (dealt.select("copy.own", "copy.part", "id", "text").repartition(parts, "part")
-            .sortWithinPartitions("part", "own", "id"))
+            .sortWithinPartitions("part", "own", "id", "text"))
 
 
 def compare_edits(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFrame:

@@ -257,6 +257,15 @@ def test_window_entropy_is_shannons():
     assert np.abs(similarity_digest.window_entropy(np.frombuffer(data, np.uint8), 32) - plain).max() <= 0.51
 
 
+def test_one_more_character_changes_a_digest_little():
+    words = random.Random(5).choices([a + b + c for a in "bdkmst" for b in "aeiou" for c in "lnrx"], k=4000)  # made up
+    texts = [" ".join(words[i:i + 100]).encode() for i in range(0, 4000, 100)]
+    for size in (3, 7, 8, 31, 32, 63, 64, 65, 127, 300):
+        now, more = (similarity_digest.digests([t[:n] for t in texts]) for n in (size, size + 1))
+        assert min(similarity_digest.likeness(a, b) for a, b in zip(now, more)) > 0.6
+        assert np.mean([similarity_digest.likeness(a, b) for a, b in zip(now, more[1:])]) < 0.3
+
+
 def test_digests_recognise_edits(docs, rows, none):
     found = {r.doc_id: r for r in similarity_digest.compare_edits(docs).collect()}
     assert len(found) == len(rows)
