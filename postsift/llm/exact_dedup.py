@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from postsift.llm.columns import partitions_for, whole_text
 from postsift.session import stored
 
+#: Characters of a text by which it is sorted before its digest.
+SPLITTER_CHARS = 32
+
 
 def duplicate_classes(docs: DataFrame, ident: str = "doc_id", text: str = "text", *, keep: str = "smallest",
                       normalise: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per document: ident, keep_id, group_size, kept, text_sha256, and ``record`` with the whole input row.
 
     Texts are range-partitioned by sampled splitters and sorted, so equals lie
-    side by side and are compared in full.  A text whose copies outweigh a
+    side by side and are compared in full.  Splitters hold the first characters of a text and its
+    digest, so that no whole text is sampled.  A text whose copies outweigh a
     partition is dealt over several; there are at most as many such texts as
     partitions, and their totals come from a count of SHA-256 digests.
     NULL counts as an empty text.  ``keep`` names the identifier that stays,
@@ -42,8 +46,9 @@ def duplicate_classes(docs: DataFrame, ident: str = "doc_id", text: str = "text"
                        digest.alias("sha"), others.alias("others"))
     rows = rows.join(F.broadcast(heavy), "sha", "left")
     salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("id"), F.col("salts"))).otherwise(0)
-    ranged = rows.withColumn("salt", salt).repartitionByRange(parts, "body", "salt")
-    equals = Window.partitionBy("body", "salt")
+    place = ["start", "sha", "salt"]
+    ranged = rows.withColumn("salt", salt).withColumn("start", F.substring("body", 1, SPLITTER_CHARS)).repartitionByRange(parts, *place)
+    equals = Window.partitionBy(*place, "body")
     found = ranged.select("*", pick("id").over(equals).alias("near_keep"), F.count("*").over(equals).alias("near_size"))
     keep_id = F.coalesce("heavy_keep", "near_keep")
     original = F.when(~F.col("none"), F.col("body"))
