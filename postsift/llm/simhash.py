@@ -10,11 +10,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.llm.columns import whole_text
+from postsift.llm.columns import partitions_for, whole_text
 from postsift.session import scratch_root, ship_package, stored
 
 BITS = 64
 SEED = 42
+#: Memory that one fingerprint takes while the buckets of a partition are compared.
+BUCKET_ROW_BYTES = 128
 
 
 def text_fingerprint(text: str, words: int) -> int:
@@ -112,7 +114,8 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         found = [x for i, n in zip(first[size > 2], size[size > 2]) for x in bucket_links(fp[i:i + n], distance)]
         yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return keyed.repartition("table", "key").mapInPandas(link, "a long, b long").distinct()
+    parts = partitions_for(prints.count() * len(covering_masks(distance)) * BUCKET_ROW_BYTES, prints)
+    return keyed.repartition(parts, "table", "key").mapInPandas(link, "a long, b long").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
