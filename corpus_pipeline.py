@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.bpe import IDS, encode_documents, ids_of
@@ -23,42 +23,62 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that score below ``TOXIC``, by a model trained on the labelled ones."""
+    """Documents that score below ``TOXIC``, by a model trained on the labelled ones.
+
+    A NULL text counts as empty, and repeated rows share a score.  Without labelled toxic documents all stay.
+    """
     ship_package(spark)
     model = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(toxicity_score(model, F.col("text")) < TOXIC)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows with a ``row_key`` of their own, as ids can repeat or be NULL; keys order by doc_id, NULL last.
+    """``row_key``, doc_id, text and source of each row, and all columns but the text in ``rest``, whatever their names.
 
+    Every row has a key of its own, as ids can repeat or be NULL; keys order by doc_id, NULL last.
     Stored, so that every later read sees the same keys.
     """
     key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    return stored(docs.select("*", key.alias("row_key")), "keyed-documents")
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return stored(docs.select(key.alias("row_key"), "doc_id", "text", "source", rest.alias("rest")), "keyed-documents")
+
+
+def _columns(docs: DataFrame, within: str = "") -> list[Column]:
+    """The columns of ``docs`` from rows of ``_keyed``, which may stand in the struct ``within``."""
+    return [F.col(f"{within}text") if c == "text" else F.col(f"{within}rest").getField(c).alias(c) for c in docs.columns]
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of identical texts, the one with the smallest id."""
-    return duplicate_classes(_keyed(docs), ident="row_key").where("kept").select("record.*").drop("row_key")
+    """One document of each group of identical texts, the one with the smallest id.
+
+    NULL and empty texts are one group.  Where ids tie, one of their rows stays.
+    """
+    return duplicate_classes(_keyed(docs), ident="row_key").where("kept").select(_columns(docs, "record."))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate component, the one with the smallest id."""
+    """One document of each near-duplicate component, the one with the smallest id.
+
+    Texts without words, NULL included, are one component.  Where ids tie, one of their rows stays.
+    """
     rows = _keyed(docs)
     kept = near_duplicates(rows, ident="row_key", words=3, distance=3).where("row_key.row = component_id.row")
     kept = kept.select(F.col("row_key.row").alias("kept_row"))
-    return rows.join(kept, F.col("row_key.row") == F.col("kept_row"), "left_semi").drop("row_key")
+    return rows.join(kept, F.col("row_key.row") == F.col("kept_row"), "left_semi").select(_columns(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
+    """Documents as often as the source mix takes them.
+
+    A NULL source is a source of its own, and repeated rows count one by one.
+    """
     words = F.regexp_count(whole_text(), F.lit(WORD))
     rows = _keyed(docs)
     taken = mix_sources(rows, words, carry=["row_key"]).where("copies > 0").select(
         F.col("row_key.row").alias("taken_row"), "copies")
     taken = rows.join(taken, F.col("row_key.row") == F.col("taken_row"))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    times = F.sequence(F.lit(1), F.col("copies").cast("int"))
+    return taken.select("text", "rest", F.explode(times)).select(_columns(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
