@@ -35,3 +35,14 @@ def test_repeated_and_missing_ids_count_as_rows(spark, tmp_path):
         assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=lambda r: r[1]) == once
     repeated = spark.createDataFrame([(i, texts[0], "s") for i in [3] * 10 + [None] * 10], docs.schema)
     assert corpus_pipeline.mix(spark, repeated, str(tmp_path)).count() == 30  # one and a half times as many words
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["copies", "row_key", "taken_row", "kept_row", "id", "record", "rest", "body", "a.b"]
+    rows = [(i, " ".join(f"{c}{i}" for i in range(9)), "s", *[f"{c}{n}" for n in names]) for i, c in enumerate("abc")]
+    schema = ", ".join(["doc_id long, text string, source string", *[f"`{n}` string" for n in names]])
+    for given in (rows, []):
+        docs = spark.createDataFrame(given, schema)
+        for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+            kept = stage(spark, docs, str(tmp_path))
+            assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == set(given)
