@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postsift.operators import answers, brand_search, catalog, costs, dedup, delivery, feed, meaning, mentions, neighbours, reach, release, vector_index
 from postsift.functions import models
 from postsift.functions.text import post_url
-from postsift.plans import catalog_update, dedup_rounds as rounds, live, live_calls, live_catalog, news, relevance
+from postsift.plans import catalog_update, daily_messages, dedup_rounds as rounds, live, live_calls, live_catalog, news, relevance
 from postsift.session import fresh_dir, use_utc
 from postsift.sources import sinks
 from postsift.sources.tables import SCHEMAS, read_table
@@ -279,6 +279,20 @@ def build_posts(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id
     return sinks.read_stage(spark, root, "posts", run_id)
 
 
+def daily_news_run(spark: SparkSession, base: str, as_of=feed.DEFAULT_AS_OF, run_id: str | None = None,
+                   root: str | None = None) -> DataFrame:
+    """Add the landed messages to those kept by day under ``root``, and run the news job on the days it needs.
+
+    Returns the run's stories.  A service that lands new rows only calls this with one ``root``, so no
+    run reads the history of texts again.
+    """
+    root = root or fresh_dir(spark, "news")
+    days = f"{root}/messages_by_day"
+    daily_messages.add_messages(_t(spark, base, "messages"), days)
+    return news.news_digest_run(partial(daily_messages.current_messages, spark, days), _t(spark, base, "channel_registry"),
+                                _t(spark, base, "calls"), root, run_id or as_of_run_id(as_of), as_of)
+
+
 def stage_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Export the posts stage to CSV and read it back with the declared schema."""
     posts = news.run_posts(_t(spark, base, "messages"), _t(spark, base, "channel_registry"))

@@ -194,7 +194,7 @@ def recent_messages_grid(
     start = ts_literal(first_as_of)
     step_us = int(step.total_seconds() * 1_000_000)
     back_us = int(lookback.total_seconds() * 1_000_000)
-    last_k = int((_as_utc(last_as_of) - _as_utc(first_as_of)).total_seconds() * 1_000_000) // step_us
+    last_k = int((as_utc(last_as_of) - as_utc(first_as_of)).total_seconds() * 1_000_000) // step_us
     off = (F.unix_micros(F.col("ts")) - F.unix_micros(start)).cast("double")
     k_lo = F.greatest(F.ceil(off / F.lit(float(step_us))), F.lit(0)).cast("int")
     k_hi = F.least(F.floor((off + F.lit(float(back_us))) / F.lit(float(step_us))), F.lit(last_k)).cast("int")
@@ -231,7 +231,7 @@ def _newest_per_run(rows: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def _as_utc(value: dt.datetime | str) -> dt.datetime:
+def as_utc(value: dt.datetime | str) -> dt.datetime:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)

@@ -42,15 +42,20 @@ def window_messages(messages: DataFrame, as_of=feed.DEFAULT_AS_OF,
     return messages.join(keys, ["channel", "message_id"], "left_semi")
 
 
-def run_recent(messages: DataFrame, registry: DataFrame, as_of=feed.DEFAULT_AS_OF,
+def run_recent(messages: DataFrame | Callable, registry: DataFrame, as_of=feed.DEFAULT_AS_OF,
                lookback: dt.timedelta = feed.DEFAULT_LOOKBACK, cap: int = feed.DEFAULT_CAP) -> DataFrame:
-    """The run's candidate messages: current, subscribed, in the window, newest ``cap`` per channel."""
-    current = feed.current_messages(window_messages(messages, as_of, lookback))
+    """The run's candidate messages: current, subscribed, in the window, newest ``cap`` per channel.
+
+    ``messages`` holds all landed rows, or is a function ``(as_of, lookback)`` that returns the current
+    messages of the window, such as those kept by day (:mod:`postsift.plans.daily_messages`).
+    """
+    current = messages(as_of, lookback) if callable(messages) else feed.current_messages(
+        window_messages(messages, as_of, lookback))
     subscribed = feed.subscribed_messages(current, feed.clean_registry(registry))
     return feed.recent_messages(subscribed, as_of, lookback, cap)
 
 
-def run_posts(messages: DataFrame, registry: DataFrame, as_of=feed.DEFAULT_AS_OF,
+def run_posts(messages: DataFrame | Callable, registry: DataFrame, as_of=feed.DEFAULT_AS_OF,
               lookback: dt.timedelta = feed.DEFAULT_LOOKBACK, cap: int = feed.DEFAULT_CAP) -> DataFrame:
     """The run's posts stage table."""
     return feed.build_posts(run_recent(messages, registry, as_of, lookback, cap))
@@ -188,7 +193,7 @@ def backfill_digest_counts(messages: DataFrame, registry: DataFrame, calls: Data
     counts = funnel(flagged_posts(posts, answers.recorded_calls(calls)), ["as_of"])
     start = feed.ts_literal(first_as_of)
     step_us = int(step.total_seconds() * 1_000_000)
-    span = feed._as_utc(last_as_of) - feed._as_utc(first_as_of)
+    span = feed.as_utc(last_as_of) - feed.as_utc(first_as_of)
     runs = int(span.total_seconds() * 1_000_000) // step_us + 1
     grid = messages.sparkSession.range(runs).select(
         F.timestamp_micros(F.unix_micros(start) + F.col("id") * F.lit(step_us)).alias("as_of"),
@@ -272,7 +277,7 @@ def _stage(spark: SparkSession, root: str, run_id: str, name: str, build, attemp
     return sinks.read_stage(spark, root, name, run_id)
 
 
-def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame | Callable, root: str, run_id: str,
+def news_digest_run(messages: DataFrame | Callable, registry: DataFrame, calls: DataFrame | Callable, root: str, run_id: str,
                     as_of=feed.DEFAULT_AS_OF, recipients=delivery.DEFAULT_RECIPIENTS,
                     reuse: bool = True) -> DataFrame:
     """Run the whole news job for ``as_of`` and return its stories.
@@ -284,11 +289,11 @@ def news_digest_run(messages: DataFrame, registry: DataFrame, calls: DataFrame |
     parameters, starts anew and replaces every output: each stage records the attempt that
     wrote it, and only stages of the same attempt are reused.
 
-    ``calls`` is the recorded call log, or a function ``(posts, keep)`` that makes the calls and
+    ``messages`` is as in :func:`run_recent`.  ``calls`` is the recorded call log, or a function ``(posts, keep)`` that makes the calls and
     returns them as such a log (see :func:`postsift.plans.live_calls.live_calls`).
     """
-    spark = messages.sparkSession
-    params = f"as_of={feed._as_utc(as_of).isoformat()};recipients={','.join(recipients)}"
+    spark = registry.sparkSession
+    params = f"as_of={feed.as_utc(as_of).isoformat()};recipients={','.join(recipients)}"
     attempt = _attempt(spark, root, run_id, params) if reuse else None
     if attempt is None:
         attempt = f"{uuid.uuid4().hex};{params}"
