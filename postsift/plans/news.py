@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,30 +251,26 @@ def outbox_history(runs: DataFrame, messages: DataFrame, registry: DataFrame, ca
     return runs.sparkSession.read.schema(outbox.schema).parquet(path).select(*outbox.columns)
 
 
-def _mark(spark: SparkSession, root: str, run_id: str, name: str, attempt: str) -> None:
-    sinks.write_stage(spark.range(1).select(F.lit(attempt).alias("attempt")), root, name, run_id)
-
-
-def _marked(spark: SparkSession, root: str, run_id: str, name: str) -> str | None:
-    if not sinks.stage_done(spark, root, name, run_id):
-        return None
-    return sinks.read_stage(spark, root, name, run_id).first()["attempt"]
-
-
-def _attempt(spark: SparkSession, root: str, run_id: str, params: str) -> str | None:
+def _attempt(spark: SparkSession, root: str, run_id: str, params: dict) -> str | None:
     """The attempt to go on with: the last one, if it had these parameters and did not finish."""
-    last = _marked(spark, root, run_id, "manifest")
-    if last is None or last.partition(";")[2] != params or last == _marked(spark, root, run_id, "finished"):
+    last = sinks.read_note(spark, root, "manifest", run_id)
+    if last.get("params") != params or last == sinks.read_note(spark, root, "finished", run_id):
         return None
-    return last
+    return last["attempt"]
 
 
-def _stage(spark: SparkSession, root: str, run_id: str, name: str, build, attempt: str) -> DataFrame:
-    """The stage's stored output, built and written unless this attempt has done so."""
-    if _marked(spark, root, run_id, f"{name}_attempt") != attempt:
-        sinks.write_stage(build(), root, name, run_id)
-        _mark(spark, root, run_id, f"{name}_attempt", attempt)
-    return sinks.read_stage(spark, root, name, run_id)
+def _stage(spark: SparkSession, root: str, run_id: str, name: str, build: Callable[[], DataFrame], attempt: str,
+           seen: Observation | None = None) -> DataFrame:
+    """The stage's stored output, built and written unless this attempt has done so.
+
+    What ``seen`` counts while the rows are written is noted with the attempt.
+    """
+    if sinks.read_note(spark, root, name, run_id).get("attempt") == attempt:
+        return sinks.read_stage(spark, root, name, run_id)
+    rows = build()
+    path = sinks.write_stage(rows, root, name, run_id)
+    sinks.write_note(spark, root, name, run_id, {"attempt": attempt, "seen": seen.get if seen else {}})
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def news_digest_run(messages: DataFrame | Callable, registry: DataFrame, calls: DataFrame | Callable, root: str, run_id: str,
@@ -293,11 +289,11 @@ def news_digest_run(messages: DataFrame | Callable, registry: DataFrame, calls:
     returns them as such a log (see :func:`postsift.plans.live_calls.live_calls`).
     """
     spark = registry.sparkSession
-    params = f"as_of={feed.as_utc(as_of).isoformat()};recipients={','.join(recipients)}"
+    params = {"as_of": feed.as_utc(as_of).isoformat(), "recipients": list(recipients)}
     attempt = _attempt(spark, root, run_id, params) if reuse else None
     if attempt is None:
-        attempt = f"{uuid.uuid4().hex};{params}"
-        _mark(spark, root, run_id, "manifest", attempt)
+        attempt = uuid.uuid4().hex
+        sinks.write_note(spark, root, "manifest", run_id, {"attempt": attempt, "params": params})
 
     def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return _stage(spark, root, run_id, name, build, attempt)
@@ -309,8 +305,10 @@ def news_digest_run(messages: DataFrame | Callable, registry: DataFrame, calls:
     flagged_cols = ["post_url", "channel", "message_id", "post_text", "post_date", "verdict", "summary",
                     "mentions", "first", "relevant", "story", "has_first", "has_second", "has_summary",
                     "has_extract"]
-    relevant = _stage(spark, root, run_id, "relevant",
-                      lambda: flagged_posts(posts, recorded).filter("relevant").select(*flagged_cols), attempt)
+    seen = Observation()
+    relevant = _stage(spark, root, run_id, "relevant", lambda: flagged_posts(posts, recorded).observe(
+        seen, *[F.count_if(made).alias(stage) for stage, made in calls_made().items()]).filter("relevant").select(*flagged_cols),
+        attempt, seen)
 
     def build_stories() -> DataFrame:
         s = relevant.filter("story").select("post_url", "channel", "message_id", "verdict", "summary")
@@ -329,32 +327,29 @@ def news_digest_run(messages: DataFrame | Callable, registry: DataFrame, calls:
     )
     outbox = delivery.render_digest(stories, counts, run_id, recipients)
     sinks.write_partition(outbox, f"{root.rstrip('/')}/outbox")
-    sinks.write_stage(stage_call_counts(posts, recorded), root, "call_counts", run_id)
-    _mark(spark, root, run_id, "finished", attempt)
+    made = sinks.read_note(spark, root, "relevant", run_id)["seen"]
+    sinks.write_stage(stage_call_counts(made, relevant, recorded), root, "call_counts", run_id)
+    sinks.write_note(spark, root, "finished", run_id, {"attempt": attempt, "params": params})
     return stories
 
 
-def stage_call_counts(posts: DataFrame, recorded: DataFrame) -> DataFrame:
+def calls_made() -> dict[str, Column]:
+    """For each stage that asks about single posts, whether the run used a recorded call for a post of ``flagged_posts``."""
+    made = lambda stage, due=F.lit(True): F.coalesce(due & F.col(f"has_{stage}"), F.lit(False))
+    return {"first_check": made("first"), "second_check": made("second", F.col("first")),
+            "extract": made("extract", F.col("story")), "summary": made("summary", F.col("story"))}
+
+
+def stage_call_counts(made: dict[str, int], relevant: DataFrame, recorded: DataFrame) -> DataFrame:
     """Recorded model calls the run consumed, per stage, as the cascade makes them.
 
     first_check: posts with a first-check call (N); second_check: first-check
     survivors with a second-check call (N1); dedup: blocks listing a relevant
     post (D); extract and summary: stories with such a call (U each).
+    ``made`` holds those of single posts, counted when the relevant ones were written.
     """
-    flagged = flagged_posts(posts, recorded)
-    per_post = flagged.agg(
-        F.count_if(F.coalesce(F.col("has_first"), F.lit(False))).alias("first_check"),
-        F.count_if(F.coalesce(F.col("first"), F.lit(False)) & F.coalesce(F.col("has_second"), F.lit(False)))
-        .alias("second_check"),
-        F.count_if(F.col("story") & F.coalesce(F.col("has_extract"), F.lit(False))).alias("extract"),
-        F.count_if(F.col("story") & F.coalesce(F.col("has_summary"), F.lit(False))).alias("summary"),
-    )
-    stages = ["first_check", "second_check", "extract", "summary"]
-    rows = per_post.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("stage"), F.col(c).cast("bigint").alias("calls")) for c in stages])).alias("x")) \
-        .select("x.stage", "x.calls")
-    relevant = flagged.filter("relevant").select("post_url")
-    blocks = answers.dedup_listing(recorded, DEDUP_STAGE).join(relevant, "post_url", "left_semi") \
+    rows = relevant.sparkSession.createDataFrame([(s, made.get(s, 0)) for s in calls_made()], "stage string, calls bigint")
+    blocks = answers.dedup_listing(recorded, DEDUP_STAGE).join(relevant.select("post_url"), "post_url", "left_semi") \
         .agg(F.count_distinct("block_key").cast("bigint").alias("calls")).select(F.lit("dedup").alias("stage"), "calls")
     return rows.unionByName(blocks)
 

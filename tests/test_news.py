@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from postsift import jobs
 from postsift.operators import dedup, feed
@@ -88,3 +89,20 @@ def test_call_counts_follow_the_cascade(spark, sf, tmp_path):
     assert calls["first_check"] <= funnel["posts"]
     assert funnel["second_check"] <= calls["second_check"] <= funnel["first_check"]
     assert calls["extract"] <= funnel["dedup"] and calls["summary"] <= funnel["dedup"]
+
+
+@pytest.mark.parametrize("stages", [["first_check"], ["first_check", "second_check", "dedup", "extract", "summary"], []])
+def test_call_counts_equal_a_separate_count(spark, sf, tmp_path, stages):
+    from postsift.operators import answers
+    from postsift.sources import sinks
+
+    messages, registry = (jobs._t(spark, sf, t) for t in ("messages", "channel_registry"))
+    calls = jobs._t(spark, sf, "calls").filter(F.col("stage").isin(stages))
+    news.news_digest_run(messages, registry, calls, str(tmp_path), "c")
+    flagged = news.flagged_posts(news.run_posts(messages, registry), answers.recorded_calls(calls)).toPandas()
+    first, story = flagged["first"].eq(True), flagged["story"].astype(bool)
+    want = {stage: int((due & flagged[f"has_{name}"].eq(True)).sum()) for stage, name, due in (
+        ("first_check", "first", first | True), ("second_check", "second", first), ("extract", "extract", story), ("summary", "summary", story))}
+    got = {r.stage: r.calls for r in sinks.read_stage(spark, str(tmp_path), "call_counts", "c").collect()}
+    assert got.pop("dedup") > 0 or len(stages) < 5
+    assert got == want and (want["first_check"] > 0) == bool(stages)
