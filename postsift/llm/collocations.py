@@ -23,8 +23,12 @@ ORDER = 4
 #: Bits of each of the two filters that every task holds: 8 MB. A fuller filter lets more rare windows through, which costs time but changes no count.
 FILTER_BITS = 1 << 26
 
-#: A counted bitmap has this many positions in Spark.
-BITMAP = 1 << 15
+#: Phrases are counted by 32 bits of their hash; so many of these slots share a bit of the filter.
+SHARED = (1 << 32) // FILTER_BITS
+#: Slots that are summed together: an array of 32 MB holds their counts, however large the corpus.
+RANGE = 1 << 22
+#: Phrases that a task holds before it counts them.
+HELD = 2_000_000
 
 TEXT_BYTES = 2 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -75,15 +79,59 @@ class Words:
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     """32 of the bits of each hash, which is what phrases are counted by."""
-    return (hashes >> np.uint64(24)).astype(np.uint32).view(np.int32)
+    return (hashes >> np.uint64(24)).astype(np.uint32)
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes the bitmap holds."""
-    at = _slots(hashes).astype(np.int64) % FILTER_BITS
+    at = _slots(hashes) // SHARED
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool) & (hashes != 0)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers in as few bytes as the largest needs, whose number comes first; all lowest bytes stand together, which compresses well."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u4").view(np.uint8).reshape(-1, 4).T[:width].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    width = packed[0]
+    out = np.zeros(((len(packed) - 1) // width, 4), np.uint8)
+    out[:, :width] = np.frombuffer(packed, np.uint8, offset=1).reshape(width, -1).T
+    return out.view("<u4").ravel()
+
+
+def _slot_counts(slots: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each slot occurs, one row for each range of slots: the steps from slot to slot, and the counts."""
+    found, counts = np.unique(np.concatenate(slots), return_counts=True)
+    ranges, first = np.unique(found // RANGE, return_index=True)
+    rows = [(_packed(np.diff(s % RANGE, prepend=np.uint32(0))), _packed(n))
+            for s, n in zip(np.split(found, first[1:]), np.split(counts, first[1:]))]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ranges, pa.int32()), pa.array([s for s, _ in rows], pa.binary()), pa.array([n for _, n in rows], pa.binary())],
+        ["range", "steps", "counts"])
+
+
+def _frequent_slots(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each range, whose rows follow each other, and mark the filter's bits of frequent slots."""
+    at, total = None, np.zeros(RANGE, np.int64)
+
+    def marked() -> pa.RecordBatch:
+        bits = np.packbits((total >= least).reshape(-1, SHARED).any(axis=1), bitorder="little")
+        return pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["range", "bits"])
+
+    for batch in batches:
+        for part, steps, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            if part != at:
+                if at is not None:
+                    yield marked()
+                at = part
+                total[:] = 0
+            total[np.cumsum(_unpacked(steps.as_py()))] += _unpacked(counts.as_py())
+    if at is not None:
+        yield marked()
+
+
 def _counted(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct rows of integer columns from 0 up, with how often each occurs."""
     order = np.lexsort(keys[::-1])
@@ -102,6 +150,7 @@ def _frequent_bits(texts: DataFrame, least: int, shorter: Broadcast | None = Non
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for lang, text in _texts(batches):
             one, two, three, four = Words(lang, text).phrases()
             if shorter is not None:
@@ -109,16 +158,21 @@ def _frequent_bits(texts: DataFrame, least: int, shorter: Broadcast | None = Non
                 triple = pair[:-2] & pair[1:-1]
                 one, two = three[triple], four[triple & pair[2:]]
             found = np.concatenate([one, two])
-            slots, counts = np.unique(_slots(found[found != 0]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts, pa.int64())], ["slot", "n"])
-
-    frequent = texts.mapInArrow(hashed, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.pmod(F.col("slot").cast("long"), F.lit(FILTER_BITS))
-    parts = frequent.groupBy(F.floor(place / BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % BITMAP).alias("bits")).collect()
+            held.append(_slots(found[found != 0]))
+            size += len(held[-1])
+            if size > HELD:
+                yield _slot_counts(held)
+                held, size = [], 0
+        if size:
+            yield _slot_counts(held)
+
+    counted = texts.mapInArrow(hashed, "range int, steps binary, counts binary")
+    marked = counted.repartition("range").sortWithinPartitions("range").mapInArrow(
+        lambda batches: _frequent_slots(batches, least), "range int, bits binary")
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in parts:
-        at = row["part"] * BITMAP // 8
-        bits[at:at + BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
+    size = RANGE // SHARED // 8
+    for row in marked.collect():  # the filter's 8 MB
+        bits[row["range"] * size:(row["range"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 

@@ -54,6 +54,19 @@ def test_equal_to_counting_every_phrase(spark, monkeypatch):
         assert got and got == plain(rows, least, most)
 
 
+def test_filter_marks_exactly_the_frequent_slots():
+    np, draw = collocations.np, random.Random(3)
+    slots = [draw.randrange(1 << 32) for _ in range(300)] + [0, 1, collocations.RANGE - 1, collocations.RANGE, (1 << 32) - 1]
+    tasks = [np.array(draw.choices(slots, k=900) + [7] * 70_000, np.uint32) for _ in range(3)]
+    sent = collocations.pa.Table.from_batches([collocations._slot_counts([t[:100], t[100:]]) for t in tasks]).sort_by("range")
+    size, bits = collocations.RANGE // collocations.SHARED // 8, np.zeros(collocations.FILTER_BITS // 8, np.uint8)
+    for row in (r for b in collocations._frequent_slots(sent.to_batches(max_chunksize=50), 10) for r in b.to_pylist()):
+        bits[row["range"] * size:(row["range"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+    frequent = {s // collocations.SHARED for s, n in Counter(np.concatenate(tasks).tolist()).items() if n >= 10}
+    assert 7 // collocations.SHARED in frequent and len(frequent) < 300
+    assert set(np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist()) == frequent
+
+
 def test_a_full_filter_changes_no_count(spark, monkeypatch):
     monkeypatch.setattr(collocations, "_frequent_bits", lambda *_: collocations.np.full(collocations.FILTER_BITS // 8, 255, "uint8"))
     rows = texts()
