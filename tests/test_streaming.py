@@ -1,5 +1,7 @@
 """Streaming jobs: land a table as ordered files, stop, restart, re-deliver, and compare with batch."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,17 @@ def test_a_post_without_an_answer_is_judged_later(spark, odd, tmp_path):
                                                    str(tmp_path / "news"), str(tmp_path / "checkpoint"))
     assert run(calls.filter("stage = 'first_check' and call_id % 2 = 0")).filter("passed").count() == 0
     assert_same(run(calls), odd, feeds.INCREMENTAL_NEWS_RUN_SQL)
+
+
+MANY_FILES = {
+    "costs": ("calls", lambda spark, t, *paths: feeds.stream_cost_totals(spark, paths[0], t("model_prices"), *paths[1:])),
+}
+
+
+@pytest.mark.parametrize("name", MANY_FILES)
+def test_many_small_files_share_a_micro_batch(spark, odd, tmp_path, name):
+    table, job = MANY_FILES[name]
+    read = lambda n: jobs._t(spark, odd, n)
+    read(table).repartition(5).write.parquet(f"{tmp_path}/landing")
+    job(spark, read, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    assert [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()] == ["0"]
