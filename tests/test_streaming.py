@@ -110,6 +110,7 @@ def test_a_post_without_an_answer_is_judged_later(spark, odd, tmp_path):
 
 
 MANY_FILES = {
+    "hourly": ("messages", lambda spark, t, *paths: feeds.hourly_channel_activity(spark, *paths)),
     "current": ("messages", lambda spark, t, *paths: feeds.stream_current_messages(spark, *paths)),
     "costs": ("calls", lambda spark, t, *paths: feeds.stream_cost_totals(spark, paths[0], t("model_prices"), *paths[1:])),
 }
