@@ -110,6 +110,8 @@ def test_a_post_without_an_answer_is_judged_later(spark, odd, tmp_path):
 
 
 MANY_FILES = {
+    "news": ("messages", lambda spark, t, *paths: feeds.incremental_news_run(
+        spark, paths[0], feed.clean_registry(t("channel_registry")), feeds.recorded_judge(t("calls")), *paths[1:])),
     "hourly": ("messages", lambda spark, t, *paths: feeds.hourly_channel_activity(spark, *paths)),
     "current": ("messages", lambda spark, t, *paths: feeds.stream_current_messages(spark, *paths)),
     "costs": ("calls", lambda spark, t, *paths: feeds.stream_cost_totals(spark, paths[0], t("model_prices"), *paths[1:])),
