@@ -110,6 +110,7 @@ def test_a_post_without_an_answer_is_judged_later(spark, odd, tmp_path):
 
 
 MANY_FILES = {
+    "retries": ("receipts", lambda spark, t, *paths: feeds.stream_delivery_retries(spark, *paths)),
     "news": ("messages", lambda spark, t, *paths: feeds.incremental_news_run(
         spark, paths[0], feed.clean_registry(t("channel_registry")), feeds.recorded_judge(t("calls")), *paths[1:])),
     "hourly": ("messages", lambda spark, t, *paths: feeds.hourly_channel_activity(spark, *paths)),
