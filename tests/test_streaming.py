@@ -109,7 +109,14 @@ def test_a_post_without_an_answer_is_judged_later(spark, odd, tmp_path):
     assert_same(run(calls), odd, feeds.INCREMENTAL_NEWS_RUN_SQL)
 
 
+def _landed(rows, folder):
+    rows.repartition(5).write.parquet(folder)
+    return folder
+
+
 MANY_FILES = {
+    "status": ("messages", lambda spark, t, *paths: post_status.stream_post_status(
+        spark, paths[0], _landed(t("calls"), f"{paths[0]}-calls"), feed.clean_registry(t("channel_registry")), *paths[1:])),
     "retries": ("receipts", lambda spark, t, *paths: feeds.stream_delivery_retries(spark, *paths)),
     "news": ("messages", lambda spark, t, *paths: feeds.incremental_news_run(
         spark, paths[0], feed.clean_registry(t("channel_registry")), feeds.recorded_judge(t("calls")), *paths[1:])),
@@ -123,6 +130,5 @@ MANY_FILES = {
 def test_many_small_files_share_a_micro_batch(spark, odd, tmp_path, name):
     table, job = MANY_FILES[name]
     read = lambda n: jobs._t(spark, odd, n)
-    read(table).repartition(5).write.parquet(f"{tmp_path}/landing")
-    job(spark, read, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    job(spark, read, _landed(read(table), f"{tmp_path}/landing"), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     assert [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()] == ["0"]
