@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postsift import jobs
 from postsift.operators import costs, delivery, feed
-from postsift.streaming import feeds, post_status
+from postsift.streaming import digests, feeds, post_status
 from tests.oracle import assert_same
 
 
@@ -115,6 +115,9 @@ def _landed(rows, folder):
 
 
 MANY_FILES = {
+    "digest": ("messages", lambda spark, t, *paths: digests.stream_news_digest(
+        spark, _landed(t("messages").withColumn("delivery", F.lit(1).cast("long")), f"{paths[0]}-delivered"),
+        feed.clean_registry(t("channel_registry")), t("calls"), *paths[1:])),
     "status": ("messages", lambda spark, t, *paths: post_status.stream_post_status(
         spark, paths[0], _landed(t("calls"), f"{paths[0]}-calls"), feed.clean_registry(t("channel_registry")), *paths[1:])),
     "retries": ("receipts", lambda spark, t, *paths: feeds.stream_delivery_retries(spark, *paths)),
