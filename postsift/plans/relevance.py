@@ -3,7 +3,7 @@
 Labels are the strong check's recorded verdicts; the feature is the post's
 current text.  The model is Spark ML's hashed binary term features and an
 L1-regularized logistic regression, so training is a distributed pass over
-the labelled posts and scoring is a JVM-side map.  Keys are split into train
+the labelled posts and scoring is a map over them.  Keys are split into train
 and test by a hash of the post_url, so the same inputs always give the same
 split and a post never moves between the two.
 """
@@ -11,13 +11,16 @@ split and a post never moves between the two.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postsift.functions.text import is_blank, post_url
 from postsift.session import stored
@@ -57,9 +60,27 @@ def train(labelled: DataFrame) -> PipelineModel:
         "label", F.col("label").cast("double")))
 
 
+def _probabilities(weights: np.ndarray, intercept: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch.column("features").field("indices")
+            post = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False))
+            margin = intercept + np.bincount(post, weights[terms.flatten().to_numpy()], len(terms))
+            scores = pa.array(1 / (1 + np.exp(-margin)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
+    return run
+
+
 def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """``score`` in [0, 1]: the model's probability that a post passes the strong check."""
-    return model.transform(posts).withColumn("score", vector_to_array("probability")[1].cast("double"))
+    """``posts`` with ``score`` in [0, 1]: the model's probability that a post passes the strong check.
+
+    Tasks get the weights alone. The fitted regression's own functions cannot always be sent to
+    them once a session has run many queries.
+    """
+    *features, regression = model.stages
+    found = PipelineModel(features).transform(posts).select(*posts.columns, "features")
+    schema = T.StructType([*posts.schema.fields, T.StructField("score", T.DoubleType())])
+    return found.mapInArrow(_probabilities(regression.coefficients.toArray(), regression.intercept), schema)
 
 
 def train_relevance_filter(verdicts: DataFrame, current: DataFrame) -> DataFrame:
