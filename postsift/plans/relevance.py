@@ -85,7 +85,7 @@ def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 def train_relevance_filter(verdicts: DataFrame, current: DataFrame) -> DataFrame:
     """Train on the train keys and score the held-out test keys: ``post_url, label, score``."""
-    data = labelled_posts(verdicts, current)
+    data = stored(labelled_posts(verdicts, current), "labelled-posts")
     model = train(data)
     return score(model, data.filter(is_test(F.col("post_url")))).select("post_url", "label", "score")
 
