@@ -135,3 +135,11 @@ def test_many_small_files_share_a_micro_batch(spark, odd, tmp_path, name):
     read = lambda n: jobs._t(spark, odd, n)
     job(spark, read, _landed(read(table), f"{tmp_path}/landing"), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     assert [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("name", ["current"])
+def test_message_texts_are_not_kept_in_a_state_store(spark, odd, tmp_path, name):
+    table, job = MANY_FILES[name]
+    read = lambda n: jobs._t(spark, odd, n)
+    job(spark, read, _landed(read(table), f"{tmp_path}/landing"), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    assert not os.path.exists(tmp_path / "checkpoint" / "state" / "0")
