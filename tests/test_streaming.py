@@ -137,9 +137,34 @@ def test_many_small_files_share_a_micro_batch(spark, odd, tmp_path, name):
     assert [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()] == ["0"]
 
 
-@pytest.mark.parametrize("name", ["current"])
+@pytest.mark.parametrize("name", ["current", "news"])
 def test_message_texts_are_not_kept_in_a_state_store(spark, odd, tmp_path, name):
     table, job = MANY_FILES[name]
     read = lambda n: jobs._t(spark, odd, n)
     job(spark, read, _landed(read(table), f"{tmp_path}/landing"), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     assert not os.path.exists(tmp_path / "checkpoint" / "state" / "0")
+
+
+def test_only_posts_with_a_current_text_are_judged(spark, tmp_path):
+    """The texts are made up for this test."""
+    asked = []
+
+    def judge(posts):
+        asked.append(sorted(r.post_url.rsplit("/", 1)[1] for r in posts.select("post_url").collect()))
+        return posts.select("post_url", F.lit(True).alias("passed"))
+
+    def run(*versions):
+        rows = [("shop", 1, number, f"2026-01-0{day} 10:00:00", None, text, None, f"2026-01-0{day} 10:00:00") for number, day, text in versions]
+        columns = feeds.feed_schema()
+        spark.createDataFrame(rows, "channel string, channel_id long, message_id long, ts string, edited_at string, text string, "
+                              "media string, landed_at string").select(*[F.col(c.name).cast(c.dataType) for c in columns]) \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        asked.clear()
+        found = feeds.incremental_news_run(spark, f"{tmp_path}/landing", spark.createDataFrame([("shop",)], "channel string"), judge,
+                                           f"{tmp_path}/news", f"{tmp_path}/checkpoint")
+        return [x for a in asked for x in a], sorted((r.message_id, r.post_text) for r in found.collect())
+
+    assert run((1, 5, "new mints"), (2, 5, ""), (3, 5, "a sale")) == (["1", "3"], [(1, "new mints"), (3, "a sale")])
+    # A late older text does not bring an emptied post back, a newer one does, and a judged post is not asked about again.
+    assert run((2, 4, "old text"), (3, 6, "")) == ([], [(1, "new mints")])
+    assert run((2, 7, "new text"), (1, 7, "more mints")) == (["2"], [(1, "more mints"), (2, "new text")])
