@@ -87,3 +87,27 @@ def test_reworded_posts_meet_in_one_block(spark):
         F.collect_list("post_url").alias("urls")).toPandas()["urls"])
     assert blocks(None) == [[2, 3]]
     assert blocks(models.BatchEmbedder(_topics, dim=4)) == [[0, 1], [2, 3]]
+
+
+def test_vectors_are_compared_once(spark, monkeypatch):
+    # Made-up vectors: 3000 in loose bundles of three.
+    draw = np.random.default_rng(8)
+    rows = np.repeat(draw.standard_normal((1000, 64)), 3, axis=0) + draw.standard_normal((3000, 64)) * 0.2
+    compared = spark.sparkContext.accumulator(0)
+    linked = meaning._linked
+
+    def counted(*args):
+        def run(batches):
+            def seen():
+                for batch in batches:
+                    compared.add(batch.num_rows)
+                    yield batch
+            yield from linked(*args)(seen())
+        return run
+
+    monkeypatch.setattr(meaning, "_linked", counted)
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, vec array<double>")
+    got = {r.id: r.group for r in meaning.meaning_groups(df, "id", "vec").collect()}
+    exact, pairs = exact_groups(list(range(3000)), rows, 0.9)
+    assert sum(got[a] == got[b] for a, b in pairs) >= 0.95 * len(pairs) > 0
+    assert compared.value <= 3000 * meaning.tables_for(0.9, meaning.SETS, 0.95)
