@@ -182,11 +182,11 @@ def meaning_groups(rows: DataFrame, key: str, vector: str, likeness: float = 0.9
     Rows with equal vectors share a group; a row without a usable vector is a group of its own.
     """
     rows = stored(rows.select(F.col(key).alias("key"), F.when(usable(F.col(vector), dim), F.col(vector)).alias("vec")), "usable-vectors")
-    known = rows.where(F.col("vec").isNotNull())
-    nodes = stored(known.groupBy("vec").agg(F.min("key").alias("node")), "distinct-vectors")
+    known = rows.where(F.col("vec").isNotNull()).withColumn("code", F.xxhash64("vec"))  # sorts faster than the vectors
+    nodes = stored(known.groupBy("code", "vec").agg(F.min("key").alias("node")), "distinct-vectors")
     labels = connected_components(alike_links(nodes, likeness, found, dim))
-    named = nodes.join(labels, "node", "left").select("vec", F.coalesce("label", "node").alias("group"))
-    return known.join(named, "vec").select(F.col("key").alias(key), "group").unionByName(
+    named = nodes.join(labels, "node", "left").select("code", "vec", F.coalesce("label", "node").alias("group"))
+    return known.join(named, ["code", "vec"]).select(F.col("key").alias(key), "group").unionByName(
         rows.where(F.col("vec").isNull()).select(F.col("key").alias(key), F.col("key").alias("group")))
 
 
